@@ -102,8 +102,6 @@ def treatment_candidates(graph: Graph, disease_id: str) -> DataFrame:
     share a name stay separate rows; an unknown id gives no rows."""
     pairs = candidate_pairs(graph, disease_id)
     return (pairs.join(_names(graph, COMPOUND, "compound_id", "compound_name"), "compound_id")
-            .join(graph.diseases().where(F.col("id") == disease_id).select(F.col("id").alias("disease_id")),
-                  "disease_id", "left_semi")
             .select("compound_id", "compound_name"))
 
 

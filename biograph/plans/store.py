@@ -98,3 +98,9 @@ class ProfileStore:
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(PROFILES).parquet(self.path)
+
+
+def new_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes a result to a new Parquet table at ``path`` and reads it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
