@@ -38,6 +38,7 @@ MALFORMED = "malformed"
 DUPLICATE_KEY = "duplicate_key"
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+UNDECIDED = "undecided"
 
 # Upper bound on resolution rounds; each round settles at least one file, so
 # the number of files sharing keys is the real bound.
@@ -105,47 +106,58 @@ def landing_order(load_batches: DataFrame) -> DataFrame:
     return load_batches.select("batch_no", F.row_number().over(w).cast("long").alias("pos"))
 
 
-def _resolve_contested(contested: DataFrame) -> DataFrame:
-    """Greedy acceptance for files that share keys with other good files.
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoints a small per-file table, computing its plan once."""
+    df = df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
 
-    ``contested`` holds (batch_no, pos, kind, id): keys found in two or more
-    good files. A file is accepted if no earlier accepted file holds one of its
-    keys. Each round accepts every undecided file that no earlier undecided file
-    can still beat, and rejects every file an earlier accepted file beats.
-    Returns (batch_no, status).
+
+def _settle_rounds(contested: DataFrame, status: DataFrame) -> DataFrame:
+    """Greedy acceptance for files the first pass left undecided.
+
+    ``contested`` holds (batch_no, pos, kind, id) for keys in two or more good
+    files; ``status`` holds (batch_no, pos, state). A file is accepted if no
+    earlier accepted file holds one of its keys. Each round accepts every
+    undecided file that no earlier undecided file can still beat, and rejects
+    every file an earlier accepted file beats, so each round settles at least
+    the earliest undecided file. Returns (batch_no, pos, state).
     """
-    contested = contested.checkpoint()
-    status = contested.select("batch_no", "pos").distinct().withColumn("state", F.lit("undecided"))
-    status = status.checkpoint()
+    contested = _materialize(contested)
     for _ in range(_MAX_ROUNDS):
-        if status.where(F.col("state") == "undecided").isEmpty():
-            break
+        if status.where(F.col("state") == UNDECIDED).isEmpty():
+            return status
         live = contested.join(status.where(F.col("state") != REJECTED).drop("pos"), "batch_no")
         per_key = live.groupBy("kind", "id").agg(
             F.min(F.when(F.col("state") == ACCEPTED, F.col("pos"))).alias("first_accepted"),
-            F.min(F.when(F.col("state") == "undecided", F.col("pos"))).alias("first_undecided"),
+            F.min(F.when(F.col("state") == UNDECIDED, F.col("pos"))).alias("first_undecided"),
         )
-        per_file = (live.where(F.col("state") == "undecided")
+        per_file = (live.where(F.col("state") == UNDECIDED)
                     .join(per_key, ["kind", "id"])
                     .groupBy("batch_no")
                     .agg(F.max(F.coalesce(F.col("first_accepted") < F.col("pos"), F.lit(False))).alias("beaten"),
                          F.max(F.coalesce(F.col("first_undecided") < F.col("pos"), F.lit(False))).alias("blocked")))
         status = (status.join(per_file, "batch_no", "left")
                   .select("batch_no", "pos",
-                          F.when(F.col("state") != "undecided", F.col("state"))
+                          F.when(F.col("state") != UNDECIDED, F.col("state"))
                           .when(F.col("beaten"), F.lit(REJECTED))
                           .when(~F.col("blocked"), F.lit(ACCEPTED))
-                          .otherwise(F.lit("undecided")).alias("state"))
-                  .checkpoint())
-    else:
-        raise RuntimeError("node file acceptance did not settle")
-    return status.select("batch_no", F.col("state").alias("status"))
+                          .otherwise(F.lit(UNDECIDED)).alias("state"))
+                  )
+        status = _materialize(status)
+    raise RuntimeError("node file acceptance did not settle")
 
 
-def node_file_decisions(keyed: DataFrame, order: DataFrame) -> DataFrame:
-    """(batch_no, rows, malformed, status, reason) for every node file with rows.
+def node_file_decisions(keyed: DataFrame, order: DataFrame | None = None) -> DataFrame:
+    """(batch_no, rows, malformed, status, reason, pos) for every node file with rows.
 
-    ``keyed`` comes from :func:`keyed_node_rows`; ``order`` is (batch_no, pos).
+    ``keyed`` comes from :func:`keyed_node_rows`; ``order`` is (batch_no, pos),
+    by default the batch number itself. One pass settles every file that is malformed or repeats a key inside
+    itself (rejected), every good file that is the first good holder of each of
+    its keys (accepted), and every file sharing a key with such a file
+    (rejected). Only chains of files that share keys with files still open need
+    further rounds. The result is checkpointed, since loads and reports reuse it.
     """
     per_key = (keyed.where(F.col("reason").isNull())
                .groupBy("batch_no", "kind", "id").agg(F.count(F.lit(1)).alias("copies")))
@@ -153,33 +165,49 @@ def node_file_decisions(keyed: DataFrame, order: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.count(F.col("reason")).alias("malformed"))
              .join(per_key.groupBy("batch_no").agg(F.max("copies").alias("max_copies")),
-                   "batch_no", "left")
-             .join(order, "batch_no", "left"))
+                   "batch_no", "left"))
+    files = (files.withColumn("pos", F.col("batch_no")) if order is None
+             else files.join(order, "batch_no", "left"))
     files = files.withColumn(
         "intrinsic",
         F.when(F.col("malformed") > 0, F.lit(MALFORMED))
         .when(F.col("max_copies") > 1, F.lit(DUPLICATE_KEY)))
     good = files.where(F.col("intrinsic").isNull()).select("batch_no", "pos")
-    good_keys = per_key.join(good, "batch_no")
-    # A key held by only one good file can never reject anything.
     holders = Window.partitionBy("kind", "id")
-    contested = (good_keys.withColumn("holders", F.count(F.lit(1)).over(holders))
-                 .where(F.col("holders") > 1)
-                 .select("batch_no", "pos", "kind", "id"))
-    if contested.isEmpty():
-        settled = None
-    else:
-        settled = _resolve_contested(contested)
-    if settled is not None:
-        files = files.join(settled, "batch_no", "left")
-    else:
-        files = files.withColumn("status", F.lit(None).cast("string"))
+    good_keys = (per_key.join(good, "batch_no")
+                 .withColumn("holders", F.count(F.lit(1)).over(holders))
+                 .withColumn("first_pos", F.min("pos").over(holders)))
+    first = (good_keys.groupBy("batch_no")
+             .agg(F.min((F.col("first_pos") == F.col("pos")).cast("int")).alias("first")))
+    # A key held by a single good file can never reject anything.
+    contested = good_keys.where(F.col("holders") > 1).select("batch_no", "pos", "kind", "id")
+    sure = contested.join(first, "batch_no")
+    beaten = (sure.join(sure.groupBy("kind", "id")
+                        .agg(F.min(F.when(F.col("first") == 1, F.col("pos"))).alias("first_accepted")),
+                        ["kind", "id"])
+              .groupBy("batch_no")
+              .agg(F.max(F.coalesce(F.col("first_accepted") < F.col("pos"), F.lit(False))).alias("beaten")))
+    files = (files.join(first, "batch_no", "left").join(beaten, "batch_no", "left")
+             .withColumn("state",
+                         F.when(F.col("intrinsic").isNotNull(), F.lit(REJECTED))
+                         .when(F.coalesce(F.col("first"), F.lit(1)) == 1, F.lit(ACCEPTED))
+                         .when(F.col("beaten"), F.lit(REJECTED))
+                         .otherwise(F.lit(UNDECIDED)))
+             .select("batch_no", "rows", "malformed", "pos", "intrinsic", "state"))
+    files = _materialize(files)
+    open_files = files.where(F.col("state") == UNDECIDED)
+    if not open_files.isEmpty():
+        settled = _settle_rounds(
+            contested.join(open_files.select("batch_no"), "batch_no", "left_semi")
+            .unionByName(contested.join(files.where(F.col("state") == ACCEPTED).select("batch_no"),
+                                        "batch_no", "left_semi")),
+            files.select("batch_no", "pos", "state"))
+        files = _materialize(files.drop("state").join(settled.select("batch_no", "state"), "batch_no"))
     return files.select(
         "batch_no", "rows", "malformed",
-        F.when(F.col("intrinsic").isNotNull() | (F.col("status") == REJECTED), F.lit(REJECTED))
-        .otherwise(F.lit(ACCEPTED)).alias("status"),
+        F.col("state").alias("status"),
         F.coalesce(F.col("intrinsic"),
-                   F.when(F.col("status") == REJECTED, F.lit(DUPLICATE_KEY))).alias("reason"),
+                   F.when(F.col("state") == REJECTED, F.lit(DUPLICATE_KEY))).alias("reason"),
         "pos",
     )
 
@@ -232,9 +260,7 @@ def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | No
     """
     checkpoint_root(raw_nodes.sparkSession)
     keyed = keyed_node_rows(raw_nodes)
-    if order is None:
-        order = batch_order(keyed.select("batch_no").distinct())
-    node_files = node_file_decisions(keyed, order).checkpoint()
+    node_files = node_file_decisions(keyed, order)
     accepted_nodes = node_files.where(F.col("status") == ACCEPTED).select("batch_no")
     nodes = (keyed.join(accepted_nodes, "batch_no", "left_semi")
              .select("kind", "id", F.coalesce(F.col("name"), F.lit("")).alias("name")))
