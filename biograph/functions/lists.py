@@ -7,7 +7,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_NAMES = F.array().cast("array<string>")
+
+def empty_names() -> Column:
+    """An empty list of names, typed array<string>."""
+    return F.array().cast("array<string>")
 
 
 def split_names(text: Column, sep: str = ",", drop_empty: bool = False) -> Column:
@@ -18,7 +21,7 @@ def split_names(text: Column, sep: str = ",", drop_empty: bool = False) -> Colum
     pieces = F.split(text, re.escape(sep), -1)
     if drop_empty:
         pieces = F.filter(pieces, lambda x: x != "")
-    return F.when(text.isNull() | (text == ""), EMPTY_NAMES).otherwise(pieces)
+    return F.when(text.isNull() | (text == ""), empty_names()).otherwise(pieces)
 
 
 def join_names(names: Column, sep: str = ",") -> Column:
@@ -28,12 +31,12 @@ def join_names(names: Column, sep: str = ",") -> Column:
 
 def name_set(names: Column) -> Column:
     """Sorted (code point) distinct names, null treated as empty."""
-    return F.sort_array(F.array_distinct(F.coalesce(names, EMPTY_NAMES)))
+    return F.sort_array(F.array_distinct(F.coalesce(names, empty_names())))
 
 
 def single_name_set(name: Column) -> Column:
     """A name as a one-element set; null as the empty set."""
-    return F.when(name.isNull(), EMPTY_NAMES).otherwise(F.array(name))
+    return F.when(name.isNull(), empty_names()).otherwise(F.array(name))
 
 
 def sorted_set_of(values: Column) -> Column:

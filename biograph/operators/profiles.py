@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.functions.ids import clean_ref
-from biograph.functions.lists import (EMPTY_NAMES, join_names, name_set, single_name_set, sorted_set_of,
+from biograph.functions.lists import (empty_names, join_names, name_set, single_name_set, sorted_set_of,
                                      split_names)
 from biograph.graph import Graph
 from biograph.schema import ANATOMY, COMPOUND, CORE_TYPES, DISEASE, DISEASE_EDGE_ROLES, GENE
@@ -55,7 +55,7 @@ def graph_profiles(graph: Graph, metaedges=None, disease_ids=None) -> DataFrame:
         ids = [disease_ids] if isinstance(disease_ids, str) else list(disease_ids)
         diseases = diseases.where(F.col("id").isin(ids))
     return (diseases.join(lists.withColumnRenamed("disease_id", "id"), "id", "left")
-            .select("id", "name", *[F.coalesce(F.col(f), EMPTY_NAMES).alias(f)
+            .select("id", "name", *[F.coalesce(F.col(f), empty_names()).alias(f)
                                     for f in ("drugs", "locations", "genes")]))
 
 
@@ -175,10 +175,10 @@ def field_differences(left: DataFrame, right: DataFrame, left_label: str, right_
     joined = sets(left, "l").join(sets(right, "r"), "id", "full")
     diffs = F.array(*[
         F.struct(F.lit(f).alias("field"),
-                 F.sort_array(F.array_except(F.coalesce(F.col(f"l_{f}"), EMPTY_NAMES),
-                                             F.coalesce(F.col(f"r_{f}"), EMPTY_NAMES))).alias(left_label),
-                 F.sort_array(F.array_except(F.coalesce(F.col(f"r_{f}"), EMPTY_NAMES),
-                                             F.coalesce(F.col(f"l_{f}"), EMPTY_NAMES))).alias(right_label))
+                 F.sort_array(F.array_except(F.coalesce(F.col(f"l_{f}"), empty_names()),
+                                             F.coalesce(F.col(f"r_{f}"), empty_names()))).alias(left_label),
+                 F.sort_array(F.array_except(F.coalesce(F.col(f"r_{f}"), empty_names()),
+                                             F.coalesce(F.col(f"l_{f}"), empty_names()))).alias(right_label))
         for f in fields])
     out = (joined.select("id", "l_present", "r_present", F.explode(diffs).alias("d"))
            .select("id", "l_present", "r_present", "d.*")

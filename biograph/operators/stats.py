@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from biograph.functions.lists import EMPTY_NAMES, sorted_set_of
+from biograph.functions.lists import empty_names, sorted_set_of
 from biograph.graph import Graph
 from biograph.schema import ANATOMY, COMPOUND, CORE_TYPES, DISEASE, GENE, REGULATION_PAIRS
 
@@ -156,7 +156,7 @@ def compound_profile(graph: Graph) -> DataFrame:
              .agg(*[sorted_set_of(F.when(F.col("metaedge") == t, F.col("other_name"))).alias(f)
                     for t, _, f in fields]))
     return (graph.nodes_of(COMPOUND).select("id", "name").join(lists, "id", "left")
-            .select("id", "name", *[F.coalesce(F.col(f), EMPTY_NAMES).alias(f) for _, _, f in fields]))
+            .select("id", "name", *[F.coalesce(F.col(f), empty_names()).alias(f) for _, _, f in fields]))
 
 
 def adjacency_sets(raw_edges: DataFrame) -> DataFrame:
