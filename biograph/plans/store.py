@@ -42,15 +42,15 @@ class GraphStore:
     def write(self, result: LoadResult, mode: str = "overwrite") -> "GraphStore":
         """Writes a validated load. Rejected files contribute no row."""
         (result.nodes.select(*NODE_COLUMNS)
-         .write.mode(mode).partitionBy("kind").parquet(self.nodes_path))
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("kind").parquet(self.nodes_path))
         (result.edges.select(*EDGE_COLUMNS)
-         .write.mode(mode).partitionBy("metaedge").parquet(self.edges_path))
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("metaedge").parquet(self.edges_path))
         result.file_verdicts().write.mode(mode).parquet(self.files_path)
         return self
 
     def write_graph(self, graph: Graph, mode: str = "overwrite") -> "GraphStore":
-        graph.nodes.select(*NODE_COLUMNS).write.mode(mode).partitionBy("kind").parquet(self.nodes_path)
-        graph.edges.select(*EDGE_COLUMNS).write.mode(mode).partitionBy("metaedge").parquet(self.edges_path)
+        graph.nodes.select(*NODE_COLUMNS).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("kind").parquet(self.nodes_path)
+        graph.edges.select(*EDGE_COLUMNS).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("metaedge").parquet(self.edges_path)
         return self
 
     def nodes(self) -> DataFrame:
@@ -77,8 +77,10 @@ class GraphStore:
         """Empties the node and edge tables, keeping their schemas."""
         empty_nodes = self.spark.createDataFrame([], NODES)
         empty_edges = self.spark.createDataFrame([], EDGES)
-        empty_nodes.write.mode("overwrite").partitionBy("kind").parquet(self.nodes_path)
-        empty_edges.write.mode("overwrite").partitionBy("metaedge").parquet(self.edges_path)
+        (empty_nodes.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("kind").parquet(self.nodes_path))
+        (empty_edges.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("metaedge").parquet(self.edges_path))
         return self
 
 
