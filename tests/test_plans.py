@@ -43,8 +43,10 @@ def test_no_python_or_cartesian_work(graph, build):
 
 def test_candidate_scans_prune_edge_types_and_push_the_disease_id(graph):
     text = plan_text(C.treatment_candidates(graph, "DOID:70000000"))
-    partition_filters = [line for line in text.splitlines() if line.startswith("PartitionFilters: [")]
-    assert partition_filters and all("metaedge" in line for line in partition_filters)
+    # The three edge scans (disease genes, compound genes, treats) each read
+    # only their edge types' folders.
+    pruned = [line for line in text.splitlines() if line.startswith("PartitionFilters: [") and "metaedge" in line]
+    assert len(pruned) >= 3
     assert "EqualTo(src_id,DOID:70000000)" in text and "EqualTo(dst_id,DOID:70000000)" in text
 
 
