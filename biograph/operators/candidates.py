@@ -139,16 +139,16 @@ def anatomy_treatment_candidates(graph: Graph) -> DataFrame:
     """The documented variant: compounds opposing, on some gene, an anatomy the
     disease localizes to, neither treating nor palliating it.
 
-    Diseases reach genes through anatomy first; (disease, gene, sign) is made
-    distinct before compounds join, so many anatomy paths to one gene cost one
-    row."""
+    Anatomy terms are far fewer than diseases, so compounds first meet the
+    anatomy they oppose (made distinct per (anatomy, compound)), and only those
+    pairs fan out to the diseases located there; many genes behind one pair
+    cost one row."""
     located = (graph.edges_of(["DlA"], DISEASE, ANATOMY)
                .select(F.col("src_id").alias("disease_id"), F.col("dst_id").alias("anatomy_id")))
     anatomy_genes = _signed(graph, "AuG", "AdG", ANATOMY, False).withColumnRenamed("node_id", "anatomy_id")
-    disease_genes = (located.join(anatomy_genes, "anatomy_id")
-                     .select("disease_id", "gene_id", "sign").distinct())
-    pairs = (disease_genes.join(compound_gene_signs(graph), ["gene_id", "sign"])
-             .select("disease_id", "compound_id").distinct())
+    opposed = (anatomy_genes.join(compound_gene_signs(graph), ["gene_id", "sign"])
+               .select("anatomy_id", "compound_id").distinct())
+    pairs = located.join(opposed, "anatomy_id").select("disease_id", "compound_id").distinct()
     return pairs.join(treats(graph, ("CtD", "CpD")), ["disease_id", "compound_id"], "left_anti")
 
 

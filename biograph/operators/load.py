@@ -261,13 +261,16 @@ def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | No
     checkpoint_root(raw_nodes.sparkSession)
     keyed = keyed_node_rows(raw_nodes)
     node_files = node_file_decisions(keyed, order)
-    accepted_nodes = node_files.where(F.col("status") == ACCEPTED).select("batch_no")
+    # Verdict tables hold one row per landed file, so their size is bounded by
+    # the file count; broadcasting them keeps data rows from being shuffled by
+    # file (one file could be a third of all rows).
+    accepted_nodes = F.broadcast(node_files.where(F.col("status") == ACCEPTED).select("batch_no"))
     nodes = (keyed.join(accepted_nodes, "batch_no", "left_semi")
              .select("kind", "id", F.coalesce(F.col("name"), F.lit("")).alias("name")))
 
     parsed = parsed_edge_rows(raw_edges)
     edge_files = edge_file_decisions(parsed)
-    good_edge_files = edge_files.where(F.col("status") == ACCEPTED).select("batch_no")
+    good_edge_files = F.broadcast(edge_files.where(F.col("status") == ACCEPTED).select("batch_no"))
     accepted_rows = parsed.join(good_edge_files, "batch_no", "left_semi")
     edges = resolve_endpoints(accepted_rows, nodes).select(*EDGE_COLUMNS).distinct()
     return LoadResult(nodes, edges, node_files, edge_files, accepted_rows)

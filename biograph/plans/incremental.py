@@ -68,7 +68,9 @@ class IncrementalGraphStore:
             df = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException:  # nothing written yet
             df = self.spark.createDataFrame([], schema)
-        applied = self._committed_batches(load_ops.ACCEPTED)
+        # The commit log has one row per landed file, a size bounded by the
+        # file count, so it is broadcast rather than shuffling data by file.
+        applied = F.broadcast(self._committed_batches(load_ops.ACCEPTED))
         return df.join(applied, "batch_no", "left_semi").select(*cols)
 
     def nodes(self) -> DataFrame:

@@ -87,7 +87,8 @@ class EdgeStream:
         bad = (rows.where(F.col("reason").isNotNull()).select("batch_no").distinct()
                .withColumn("reason", F.lit(load_ops.MALFORMED)))
         self._write(bad.withColumn("epoch", F.lit(epoch).cast("long")), "dropped")
-        good = rows.join(bad.select("batch_no"), "batch_no", "left_anti")
+        # At most one row per file in the micro-batch: safe to broadcast.
+        good = rows.join(F.broadcast(bad.select("batch_no")), "batch_no", "left_anti")
         before = self.edges(before_epoch=epoch)
         fresh = (load_ops.resolve_endpoints(good, nodes).select(*EDGE_COLUMNS).distinct()
                  .join(before, EDGE_COLUMNS, "left_anti").persist())
