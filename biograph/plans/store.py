@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.graph import Graph
-from biograph.operators.load import LoadResult
+from biograph.operators.load import LoadResult, resolve_endpoints
 from biograph.schema import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES, PROFILE_COLUMNS, PROFILES
+from biograph.session import checkpoint_root
 
 
 class GraphStore:
@@ -73,6 +74,33 @@ class GraphStore:
     def graph(self) -> Graph:
         return Graph(self.nodes(), self.edges())
 
+    def append_nodes(self, new_nodes: DataFrame) -> DataFrame:
+        """Appends a batch of nodes (kind, id, name). A key already stored, or
+        repeated inside the batch, refuses the whole batch: the clashing keys are
+        returned and nothing is written. Returns an empty frame on success."""
+        batch = new_nodes.select(*NODE_COLUMNS)
+        repeated = batch.groupBy("kind", "id").count().where(F.col("count") > 1).select("kind", "id")
+        stored = batch.select("kind", "id").join(self.nodes().select("kind", "id"), ["kind", "id"], "left_semi")
+        checkpoint_root(self.spark)
+        clashes = repeated.unionByName(stored).distinct().checkpoint()
+        if clashes.isEmpty():
+            batch.write.mode("append").partitionBy("kind").parquet(self.nodes_path)
+        return clashes
+
+    def merge_edges(self, new_edges: DataFrame) -> int:
+        """Adds edges whose endpoints are stored nodes and which are not stored
+        yet, so merging the same edges twice changes nothing. Returns how many
+        edges were added."""
+        # The new edges are checkpointed before the append, so the write never
+        # recomputes them from the table it is adding to.
+        checkpoint_root(self.spark)
+        fresh = (resolve_endpoints(new_edges.select(*EDGE_COLUMNS), self.nodes()).distinct()
+                 .join(self.edges(), EDGE_COLUMNS, "left_anti")).checkpoint()
+        added = fresh.count()
+        if added:
+            fresh.write.mode("append").partitionBy("metaedge").parquet(self.edges_path)
+        return added
+
     def reset(self) -> "GraphStore":
         """Empties the node and edge tables, keeping their schemas."""
         empty_nodes = self.spark.createDataFrame([], NODES)

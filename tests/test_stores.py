@@ -105,3 +105,20 @@ def test_graph_built_from_store_equals_load(spark):
     result = L.load_graph(*raw_frames(spark, nodes, edges))
     copy = GraphStore(spark, new_work_path(spark, "copy")).write_graph(Graph(result.nodes, result.edges))
     assert normalized(copy.edges().collect()) == normalized(result.edges.collect())
+
+
+def test_append_nodes_refuses_repeated_keys_and_merge_is_idempotent(spark):
+    nodes = [(0, "Gene::1", "a", "Gene"), (0, "Gene::2", "b", "Gene")]
+    result = L.load_graph(*raw_frames(spark, nodes, []))
+    store = GraphStore(spark, new_work_path(spark, "append-test")).write(result)
+    clash = spark.createDataFrame([("Gene", "2", "again"), ("Gene", "3", "c")], NODES)
+    assert normalized(store.append_nodes(clash).collect()) == [("Gene", "2")]
+    assert store.nodes().count() == 2
+    fine = spark.createDataFrame([("Gene", "3", "c"), ("Compound", "1", "k")], NODES)
+    assert store.append_nodes(fine).count() == 0 and store.nodes().count() == 4
+    edges = spark.createDataFrame([("Gene", "1", "GiG", "Gene", "3"), ("Gene", "1", "GiG", "Gene", "9"),
+                                   ("Compound", "1", "CuG", "Gene", "2")],
+                                  "src_kind string, src_id string, metaedge string, dst_kind string, dst_id string")
+    assert store.merge_edges(edges) == 2
+    assert store.merge_edges(edges) == 0
+    assert store.edges().count() == 2
