@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from biograph.functions.ids import clean_ref
 from biograph.functions.reports import EMPTY_ID_MESSAGE, candidates_report, profile_report
 from biograph.graph import Graph
-from biograph.operators.candidates import candidates_for
+from biograph.operators.candidates import candidate_sweep, candidates_for
 from biograph.operators.profiles import graph_profiles
 
 LOOKUP_ACTIONS = ("profile", "candidates")
@@ -94,6 +94,18 @@ def request_reports(requests: DataFrame, graph: Graph) -> DataFrame:
             .select("request_id", "action", "disease_id", report.alias("report")))
 
 
+def profile_reports(graph: Graph) -> DataFrame:
+    """(disease_id, report): the profile report of every stored disease."""
+    return graph_profiles(graph).select(
+        F.col("id").alias("disease_id"),
+        profile_report(F.col("name"), F.col("drugs"), F.col("locations"), F.col("genes")).alias("report"))
+
+
+def candidate_reports(graph: Graph) -> DataFrame:
+    """(disease_id, report): the candidate report of every stored disease."""
+    return candidate_sweep(graph).select("disease_id", candidates_report(F.col("compounds")).alias("report"))
+
+
 def late_files(load_batches: DataFrame) -> DataFrame:
     """Files that landed after a file of the same kind with a higher batch number,
     with how many such files overtook each.

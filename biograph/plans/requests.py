@@ -107,6 +107,40 @@ GROUP BY ALL
 """
 
 
+PROFILE_REPORTS_SQL = (_CANDIDATE_CTES + _GRAPH_PROFILE_TEMPLATE.format(types="") + r""",
+profile_text AS (
+  SELECT id,
+         'DISEASE:' || chr(9) || name || chr(10) || 'DRUGS:' || chr(9) || array_to_string(coalesce(drugs, []), ', ')
+         || chr(10) || 'LOCATIONS:' || chr(9) || array_to_string(coalesce(locations, []), ', ')
+         || chr(10) || 'GENES:' || chr(9) || array_to_string(coalesce(genes, []), ', ') AS report
+  FROM graph_profile)
+SELECT id AS disease_id, report FROM profile_text
+""")
+
+
+def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four-line profile report of every stored disease."""
+    return ops.profile_reports(stored_graph(spark, base_dir))
+
+
+CANDIDATE_REPORTS_SQL = _CANDIDATE_CTES + r""",
+candidate_text AS (
+  SELECT c.disease_id,
+         'Here is the compunds list:' || chr(10) || 'name' || chr(9) || chr(9) || 'id' || chr(10)
+         || string_agg(n.name || chr(9) || '(' || c.compound_id || ')', chr(10) ORDER BY c.compound_id) AS report
+  FROM candidates c JOIN compound_names n ON n.id = c.compound_id
+  GROUP BY c.disease_id)
+SELECT d.id AS disease_id, coalesce(t.report, 'Ups! No compounds on sight') AS report
+FROM disease_names d LEFT JOIN candidate_text t ON t.disease_id = d.id
+"""
+
+
+def candidate_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The candidate list report of every stored disease, the none-found
+    message where it has no candidate."""
+    return ops.candidate_reports(stored_graph(spark, base_dir))
+
+
 def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed files that arrived after a file of the same kind with a higher batch number."""
     return ops.late_files(tables.load_batches(spark, base_dir))
