@@ -12,8 +12,8 @@ sign (+1 up, -1 down) with the compound side negated, and sides meet on
 (gene, sign). All joins run on ids; names are attached last.
 
 Hub genes make the gene join's output large before the pairs are made
-distinct. The join is on ids only, partial aggregation removes repeated pairs
-map-side, and AQE splits a skewed gene's partition across tasks.
+distinct. The join is on ids only and salts hot genes (see ``skew``), and
+partial aggregation removes repeated pairs map-side before they shuffle.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from biograph.graph import Graph, id_filter
+from biograph.operators.skew import salted_join
 from biograph.schema import ANATOMY, COMPOUND, DISEASE, GENE
 
 
@@ -55,10 +56,14 @@ def treats(graph: Graph, metaedges=("CtD",)) -> DataFrame:
 
 
 def opposing_gene_rows(graph: Graph, disease_ids=None) -> DataFrame:
-    """(disease_id, compound_id, gene_id) for every opposing gene, not yet distinct."""
-    return (disease_gene_signs(graph, disease_ids)
-            .join(compound_gene_signs(graph), ["gene_id", "sign"])
-            .select("disease_id", "compound_id", "gene_id"))
+    """(disease_id, compound_id, gene_id) for every opposing gene, not yet distinct.
+
+    Over all diseases, hub genes sit on both sides of the join, so their rows
+    are salted; a lookup for a few diseases joins plainly."""
+    diseases, compounds = disease_gene_signs(graph, disease_ids), compound_gene_signs(graph)
+    on = ["gene_id", "sign"]
+    joined = salted_join(diseases, compounds, on) if disease_ids is None else diseases.join(compounds, on)
+    return joined.select("disease_id", "compound_id", "gene_id")
 
 
 def opposing_pairs(graph: Graph, disease_ids=None) -> DataFrame:
@@ -146,7 +151,7 @@ def anatomy_treatment_candidates(graph: Graph) -> DataFrame:
     located = (graph.edges_of(["DlA"], DISEASE, ANATOMY)
                .select(F.col("src_id").alias("disease_id"), F.col("dst_id").alias("anatomy_id")))
     anatomy_genes = _signed(graph, "AuG", "AdG", ANATOMY, False).withColumnRenamed("node_id", "anatomy_id")
-    opposed = (anatomy_genes.join(compound_gene_signs(graph), ["gene_id", "sign"])
+    opposed = (salted_join(anatomy_genes, compound_gene_signs(graph), ["gene_id", "sign"])
                .select("anatomy_id", "compound_id").distinct())
     pairs = located.join(opposed, "anatomy_id").select("disease_id", "compound_id").distinct()
     return pairs.join(treats(graph, ("CtD", "CpD")), ["disease_id", "compound_id"], "left_anti")
@@ -165,7 +170,7 @@ def shared_gene_pairs(graph: Graph) -> DataFrame:
 
     diseases = touching(["DuG", "DdG"], DISEASE, "disease_id")
     compounds = touching(["CuG", "CdG"], COMPOUND, "compound_id")
-    return (diseases.join(compounds, "gene_id")
+    return (salted_join(diseases, compounds, ["gene_id"])
             .groupBy("disease_id", "compound_id")
             .agg(F.count(F.lit(1)).alias("shared_genes")))
 
