@@ -1,8 +1,9 @@
 """Column expressions over qualified ids (``{Kind}::{local id}``) and typed ids.
 
 All are built-in Spark expressions, so they stay inside whole-stage codegen.
-Splitting uses ``split_part``, whose delimiter is literal text, and never indexes
-past the end of an array, so a malformed id never raises under ANSI mode.
+Ids are cut with literal string searches (``instr``, ``substring_index``), which
+allocate no arrays per row and never index out of range, so a malformed id
+never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -22,26 +23,34 @@ def _sep() -> Column:
     return F.lit(SEPARATOR)
 
 
+def _after_first(text: Column) -> Column:
+    return F.substring(text, F.instr(text, SEPARATOR) + F.lit(len(SEPARATOR)), F.lit(2 ** 31 - 1))
+
+
 def prefix(qualified: Column) -> Column:
-    """Text before the first '::' (the kind a qualified id names)."""
-    return F.split_part(qualified, _sep(), F.lit(1))
+    """Text before the first '::' (the kind a qualified id names); the whole
+    text if there is none."""
+    return F.substring_index(qualified, SEPARATOR, 1)
 
 
 def local_id(qualified: Column) -> Column:
     """Text between the first and the second '::' (everything after a second
-    '::' is dropped, so 'Compound::DB1::salt' gives 'DB1')."""
-    return F.split_part(qualified, _sep(), F.lit(2))
-
-
-def separator_count(text: Column) -> Column:
-    """Number of non-overlapping '::' in the text."""
-    return F.size(F.split(text, SEPARATOR)) - F.lit(1)
+    '::' is dropped, so 'Compound::DB1::salt' gives 'DB1'); '' without '::'.
+    Separators are found left to right without overlap, so 'Gene:::1' gives ':1'.
+    Built from string searches, no arrays are allocated per row."""
+    return F.when(has_separator(qualified), F.substring_index(_after_first(qualified), SEPARATOR, 1)).otherwise(
+        F.when(qualified.isNotNull(), F.lit("")))
 
 
 def has_separator(text: Column) -> Column:
     return F.instr(text, SEPARATOR) > 0
 
 
+def has_single_separator(text: Column) -> Column:
+    """True if the text holds '::' exactly once (left to right, no overlap)."""
+    return has_separator(text) & (F.instr(_after_first(text), SEPARATOR) == 0)
+
+
 def qualify(kind: Column, local: Column) -> Column:
     """The qualified id kind + '::' + local id."""
     return F.concat(kind, _sep(), local)

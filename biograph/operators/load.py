@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from biograph.functions.ids import has_separator, local_id, prefix, separator_count
+from biograph.functions.ids import has_separator, has_single_separator, local_id, prefix
 from biograph.schema import EDGE_COLUMNS
 from biograph.session import checkpoint_root
 
@@ -57,7 +57,7 @@ def edge_row_reason() -> Column:
     """Why a raw edge row voids its file, or null if it does not."""
     src, meta, dst = F.col("source"), F.col("metaedge"), F.col("target")
     return (F.when(src.isNull() | meta.isNull() | dst.isNull(), F.lit(MISSING_FIELD))
-            .when((separator_count(src) != 1) | (separator_count(dst) != 1), F.lit(BAD_ENDPOINT)))
+            .when(~has_single_separator(src) | ~has_single_separator(dst), F.lit(BAD_ENDPOINT)))
 
 
 def malformed_rows(raw_nodes: DataFrame, raw_edges: DataFrame) -> DataFrame:
@@ -85,9 +85,9 @@ def parsed_edge_rows(raw_edges: DataFrame) -> DataFrame:
     return raw_edges.select(
         "row_no", "batch_no", "metaedge",
         prefix(F.col("source")).alias("src_kind"),
-        F.split_part(F.col("source"), F.lit("::"), F.lit(2)).alias("src_id"),
+        local_id(F.col("source")).alias("src_id"),
         prefix(F.col("target")).alias("dst_kind"),
-        F.split_part(F.col("target"), F.lit("::"), F.lit(2)).alias("dst_id"),
+        local_id(F.col("target")).alias("dst_id"),
         edge_row_reason().alias("reason"),
     )
 
