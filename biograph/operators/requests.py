@@ -110,21 +110,39 @@ def late_files(load_batches: DataFrame) -> DataFrame:
     """Files that landed after a file of the same kind with a higher batch number,
     with how many such files overtook each.
 
-    Windows over the manifest (one row per file) first find the files that were
-    overtaken at all and the files that overtook any; only those meet in the
-    pairwise count."""
-    files = load_batches.select("batch_no", "file_kind", "landed_at")
-    later = Window.partitionBy("file_kind").orderBy(F.col("batch_no").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("file_kind").orderBy(F.col("batch_no").asc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    flagged = (files.withColumn("first_later_landing", F.min("landed_at").over(later))
-               .withColumn("last_earlier_landing", F.max("landed_at").over(earlier)))
-    late = flagged.where(F.col("first_later_landing") < F.col("landed_at")).select("batch_no", "file_kind",
-                                                                                     "landed_at")
-    early = flagged.where(F.col("last_earlier_landing") > F.col("landed_at")).select(
-        F.col("batch_no").alias("o_batch"), "file_kind", F.col("landed_at").alias("o_landed"))
-    pairs = late.join(early, "file_kind").where(
-        (F.col("o_batch") > F.col("batch_no")) & (F.col("o_landed") < F.col("landed_at")))
-    return (pairs.groupBy("batch_no", "file_kind", "landed_at")
-            .agg(F.count(F.lit(1)).alias("overtaken_by")))
+    This counts, per file f, the files g of its kind with batch_no(g) > batch_no(f)
+    and landed_at(g) < landed_at(f), without pairing files. Files are ranked by
+    batch number, highest first, so the overtaking candidates of f are exactly
+    the ranks below rank(f). That rank range splits into power-of-two blocks
+    (one per set bit of rank(f)); every file is a point in one block per level,
+    and every file asks one question per set bit of its rank. Inside a block a
+    running count ordered by landing time answers each question. Work is
+    O(n log n) rows, and no group ever holds a pair of files.
+    """
+    by_batch = Window.partitionBy("file_kind").orderBy(F.col("batch_no").desc())
+    files = (load_batches.select("batch_no", "file_kind", "landed_at")
+             .withColumn("rank", F.row_number().over(by_batch) - 1)
+             .withColumn("levels", F.count(F.lit(1)).over(Window.partitionBy("file_kind"))))
+    files = files.withColumn(
+        "level", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor(F.log2(F.col("levels"))).cast("int")))))
+    shifted = F.expr("shiftright(rank, level)")
+    points = files.select("file_kind", "level", shifted.alias("block"), "landed_at",
+                          F.lit(None).cast("long").alias("asker"), F.lit(1).alias("point"))
+    # Bit `level` of the rank set means the block just below rank >> level lies
+    # wholly under the rank.
+    questions = (files.where(shifted % 2 == 1)
+                 .select("file_kind", "level", (shifted - 1).alias("block"), "landed_at",
+                         F.col("batch_no").alias("asker"), F.lit(0).alias("point")))
+    # At equal landing times questions sort before points, so only strictly
+    # earlier landings are counted.
+    running = (Window.partitionBy("file_kind", "level", "block").orderBy("landed_at", "point")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    answers = (points.unionByName(questions)
+               .withColumn("earlier", F.sum("point").over(running))
+               .where(F.col("asker").isNotNull())
+               .groupBy(F.col("asker").alias("batch_no"))
+               .agg(F.sum("earlier").alias("overtaken_by"))
+               .where(F.col("overtaken_by") > 0))
+    return (load_batches.select("batch_no", "file_kind", "landed_at")
+            .join(answers, "batch_no")
+            .select("batch_no", "file_kind", "landed_at", F.col("overtaken_by").cast("long")))

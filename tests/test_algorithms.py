@@ -4,6 +4,7 @@ Jaccard enumeration, and exact counts within each sketch's stated error."""
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import math
 import random
@@ -185,3 +186,23 @@ def test_frequent_endpoints_find_every_hot_key(spark):
     got = {r["endpoint"]: r["rows_est"] for r in approx.frequent_endpoints(raw).collect()}
     assert {k for k, v in counts.items() if v >= 0.01 * n} <= set(got)
     assert all(counts[k] >= 0.009 * n and abs(v - counts[k]) <= 0.001 * n for k, v in got.items())
+
+
+@pytest.mark.parametrize("files,seed", [(1, 0), (2, 1), (17, 2), (64, 3), (129, 4)])
+def test_late_files_match_pairwise_count(spark, files, seed):
+    from biograph.operators.requests import late_files
+
+    rng = random.Random(seed)
+    start = datetime.datetime(2026, 1, 1)
+    # Few distinct landing times, so many files tie on landed_at.
+    rows = [(b, rng.choice(["nodes", "edges"]), start + datetime.timedelta(hours=rng.randrange(max(1, files // 3))))
+            for b in rng.sample(range(10 * files + 5), files)]
+    want = {}
+    for b, kind, landed in rows:
+        n = sum(1 for b2, k2, l2 in rows if k2 == kind and b2 > b and l2 < landed)
+        if n:
+            want[b] = (kind, landed, n)
+    manifest = spark.createDataFrame(rows, "batch_no long, file_kind string, landed_at timestamp")
+    got = {r["batch_no"]: (r["file_kind"], r["landed_at"], r["overtaken_by"])
+           for r in late_files(manifest).collect()}
+    assert got == want
