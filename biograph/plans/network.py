@@ -107,6 +107,42 @@ def disease_similarity(spark: SparkSession, base_dir: str,
     return network.disease_similarity(stored_graph(spark, base_dir), threshold)
 
 
+# Compounds regulate many genes each, so even close drugs share a small part of
+# their gene sets; a lower default than for diseases keeps useful neighbours.
+COMPOUND_SIMILARITY_THRESHOLD = 0.05
+NEIGHBOR_LIMIT = 10
+
+COMPOUND_NEIGHBORS_SQL = STORED_GRAPH_SQL + f""",
+cg AS (
+  SELECT DISTINCT src_id AS compound, metaedge || '|' || dst_id AS element FROM edges
+  WHERE metaedge IN ('CuG', 'CdG') AND src_kind = 'Compound' AND dst_kind = 'Gene'),
+sizes AS (SELECT compound, count(*) AS size FROM cg GROUP BY compound),
+shared AS (
+  SELECT a.compound AS a, b.compound AS b, count(*) AS shared
+  FROM cg a JOIN cg b ON a.element = b.element AND a.compound <> b.compound
+  GROUP BY ALL),
+scored AS (
+  SELECT s.a, s.b, s.shared, s.shared / (sa.size + sb.size - s.shared) AS jaccard
+  FROM shared s JOIN sizes sa ON sa.compound = s.a JOIN sizes sb ON sb.compound = s.b),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, shared DESC, b) AS rank
+  FROM scored WHERE jaccard >= {COMPOUND_SIMILARITY_THRESHOLD})
+SELECT r.a AS compound_id, na.name AS compound_name, r.b AS neighbor_id, nb.name AS neighbor_name,
+       r.shared, r.jaccard, CAST(r.rank AS INTEGER) AS rank
+FROM ranked r
+JOIN nodes na ON na.kind = 'Compound' AND na.id = r.a
+JOIN nodes nb ON nb.kind = 'Compound' AND nb.id = r.b
+WHERE r.rank <= {NEIGHBOR_LIMIT}
+"""
+
+
+def compound_neighbors(spark: SparkSession, base_dir: str, threshold: float = COMPOUND_SIMILARITY_THRESHOLD,
+                       k: int = NEIGHBOR_LIMIT) -> DataFrame:
+    """For each compound, the ``k`` compounds most alike in the genes they raise
+    and lower (Jaccard at least ``threshold``), for "drugs like this one"."""
+    return network.compound_neighbors(stored_graph(spark, base_dir), threshold, k)
+
+
 def approx_neighbor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct genes, compounds and anatomy linked to each disease."""
     return approx.approx_neighbor_counts(stored_graph(spark, base_dir))
