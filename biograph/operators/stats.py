@@ -34,6 +34,34 @@ def edge_counts_by_signature(accepted_edge_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def edge_type_mix_by_file(raw_edges: DataFrame) -> DataFrame:
+    """Raw rows per edge file and type, each type's share of the file against its
+    share of all other files' rows, and the file's drift: the total variation
+    distance between its type mix and the others' (0 alike, 1 disjoint).
+
+    (batch_no, metaedge, rows, file_share, others_share, file_drift); the
+    others' shares and the drift are null when there is only one file. Types a
+    file lacks enter the drift as 1 minus the others' shares of the types it
+    has, so no file-by-type grid is built. Only per-(file, type) counts leave
+    the map side.
+    """
+    per = raw_edges.groupBy("batch_no", "metaedge").agg(F.count(F.lit(1)).alias("rows"))
+    files = per.groupBy("batch_no").agg(F.sum("rows").alias("file_rows"))
+    types = (per.groupBy("metaedge").agg(F.sum("rows").alias("type_rows"))
+             .withColumn("all_rows", F.sum("type_rows").over(Window.partitionBy())))
+    types = types.withColumnRenamed("metaedge", "type")
+    others = F.col("all_rows") - F.col("file_rows")
+    shares = (per.join(files, "batch_no")
+              .join(types, per["metaedge"].eqNullSafe(types["type"]))
+              .select("batch_no", "metaedge", "rows",
+                      (F.col("rows") / F.col("file_rows")).alias("file_share"),
+                      F.when(others > 0, (F.col("type_rows") - F.col("rows")) / others).alias("others_share")))
+    drift = shares.groupBy("batch_no").agg(
+        (F.lit(0.5) * (F.sum(F.abs(F.col("file_share") - F.col("others_share")))
+                       + F.lit(1.0) - F.sum("others_share"))).alias("file_drift"))
+    return shares.join(drift, "batch_no")
+
+
 def edge_filter_counts(accepted_edge_rows: DataFrame, keep=CORE_TYPES) -> DataFrame:
     """Rows of accepted edge files the default load keeps (exact core type) and skips."""
     core = F.col("metaedge").isin(list(keep))

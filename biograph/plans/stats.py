@@ -49,6 +49,31 @@ def edge_counts_by_signature(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.edge_counts_by_signature(loaded(spark, base_dir)[1].accepted_edge_rows)
 
 
+EDGE_TYPE_MIX_BY_FILE_SQL = r"""
+WITH per AS (SELECT batch_no, metaedge, count(*) AS rows FROM kg_edges GROUP BY ALL),
+files AS (SELECT batch_no, sum(rows) AS file_rows FROM per GROUP BY ALL),
+types AS (SELECT metaedge, sum(rows) AS type_rows FROM per GROUP BY ALL),
+total AS (SELECT sum(rows) AS all_rows FROM per),
+shares AS (
+  SELECT p.batch_no, p.metaedge, p.rows, p.rows / f.file_rows AS file_share,
+         CASE WHEN t.all_rows > f.file_rows
+              THEN (ty.type_rows - p.rows) / (t.all_rows - f.file_rows) END AS others_share
+  FROM per p JOIN files f USING (batch_no)
+  JOIN types ty ON ty.metaedge IS NOT DISTINCT FROM p.metaedge, total t),
+drift AS (
+  SELECT batch_no, 0.5 * (sum(abs(file_share - others_share)) + 1 - sum(others_share)) AS file_drift
+  FROM shares GROUP BY ALL)
+SELECT s.batch_no, s.metaedge, s.rows, s.file_share, s.others_share, d.file_drift
+FROM shares s JOIN drift d USING (batch_no)
+"""
+
+
+def edge_type_mix_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed edge file and type: rows, the type's share in the file and in
+    all other files, and how far the file's type mix drifts from the others'."""
+    return ops.edge_type_mix_by_file(tables.raw_edges(spark, base_dir))
+
+
 EDGE_FILTER_COUNTS_SQL = STORED_GRAPH_SQL + r"""
 SELECT count(*) FILTER (WHERE metaedge IN ('CuG', 'CdG', 'CtD', 'DuG', 'DdG')) AS kept,
        count(*) FILTER (WHERE metaedge NOT IN ('CuG', 'CdG', 'CtD', 'DuG', 'DdG')) AS skipped

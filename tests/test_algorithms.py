@@ -206,3 +206,33 @@ def test_late_files_match_pairwise_count(spark, files, seed):
     got = {r["batch_no"]: (r["file_kind"], r["landed_at"], r["overtaken_by"])
            for r in late_files(manifest).collect()}
     assert got == want
+
+
+def test_edge_type_mix_drift_matches_full_distributions(spark):
+    from biograph.operators.stats import edge_type_mix_by_file
+
+    rng = random.Random(11)
+    types = ["CtD", "DuG", "GiG", None]
+    rows = []
+    for batch, weights in [(1, [5, 1, 0, 0]), (2, [0, 0, 7, 1]), (3, [2, 2, 2, 2]), (4, [0, 3, 0, 0])]:
+        for t, w in zip(types, weights):
+            rows += [(len(rows), batch, "Compound::x", t, "Disease::y")] * rng.randint(w, 2 * w)
+    raw = spark.createDataFrame(rows, "row_no long, batch_no long, source string, metaedge string, target string")
+    counts = defaultdict(int)
+    for _, b, _, t, _ in rows:
+        counts[(b, t)] += 1
+    files = sorted({b for b, _ in counts})
+    want = {}
+    for b in files:
+        mine = {t: counts[(b, t)] for t in types if counts[(b, t)]}
+        rest = {t: sum(counts[(o, t)] for o in files if o != b) for t in types}
+        n_mine, n_rest = sum(mine.values()), sum(rest.values())
+        drift = 0.5 * sum(abs(mine.get(t, 0) / n_mine - rest[t] / n_rest) for t in types)
+        for t, n in mine.items():
+            want[(b, t)] = (n, n / n_mine, rest[t] / n_rest, drift)
+    got = {(r["batch_no"], r["metaedge"]): (r["rows"], r["file_share"], r["others_share"], r["file_drift"])
+           for r in edge_type_mix_by_file(raw).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, share, others, drift) in want.items():
+        assert got[key][0] == n
+        assert got[key][1:] == pytest.approx((share, others, drift))
