@@ -21,6 +21,7 @@ other file is decided in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -251,12 +252,17 @@ def resolve_endpoints(edge_rows: DataFrame, nodes: DataFrame) -> DataFrame:
             .join(dst_keys, ["dst_kind", "dst_id"], "left_semi"))
 
 
-def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | None = None) -> LoadResult:
+def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | None = None,
+               edge_types: Iterable[str] | None = None) -> LoadResult:
     """Validates raw rows and returns the stored graph, lazily.
 
     Deciding node files runs small actions over per-file and shared-key
     summaries; node and edge rows themselves stay in lazy DataFrames.
     ``order`` is (batch_no, pos); by default files go in batch-number order.
+    ``edge_types`` keeps only edges of those exact types (``CORE_TYPES`` gives
+    the five-type default load); every type is kept when it is None. Files are
+    judged on all their rows either way, so a malformed row of a dropped type
+    still voids its file.
     """
     checkpoint_root(raw_nodes.sparkSession)
     keyed = keyed_node_rows(raw_nodes)
@@ -272,7 +278,8 @@ def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | No
     edge_files = edge_file_decisions(parsed)
     good_edge_files = F.broadcast(edge_files.where(F.col("status") == ACCEPTED).select("batch_no"))
     accepted_rows = parsed.join(good_edge_files, "batch_no", "left_semi")
-    edges = resolve_endpoints(accepted_rows, nodes).select(*EDGE_COLUMNS).distinct()
+    kept = accepted_rows if edge_types is None else accepted_rows.where(F.col("metaedge").isin(list(edge_types)))
+    edges = resolve_endpoints(kept, nodes).select(*EDGE_COLUMNS).distinct()
     return LoadResult(nodes, edges, node_files, edge_files, accepted_rows)
 
 

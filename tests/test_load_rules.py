@@ -127,3 +127,22 @@ def test_chain_of_files_needs_rounds(spark):
     nodes, _ = raw_frames(spark, rows, [])
     got = {r["batch_no"]: r["status"] for r in L.node_file_decisions(L.keyed_node_rows(nodes)).collect()}
     assert got == {0: "accepted", 1: "rejected", 2: "accepted", 3: "rejected"}
+
+
+def test_core_type_load_keeps_only_core_edges_and_judges_files_on_every_row(spark):
+    from biograph.schema import CORE_TYPES
+
+    edges = GOOD_EDGES + [
+        (100, "Disease::DOID:1", "DaG", "Gene::3"),
+        (100, "Compound::1", "CtD", "Disease::DOID:1"),
+        (100, "Gene::1", "GiG", "Gene::3"),
+        # A made-up malformed row of a non-core type: it still voids file 101.
+        (101, "Compound::1", "CuG", "Gene::1"),
+        (101, "Gene::3", "GiG", "Gene:1"),
+    ]
+    full = L.load_graph(*raw_frames(spark, GOOD_NODES, edges))
+    core = L.load_graph(*raw_frames(spark, GOOD_NODES, edges), edge_types=CORE_TYPES)
+    want = full.edges.where(F.col("metaedge").isin(list(CORE_TYPES)))
+    assert normalized(core.edges.collect()) == normalized(want.collect())
+    assert {r["metaedge"] for r in core.edges.collect()} == {"DuG", "CtD"}
+    assert verdicts(core)[101] == ("rejected", "malformed")
