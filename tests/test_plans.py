@@ -9,6 +9,7 @@ import io
 import pytest
 
 from biograph.operators import candidates as C
+from biograph.operators import network as N
 from biograph.operators import profiles as P
 from biograph.operators import requests as R
 from biograph.operators import stats as S
@@ -35,6 +36,7 @@ def graph(spark):
     C.all_treatment_candidates, C.candidate_sweep, C.anatomy_treatment_candidates, C.shared_gene_pairs,
     C.candidate_gene_evidence, C.resembling_disease_drugs, P.graph_profiles, P.core_profiles,
     S.graph_counts, S.top_hub_genes, S.disease_neighbor_counts, S.compound_profile,
+    N.disease_similarity, N.compound_neighbors,
 ])
 def test_no_python_or_cartesian_work(graph, build):
     text = plan_text(build(graph))
@@ -59,3 +61,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_request_reports_stay_jvm_side(spark, graph):
     text = plan_text(R.request_reports(tables.lookup_requests(spark, data_dir("sf0.01")), graph))
     assert not [f for f in FORBIDDEN if f in text]
+
+
+def test_raw_table_reports_stay_jvm_side_without_pairs(spark):
+    base = data_dir("sf0.01")
+    for df in (S.edge_type_mix_by_file(tables.raw_edges(spark, base)), R.late_files(tables.load_batches(spark, base))):
+        text = plan_text(df)
+        assert not [f for f in FORBIDDEN if f in text]
