@@ -275,7 +275,9 @@ def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | No
              .select("kind", "id", F.coalesce(F.col("name"), F.lit("")).alias("name")))
 
     parsed = parsed_edge_rows(raw_edges)
-    edge_files = edge_file_decisions(parsed)
+    # Computed once: both the edge rows and the verdict report need it, and
+    # recomputing it would scan every raw edge row again.
+    edge_files = _materialize(edge_file_decisions(parsed))
     good_edge_files = F.broadcast(edge_files.where(F.col("status") == ACCEPTED).select("batch_no"))
     accepted_rows = parsed.join(good_edge_files, "batch_no", "left_semi")
     kept = accepted_rows if edge_types is None else accepted_rows.where(F.col("metaedge").isin(list(edge_types)))
