@@ -185,6 +185,33 @@ def candidate_gene_evidence(graph: Graph) -> DataFrame:
             .withColumn("gene_count", F.size("genes").cast("long")))
 
 
+def candidate_support(graph: Graph) -> DataFrame:
+    """Per candidate pair, how many genes back it and how many speak against it:
+    (disease_id, compound_id, opposing_genes, alike_genes, net, rank).
+
+    ``opposing_genes`` counts the distinct genes the compound regulates opposite
+    to the disease (the candidate rule), ``alike_genes`` those it regulates in
+    the same direction; ``net`` is their difference, and ``rank`` orders each
+    disease's candidates by net, then opposing genes, then compound id. The
+    gene join is on the gene alone, salted for hub genes, and each (pair, gene,
+    verdict) row is made distinct before the per-pair counts."""
+    diseases = disease_gene_signs(graph)
+    compounds = compound_gene_signs(graph).withColumnRenamed("sign", "compound_sign")
+    rows = (salted_join(diseases, compounds, ["gene_id"])
+            .select("disease_id", "compound_id", "gene_id",
+                    (F.col("sign") == F.col("compound_sign")).alias("opposes"))
+            .distinct())
+    counts = (rows.groupBy("disease_id", "compound_id")
+              .agg(F.count_if(F.col("opposes")).cast("long").alias("opposing_genes"),
+                   F.count_if(~F.col("opposes")).cast("long").alias("alike_genes"))
+              .where(F.col("opposing_genes") > 0)
+              .join(treats(graph), ["disease_id", "compound_id"], "left_anti")
+              .withColumn("net", F.col("opposing_genes") - F.col("alike_genes")))
+    order = Window.partitionBy("disease_id").orderBy(F.col("net").desc(), F.col("opposing_genes").desc(),
+                                                     "compound_id")
+    return counts.withColumn("rank", F.row_number().over(order))
+
+
 def palliative_candidates(graph: Graph) -> DataFrame:
     """Candidate pairs that a CpD edge already covers."""
     return candidate_pairs(graph).join(treats(graph, ("CpD",)), ["disease_id", "compound_id"], "left_semi")

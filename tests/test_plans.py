@@ -34,7 +34,7 @@ def graph(spark):
 
 @pytest.mark.parametrize("build", [
     C.all_treatment_candidates, C.candidate_sweep, C.anatomy_treatment_candidates, C.shared_gene_pairs,
-    C.candidate_gene_evidence, C.resembling_disease_drugs, P.graph_profiles, P.core_profiles,
+    C.candidate_gene_evidence, C.candidate_support, C.resembling_disease_drugs, P.graph_profiles, P.core_profiles,
     S.graph_counts, S.top_hub_genes, S.disease_neighbor_counts, S.compound_profile,
     N.disease_similarity, N.compound_neighbors,
 ])
