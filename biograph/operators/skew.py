@@ -2,11 +2,12 @@
 
 A gene that is an endpoint of a third of all edges puts that share of both
 join sides into one task. ``salted_join`` finds such hot keys with a cheap
-count (a key above ``hot_share`` of the rows; there can be at most 1/hot_share
-of them, so the hot-key table has a fixed bound and is broadcast), spreads the
-left side's hot rows over ``buckets`` salt values, copies the right side's hot
-rows once per salt value, and joins cold rows as usual. The result equals the
-plain inner join.
+count (a key above ``hot_share`` of either side's rows; there can be at most
+1/hot_share of them per side, so the hot-key table has a fixed bound and is
+broadcast). For each hot key it spreads the side holding more of that key's
+rows over ``buckets`` salt values and copies the other side's rows once per
+salt value, so only the smaller share is ever copied. Cold rows join as
+usual. The result equals the plain inner join.
 """
 
 from __future__ import annotations
@@ -25,21 +26,58 @@ def hot_keys(df: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHAR
     return counts.where(F.col("_rows") > F.lit(hot_share * total)).select(*keys)
 
 
+def hot_key_plan(left: DataFrame, right: DataFrame, on: list[str],
+                 hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """(on, _salt_left) for every key hot on either side: true where the left
+    side holds at least as many of the key's rows, so the left rows are salted
+    and the right rows copied; false for the reverse.
+
+    One per-key count of each side gives both the side totals and the hot
+    keys; only those counts (one row per key) are read twice. The plan has at
+    most 2/hot_share rows and is computed before it is used."""
+    l_counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l")).persist()
+    r_counts = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r")).persist()
+    total_l = l_counts.agg(F.sum("_l")).first()[0] or 0
+    total_r = r_counts.agg(F.sum("_r")).first()[0] or 0
+    hot = (l_counts.where(F.col("_l") > F.lit(hot_share * total_l)).select(*on)
+           .unionByName(r_counts.where(F.col("_r") > F.lit(hot_share * total_r)).select(*on))
+           .distinct())
+    plan = (hot.join(l_counts, on, "left").join(r_counts, on, "left")
+            .select(*on, (F.coalesce(F.col("_l"), F.lit(0)) >= F.coalesce(F.col("_r"), F.lit(0)))
+                    .alias("_salt_left"))
+            .persist())
+    plan.count()
+    l_counts.unpersist()
+    r_counts.unpersist()
+    return plan
+
+
+def _salt(df: DataFrame, on: list[str], buckets: int):
+    cols = [c for c in df.columns if c not in on and not c.startswith("_")]
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols] or [F.lit(0)]), F.lit(buckets))
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], hot_share: float = DEFAULT_HOT_SHARE,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``on`` with hot keys salted."""
-    hot = hot_keys(left, on, hot_share).unionByName(hot_keys(right, on, hot_share)).distinct()
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)).persist())
-    if hot.isEmpty():
+    plan = hot_key_plan(left, right, on, hot_share)
+    if plan.isEmpty():
+        plan.unpersist()
         return left.join(right, on)
-    left_marked = left.join(hot, on, "left")
-    right_marked = right.join(hot, on, "left")
-    cold = (left_marked.where(F.col("_hot").isNull()).drop("_hot")
-            .join(right_marked.where(F.col("_hot").isNull()).drop("_hot"), on))
-    left_cols = [c for c in left.columns if c not in on]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left_cols] or [F.lit(0)]), F.lit(buckets))
-    hot_left = left_marked.where(F.col("_hot")).drop("_hot").withColumn("_salt", salt)
-    hot_right = (right_marked.where(F.col("_hot")).drop("_hot")
-                 .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
-    warm = hot_left.join(hot_right, on + ["_salt"]).drop("_salt")
-    return cold.unionByName(warm)
+    plan = F.broadcast(plan)
+    left_marked = left.join(plan, on, "left")
+    right_marked = right.join(plan, on, "left")
+    cold = (left_marked.where(F.col("_salt_left").isNull()).drop("_salt_left")
+            .join(right_marked.where(F.col("_salt_left").isNull()).drop("_salt_left"), on))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+
+    def warm(salt_left: bool) -> DataFrame:
+        lhs = left_marked.where(F.col("_salt_left") == salt_left).drop("_salt_left")
+        rhs = right_marked.where(F.col("_salt_left") == salt_left).drop("_salt_left")
+        if salt_left:
+            lhs, rhs = lhs.withColumn("_salt", _salt(lhs, on, buckets)), rhs.withColumn("_salt", copies)
+        else:
+            lhs, rhs = lhs.withColumn("_salt", copies), rhs.withColumn("_salt", _salt(rhs, on, buckets))
+        return lhs.join(rhs, on + ["_salt"]).drop("_salt")
+
+    return cold.unionByName(warm(True)).unionByName(warm(False))

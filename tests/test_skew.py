@@ -30,3 +30,17 @@ def test_hub_gene_is_found_hot(spark):
     assert "Gene::900000000" in {r["a"] for r in hot.collect()}
     # Regulation edges have no hot gene here, so candidate joins take the plain path.
     assert hot_keys(C.disease_gene_signs(graph), ["gene_id", "sign"]).count() == 0
+
+
+def test_each_hot_key_copies_its_smaller_side(spark):
+    # Key 0 is heavy on the left, key 1 heavy on the right; both are hot on both sides.
+    left = [(0, i) for i in range(200)] + [(1, i) for i in range(20)] + [(k, k) for k in range(2, 30)]
+    right = [(0, f"r{i}") for i in range(20)] + [(1, f"r{i}") for i in range(200)] + [(k, "c") for k in range(2, 30)]
+    a = spark.createDataFrame(left, "k int, x int")
+    b = spark.createDataFrame(right, "k int, y string")
+    from biograph.operators.skew import hot_key_plan
+
+    plan = {r["k"]: r["_salt_left"] for r in hot_key_plan(a, b, ["k"], 0.05).collect()}
+    assert plan == {0: True, 1: False}
+    plain = normalized(a.join(b, ["k"]).collect())
+    assert normalized(salted_join(a, b, ["k"], hot_share=0.05, buckets=5).select("k", "x", "y").collect()) == plain
