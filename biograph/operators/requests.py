@@ -122,9 +122,10 @@ def late_files(load_batches: DataFrame) -> DataFrame:
     by_batch = Window.partitionBy("file_kind").orderBy(F.col("batch_no").desc())
     files = (load_batches.select("batch_no", "file_kind", "landed_at")
              .withColumn("rank", F.row_number().over(by_batch) - 1)
-             .withColumn("levels", F.count(F.lit(1)).over(Window.partitionBy("file_kind"))))
-    files = files.withColumn(
-        "level", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor(F.log2(F.col("levels"))).cast("int")))))
+             .withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("file_kind"))))
+    # Ranks run to files - 1; its binary length is the number of levels.
+    top = F.length(F.bin(F.col("files") - 1)) - 1
+    files = files.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
     shifted = F.expr("shiftright(rank, level)")
     points = files.select("file_kind", "level", shifted.alias("block"), "landed_at",
                           F.lit(None).cast("long").alias("asker"), F.lit(1).alias("point"))
