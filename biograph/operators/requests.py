@@ -73,15 +73,20 @@ def unknown_id_requests(requests: DataFrame, graph: Graph) -> DataFrame:
 def request_reports(requests: DataFrame, graph: Graph) -> DataFrame:
     """The terminal report for every profile or candidate request.
 
-    Profiles and candidates are computed only for the ids users asked about:
-    the requested ids reach the graph scans through semi-joins."""
+    Profiles are computed only for the ids of profile requests and candidates
+    only for the ids of candidate requests: the requested ids reach the graph
+    scans through semi-joins."""
     reqs = lookups(requests)
-    ids = reqs.where(F.col("disease_id").isNotNull()).select(F.col("disease_id").alias("id")).distinct()
-    profiles = (graph_profiles(graph).join(ids, "id", "left_semi")
+
+    def asked(action: str) -> DataFrame:
+        return (reqs.where((F.col("action") == action) & F.col("disease_id").isNotNull())
+                .select(F.col("disease_id").alias("id")).distinct())
+
+    profiles = (graph_profiles(graph).join(asked("profile"), "id", "left_semi")
                 .select(F.col("id").alias("disease_id"),
                         profile_report(F.col("name"), F.col("drugs"), F.col("locations"), F.col("genes"))
                         .alias("profile_text")))
-    compounds = (candidates_for(graph, ids)
+    compounds = (candidates_for(graph, asked("candidates"))
                  .groupBy("disease_id")
                  .agg(F.sort_array(F.collect_list(F.struct(F.col("compound_id").alias("id"),
                                                            F.col("compound_name").alias("name"))))
