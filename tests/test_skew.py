@@ -44,3 +44,19 @@ def test_each_hot_key_copies_its_smaller_side(spark):
     assert plan == {0: True, 1: False}
     plain = normalized(a.join(b, ["k"]).collect())
     assert normalized(salted_join(a, b, ["k"], hot_share=0.05, buckets=5).select("k", "x", "y").collect()) == plain
+
+
+def test_salting_real_regulation_edges_changes_no_pair(spark):
+    graph = stored_graph(spark, data_dir("sf0.01"))
+    diseases, compounds = C.disease_gene_signs(graph), C.compound_gene_signs(graph)
+    on = ["gene_id", "sign"]
+    from biograph.operators.skew import hot_key_plan
+
+    # A low share makes the busiest genes hot, with some salted on each side.
+    sides = {r["_salt_left"] for r in hot_key_plan(diseases, compounds, on, 0.002).collect()}
+    assert sides == {True, False}
+    cols = ["disease_id", "compound_id", "gene_id", "sign"]
+    plain = normalized(diseases.join(compounds, on).select(*cols).collect())
+    salted = salted_join(diseases, compounds, on, hot_share=0.002, buckets=4)
+    assert len(plain) > 1000
+    assert normalized(salted.select(*cols).collect()) == plain
