@@ -46,6 +46,8 @@ def cluster_session(app_name: str) -> SparkSession:
 def run(spark: SparkSession, job_name: str, base_dir: str, out_path: str, overwrite: bool = False) -> None:
     """Runs the named job on ``base_dir`` and writes its rows to ``out_path``."""
     result = find_job(job_name)(spark, base_dir)
+    if not isinstance(result, DataFrame):
+        raise ValueError(f"{job_name!r} is not a job: it returns no DataFrame")
     result.write.mode("overwrite" if overwrite else "errorifexists").parquet(out_path)
 
 

@@ -23,3 +23,8 @@ def test_runner_writes_the_job_result(spark, tmp_path):
 def test_runner_refuses_unknown_names(name):
     with pytest.raises(ValueError):
         find_job(name)
+
+
+def test_runner_refuses_helpers_that_are_not_jobs(spark, tmp_path):
+    with pytest.raises(ValueError):
+        run(spark, "common.stored_graph", data_dir("sf0.001"), str(tmp_path / "graph"))
