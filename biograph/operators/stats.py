@@ -47,6 +47,8 @@ def edge_type_mix_by_file(raw_edges: DataFrame) -> DataFrame:
     """
     per = raw_edges.groupBy("batch_no", "metaedge").agg(F.count(F.lit(1)).alias("rows"))
     files = per.groupBy("batch_no").agg(F.sum("rows").alias("file_rows"))
+    # The grand total is a window over one row per edge type, so its single
+    # partition is tiny, and the raw rows are not scanned a second time.
     types = (per.groupBy("metaedge").agg(F.sum("rows").alias("type_rows"))
              .withColumn("all_rows", F.sum("type_rows").over(Window.partitionBy())))
     types = types.withColumnRenamed("metaedge", "type")
