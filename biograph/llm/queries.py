@@ -12,7 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.llm.byte_pairs import decode_ids, encode_texts
+from biograph.llm.curve_shards import curve_shards
+from biograph.llm.language_id import identify_language, learn_profiles
+from biograph.llm.mixing import mix_sources
+from biograph.llm.prefix_forest import nearest_vectors
 from biograph.llm.shared import table
+from biograph.llm.threshold_topk import top_scores
+from biograph.llm.web_archive import find_captures, read_records, write_archive
+
+#: A word of a text, for counting.
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's language, identified from its text. A quarter of the documents, chosen by a
+    hash of the id, is held out of learning, so that accuracy can be measured on it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    documents = table(spark, base_dir, "documents").withColumn("held_out", held_out)
+    profiles = learn_profiles(documents.where("not held_out"), "text", "lang")
+    return identify_language(documents.select("doc_id", "held_out", "text"), "text", profiles).drop("text")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,3 +43,46 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row count along a Hilbert curve through source,
+    size and id. `size` is the text's bytes plus 8."""
+    documents = table(spark, base_dir, "documents").select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    return curve_shards(documents, ["source", "size", "doc_id"], key="doc_id", shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "curve_index")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of all sources with weights 5, 2, 1 repeating."""
+    documents = table(spark, base_dir, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    readings = mix_sources(documents, "doc_id", F.col("size"), F.col("source"))
+    return (readings.groupBy("row_id", "doc_id", "size", "source_size", "target")
+            .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")).drop("row_id"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to web archives and read back through the archives' index."""
+    pages = table(spark, base_dir, "pages")
+    archive = write_archive(pages, "page_id", "url", "html")
+    records = read_records(find_captures(archive, pages.select("url")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one, found with a forest of hash prefixes."""
+    vectors = table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors.where("vec_id % 100 = 0"), vectors, "vec_id", "embedding", k=10)
+
+
+def top_embedding_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others, on components
+    in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    usable = F.expr("forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
+    vectors = table(spark, base_dir, "embeddings").where(usable).select("vec_id", steps.alias("vector"))
+    return top_scores(vectors.where("vec_id % 20 = 0"), vectors, "vec_id", "vector", k=20)
