@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from biograph.llm.byte_pairs import decode_ids, encode_texts
 from biograph.llm.curve_shards import curve_shards
+from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
 from biograph.llm.mixing import mix_sources
 from biograph.llm.prefix_forest import nearest_vectors
@@ -33,6 +34,12 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return identify_language(documents.select("doc_id", "held_out", "text"), "text", profiles).drop("text")
 
 
+def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    documents = table(spark, base_dir, "documents").select("doc_id", "text")
+    return similar_documents(documents, "doc_id", "text").select("doc_id", "n_shingles", "component_id")
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's number of byte-pair tokens, with SHA-256 digests of the ids and of
     the text decoded from them. The vocabulary lies in the folder TOKENIZER_DIR."""
