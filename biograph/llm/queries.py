@@ -17,6 +17,7 @@ from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
 from biograph.llm.mixing import mix_sources
 from biograph.llm.prefix_forest import nearest_vectors
+from biograph.llm.repeated_passages import remove_repeats
 from biograph.llm.shared import table
 from biograph.llm.threshold_topk import top_scores
 from biograph.llm.web_archive import find_captures, read_records, write_archive
@@ -93,3 +94,10 @@ def top_embedding_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     usable = F.expr("forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
     vectors = table(spark, base_dir, "embeddings").where(usable).select("vec_id", steps.alias("vector"))
     return top_scores(vectors.where("vec_id % 20 = 0"), vectors, "vec_id", "vector", k=20)
+
+
+def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's words after removing passages of 20 words or more that occur earlier."""
+    documents = table(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents, "doc_id", "text").select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
