@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.llm.byte_pairs import decode_ids, encode_texts
@@ -17,6 +17,7 @@ from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
 from biograph.llm.mixing import mix_sources
 from biograph.llm.prefix_forest import nearest_vectors
+from biograph.llm.private_spans import BASE_KINDS, find_spans, learn_spans
 from biograph.llm.repeated_passages import remove_repeats
 from biograph.llm.shared import table
 from biograph.llm.threshold_topk import top_scores
@@ -101,3 +102,19 @@ def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = table(spark, base_dir, "documents").select("doc_id", "text")
     return remove_repeats(documents, "doc_id", "text").select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+
+def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data and credentials in each document: counts by kind, a digest of the spans that
+    follow fixed patterns, and all spans as kind:start:end."""
+    documents = table(spark, base_dir, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", find_spans("text", learn_spans(documents, "text")).alias("found"))
+    counts = [F.expr(f"cast(size(filter(found, span -> span.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in BASE_KINDS]
+    base = F.filter("found", lambda span: span["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
