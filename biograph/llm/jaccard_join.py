@@ -110,11 +110,11 @@ def _shared_shingles(texts: DataFrame, count: int) -> DataFrame:
         return pa.table({"chunk": table["chunk"], "slice": table["slice"], "docs": binary(docs), "shingles": binary(flat),
                          "holders": binary(holders), "sizes": table["sizes"], "hashes": table["hashes"],
                          "entries": pa.array([len(at) for at in kept], pa.int64()),
-                         "held": pa.array([int(holders[at].sum()) for at in kept], pa.int64())})
+                         "lists": pa.array([float((1 / holders[at]).sum()) for at in kept], pa.float64())})
 
     fields = "chunk bigint, slice int, docs binary, shingles binary, {}sizes binary, hashes binary"
     return texts.mapInArrow(deal, fields.format("")).groupBy("slice").applyInArrow(
-        count_holders, fields.format("holders binary, ") + ", entries bigint, held bigint")
+        count_holders, fields.format("holders binary, ") + ", entries bigint, lists double")
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -194,9 +194,9 @@ def similar_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
     described = documents.select(*own, describe(text).alias("_set"))
     count = max(FEWEST_SLICES, -(-documents.count() // SLICE_DOCUMENTS))
     shared = keep(_shared_shingles(documents.select(F.col(text).alias("text")).where("text is not null"), count), "shingles")
-    entries, held = shared.agg(F.sum("entries"), F.sum("held")).first()
-    # A set of n has about n / 5 leads: that many lists to scan, or half as many squared pairs to list.
-    boundary = int(min(10 * held / entries, 1000)) if entries else 0
+    entries, lists = shared.agg(F.sum("entries"), F.sum("lists")).first()
+    # A set of n has about n / 5 rare shingles: as many inverted lists to scan, or (n / 5)^2 / 2 pairs to list.
+    boundary = int(10 * entries / lists) if entries else 0
 
     sets = keep(_leads(shared, boundary), "shingle-sets")
     entered = sets.select("hash", F.explode("leads").alias("lead"))
