@@ -41,10 +41,6 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 UNDECIDED = "undecided"
 
-# Upper bound on resolution rounds; each round settles at least one file, so
-# the number of files sharing keys is the real bound.
-_MAX_ROUNDS = 10_000
-
 
 def node_row_reason(id_col: Column | None = None, kind_col: Column | None = None) -> Column:
     """Why a raw node row voids its file, or null if it does not."""
@@ -126,7 +122,7 @@ def _settle_rounds(contested: DataFrame, status: DataFrame) -> DataFrame:
     the earliest undecided file. Returns (batch_no, pos, state).
     """
     contested = _materialize(contested)
-    for _ in range(_MAX_ROUNDS):
+    while True:
         if status.where(F.col("state") == UNDECIDED).isEmpty():
             return status
         live = contested.join(status.where(F.col("state") != REJECTED).drop("pos"), "batch_no")
@@ -147,7 +143,6 @@ def _settle_rounds(contested: DataFrame, status: DataFrame) -> DataFrame:
                           .otherwise(F.lit(UNDECIDED)).alias("state"))
                   )
         status = _materialize(status)
-    raise RuntimeError("node file acceptance did not settle")
 
 
 def node_file_decisions(keyed: DataFrame, order: DataFrame | None = None) -> DataFrame:
