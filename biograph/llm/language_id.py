@@ -20,7 +20,7 @@ from biograph.llm.words import slices, text_bytes
 #: N-grams in a profile.
 PROFILE_SIZE = 400
 
-#: Labelled documents that the profiles are made from: those with the lowest hash of their text.
+#: About how many labelled documents the profiles are made from: those with the lowest hash of their text.
 TRAINING_DOCUMENTS = 20_000
 
 #: Prediction for a text without letters.
@@ -69,11 +69,13 @@ def _counted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]
 def learn_profiles(documents: DataFrame, text: str, lang: str) -> dict[str, np.ndarray]:
     """The n-gram profile of each language in the labelled documents.
 
-    Learns from at most TRAINING_DOCUMENTS whole documents; rows with a null text or language
-    don't count. Without labelled documents there are no profiles.
+    Learns from about TRAINING_DOCUMENTS whole documents, or all if there are fewer; equal texts
+    count once, and rows with a null text or language don't count. Without labelled documents there
+    are no profiles.
     """
     labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sample = labelled.orderBy(F.xxhash64("text"), "lang").limit(TRAINING_DOCUMENTS).repartition(F.xxhash64("text"))
+    share = min(1_000_000, 1_000_000 * TRAINING_DOCUMENTS // max(1, labelled.count()))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
