@@ -53,19 +53,12 @@ class Graph:
         return out.unionByName(back)
 
 
-def as_id_frame(spark_df_source: DataFrame, ids, column: str = "id") -> DataFrame | None:
-    """Normalises a disease selector to a one-column DataFrame of local ids.
-
-    ``ids`` may be None (all), one id, a list of ids or a DataFrame with an
-    ``id`` column. Returns None for "all"."""
-    if ids is None:
-        return None
+def with_ids(df: DataFrame, column: str, ids) -> DataFrame:
+    """Rows whose ``column`` is among ``ids``: None for all rows, one id, a short
+    list, or a DataFrame with a column ``id`` of any length."""
     if isinstance(ids, DataFrame):
-        return ids.select(F.col(column if column in ids.columns else ids.columns[0]).alias(column))
-    if isinstance(ids, str):
-        ids = [ids]
-    spark = spark_df_source.sparkSession
-    return spark.createDataFrame([(str(i),) for i in ids], f"{column} string")
+        return df.join(ids.select(F.col("id").alias(column)), column, "left_semi")
+    return df if ids is None else df.where(id_filter(column, ids))
 
 
 def id_filter(column: str, ids) -> Column | None:

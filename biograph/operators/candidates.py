@@ -115,7 +115,7 @@ def candidates_for(graph: Graph, disease_ids: DataFrame) -> DataFrame:
     the ids reach the disease-gene scan through a semi-join."""
     wanted = disease_ids.select(F.col("id").alias("disease_id")).distinct()
     diseases = disease_gene_signs(graph).join(wanted, "disease_id", "left_semi")
-    opposing = (diseases.join(compound_gene_signs(graph), ["gene_id", "sign"])
+    opposing = (salted_join(diseases, compound_gene_signs(graph), ["gene_id", "sign"])
                 .select("disease_id", "compound_id").distinct())
     pairs = opposing.join(treats(graph), ["disease_id", "compound_id"], "left_anti")
     return with_names(pairs, graph)
@@ -140,23 +140,54 @@ def candidate_sweep(graph: Graph) -> DataFrame:
             .select("disease_id", "disease_name", F.coalesce(F.col("compounds"), empty).alias("compounds")))
 
 
-def anatomy_treatment_candidates(graph: Graph) -> DataFrame:
-    """The documented variant: compounds opposing, on some gene, an anatomy the
-    disease localizes to, neither treating nor palliating it.
+def _located(graph: Graph) -> DataFrame:
+    """(disease_id, anatomy_id): where each disease occurs."""
+    return (graph.edges_of(["DlA"], DISEASE, ANATOMY)
+            .select(F.col("src_id").alias("disease_id"), F.col("dst_id").alias("anatomy_id")))
+
+
+def _anatomy_gene_signs(graph: Graph) -> DataFrame:
+    """(anatomy_id, gene_id, sign): AuG is +1, AdG is -1."""
+    return _signed(graph, "AuG", "AdG", ANATOMY, False).withColumnRenamed("node_id", "anatomy_id")
+
+
+def _opposed_anatomy(graph: Graph) -> DataFrame:
+    """(disease_id, anatomy_id, compound_id): compounds opposing, on some gene, an
+    anatomy where the disease occurs.
 
     Anatomy terms are far fewer than diseases, so compounds first meet the
     anatomy they oppose (made distinct per (anatomy, compound)), and only those
     pairs fan out to the diseases located there; many genes behind one pair
-    cost one row."""
-    located = (graph.edges_of(["DlA"], DISEASE, ANATOMY)
-               .select(F.col("src_id").alias("disease_id"), F.col("dst_id").alias("anatomy_id")))
-    anatomy_genes = _signed(graph, "AuG", "AdG", ANATOMY, False).withColumnRenamed("node_id", "anatomy_id")
-    opposed = (salted_join(anatomy_genes, compound_gene_signs(graph), ["gene_id", "sign"])
-               .select("anatomy_id", "compound_id").distinct())
-    pairs = located.join(opposed, "anatomy_id").select("disease_id", "compound_id").distinct()
+    cost one row. The pairs are checkpointed because the fan-out counts them
+    before it joins them."""
+    opposed = (salted_join(_anatomy_gene_signs(graph), compound_gene_signs(graph), ["gene_id", "sign"])
+               .select("anatomy_id", "compound_id").distinct().checkpoint())
+    return salted_join(_located(graph), opposed, ["anatomy_id"])
+
+
+def anatomy_treatment_candidates(graph: Graph) -> DataFrame:
+    """The documented variant: compounds opposing, on some gene, an anatomy the
+    disease localizes to, neither treating nor palliating it."""
+    pairs = _opposed_anatomy(graph).select("disease_id", "compound_id").distinct()
     return pairs.join(treats(graph, ("CtD", "CpD")), ["disease_id", "compound_id"], "left_anti")
 
 
+def anatomy_candidate_support(graph: Graph) -> DataFrame:
+    """Per pair of ``anatomy_treatment_candidates``, the sorted anatomy terms and
+    genes of all paths behind it: (disease_id, compound_id, anatomy, genes).
+
+    The two lists are gathered apart, so a pair never costs a row for each
+    combination of anatomy and gene."""
+    pair = ["disease_id", "compound_id"]
+    terms = _opposed_anatomy(graph).groupBy(*pair).agg(F.sort_array(F.collect_set("anatomy_id")).alias("anatomy"))
+    expressed = (salted_join(_located(graph), _anatomy_gene_signs(graph), ["anatomy_id"])
+                 .select("disease_id", "gene_id", "sign").distinct().checkpoint())
+    genes = (salted_join(expressed, compound_gene_signs(graph), ["gene_id", "sign"])
+             .groupBy(*pair).agg(F.sort_array(F.collect_set("gene_id")).alias("genes")))
+    return (terms.join(treats(graph, ("CtD", "CpD")), pair, "left_anti").join(genes, pair)
+            .select(*pair, "anatomy", "genes"))
+
+
 def shared_gene_pairs(graph: Graph) -> DataFrame:
     """(disease_id, compound_id, shared_genes): pairs touching a common gene
     through DuG/DdG and CuG/CdG edges in either stored direction, any sign."""
@@ -212,9 +243,19 @@ def candidate_support(graph: Graph) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order))
 
 
+def opposing_among(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct (disease_id, compound_id) ``pairs`` that regulate some
+    gene oppositely. Only the given pairs' genes are compared, so a few known
+    pairs don't cost the candidates of the whole graph."""
+    return (pairs.join(disease_gene_signs(graph), "disease_id")
+            .join(compound_gene_signs(graph), ["compound_id", "gene_id", "sign"], "left_semi")
+            .select("disease_id", "compound_id").distinct())
+
+
 def palliative_candidates(graph: Graph) -> DataFrame:
     """Candidate pairs that a CpD edge already covers."""
-    return candidate_pairs(graph).join(treats(graph, ("CpD",)), ["disease_id", "compound_id"], "left_semi")
+    palliated = treats(graph, ("CpD",)).distinct().join(treats(graph), ["disease_id", "compound_id"], "left_anti")
+    return opposing_among(graph, palliated)
 
 
 def top_repurposing_compounds(graph: Graph, k: int = 100) -> DataFrame:
@@ -231,7 +272,7 @@ def top_repurposing_compounds(graph: Graph, k: int = 100) -> DataFrame:
 def known_treatments_opposing(graph: Graph) -> DataFrame:
     """Per disease with known treatments: how many, and how many oppose it on a gene."""
     known = treats(graph).distinct()
-    opposing = opposing_pairs(graph).withColumn("opposes", F.lit(1))
+    opposing = opposing_among(graph, known).withColumn("opposes", F.lit(1))
     return (known.join(opposing, ["disease_id", "compound_id"], "left")
             .groupBy("disease_id")
             .agg(F.count(F.lit(1)).alias("treatments"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from biograph.functions.ids import clean_ref
 from biograph.functions.lists import (empty_names, join_names, name_set, single_name_set, sorted_set_of,
                                      split_names)
-from biograph.graph import Graph
+from biograph.graph import Graph, with_ids
 from biograph.schema import ANATOMY, COMPOUND, CORE_TYPES, DISEASE, DISEASE_EDGE_ROLES, GENE
 
 PROFILE_FIELDS = ("drugs", "genes", "locations")
@@ -34,27 +34,21 @@ def disease_neighbors(graph: Graph, metaedges=None, disease_ids=None) -> DataFra
                                    & F.col("other_kind").isin([k for k, _ in _KIND_FIELDS]))
     if metaedges is not None:
         und = und.where(F.col("metaedge").isin(list(metaedges)))
-    if disease_ids is not None:
-        ids = [disease_ids] if isinstance(disease_ids, str) else list(disease_ids)
-        und = und.where(F.col("id").isin(ids))
-    return und.select(F.col("id").alias("disease_id"), "other_kind", "other_id").distinct()
+    return with_ids(und, "id", disease_ids).select(F.col("id").alias("disease_id"), "other_kind", "other_id").distinct()
 
 
 def graph_profiles(graph: Graph, metaedges=None, disease_ids=None) -> DataFrame:
     """One row per stored disease: (id, name, drugs, locations, genes), lists by
     neighbour kind. ``metaedges`` limits the edge types that count;
-    ``disease_ids`` narrows to one id or a list (an unknown id gives no row)."""
+    ``disease_ids`` narrows to one id, a list or a table of ids before any list
+    is built (an unknown id gives no row)."""
     names = graph.nodes.select(F.col("kind").alias("other_kind"), F.col("id").alias("other_id"),
                                F.col("name").alias("other_name"))
     neighbors = disease_neighbors(graph, metaedges, disease_ids).join(names, ["other_kind", "other_id"])
     lists = neighbors.groupBy("disease_id").agg(*[
         sorted_set_of(F.when(F.col("other_kind") == kind, F.col("other_name"))).alias(field)
         for kind, field in _KIND_FIELDS])
-    diseases = graph.diseases()
-    if disease_ids is not None:
-        ids = [disease_ids] if isinstance(disease_ids, str) else list(disease_ids)
-        diseases = diseases.where(F.col("id").isin(ids))
-    return (diseases.join(lists.withColumnRenamed("disease_id", "id"), "id", "left")
+    return (with_ids(graph.diseases(), "id", disease_ids).join(lists.withColumnRenamed("disease_id", "id"), "id", "left")
             .select("id", "name", *[F.coalesce(F.col(f), empty_names()).alias(f)
                                     for f in ("drugs", "locations", "genes")]))
 

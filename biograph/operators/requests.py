@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from biograph.functions.ids import clean_ref
-from biograph.functions.reports import EMPTY_ID_MESSAGE, candidates_report, profile_report
+from biograph.functions.reports import EMPTY_ID_MESSAGE, NO_CANDIDATES_MESSAGE, candidates_report, profile_report
 from biograph.graph import Graph
 from biograph.operators.candidates import candidate_sweep, candidates_for
 from biograph.operators.profiles import graph_profiles
@@ -74,28 +74,29 @@ def request_reports(requests: DataFrame, graph: Graph) -> DataFrame:
     """The terminal report for every profile or candidate request.
 
     Profiles are computed only for the ids of profile requests and candidates
-    only for the ids of candidate requests: the requested ids reach the graph
-    scans through semi-joins."""
+    only for the ids of candidate requests: the requested ids narrow the edges
+    through semi-joins before any list is built. Both kinds of text then form
+    one table, so requests join once, on a key that skew handling can split."""
     reqs = lookups(requests)
 
     def asked(action: str) -> DataFrame:
         return (reqs.where((F.col("action") == action) & F.col("disease_id").isNotNull())
                 .select(F.col("disease_id").alias("id")).distinct())
 
-    profiles = (graph_profiles(graph).join(asked("profile"), "id", "left_semi")
-                .select(F.col("id").alias("disease_id"),
-                        profile_report(F.col("name"), F.col("drugs"), F.col("locations"), F.col("genes"))
-                        .alias("profile_text")))
+    profiles = graph_profiles(graph, disease_ids=asked("profile")).select(
+        F.lit("profile").alias("action"), F.col("id").alias("disease_id"),
+        profile_report(F.col("name"), F.col("drugs"), F.col("locations"), F.col("genes")).alias("text"))
     compounds = (candidates_for(graph, asked("candidates"))
                  .groupBy("disease_id")
                  .agg(F.sort_array(F.collect_list(F.struct(F.col("compound_id").alias("id"),
                                                            F.col("compound_name").alias("name"))))
-                      .alias("compounds")))
+                      .alias("compounds"))
+                 .select(F.lit("candidates").alias("action"), "disease_id",
+                         candidates_report(F.col("compounds")).alias("text")))
     report = (F.when(F.col("disease_id").isNull(), F.lit(EMPTY_ID_MESSAGE))
-              .when(F.col("action") == "profile", F.col("profile_text"))
-              .otherwise(candidates_report(F.col("compounds"))))
-    return (reqs.join(profiles, "disease_id", "left")
-            .join(compounds, "disease_id", "left")
+              .when(F.col("action") == "candidates", F.coalesce("text", F.lit(NO_CANDIDATES_MESSAGE)))
+              .otherwise(F.col("text")))
+    return (reqs.join(profiles.unionByName(compounds), ["action", "disease_id"], "left")
             .select("request_id", "action", "disease_id", report.alias("report")))
 
 

@@ -1,13 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-A gene that is an endpoint of a third of all edges puts that share of both
-join sides into one task. ``salted_join`` finds such hot keys with a cheap
-count (a key above ``hot_share`` of either side's rows; there can be at most
-1/hot_share of them per side, so the hot-key table has a fixed bound and is
-broadcast). For each hot key it spreads the side holding more of that key's
-rows over ``buckets`` salt values and copies the other side's rows once per
-salt value, so only the smaller share is ever copied. Cold rows join as
-usual. The result equals the plain inner join.
+"""Joins that stay balanced when a few keys make most of the rows.
+
+A key with l rows on one side and r on the other makes l * r joined rows, all in
+one task. ``salted_join`` counts both sides per key and splits every key whose
+work (its joined rows and its input rows) is more than one task should do. The
+side holding more of the key's rows is spread over as many salt values as the
+work needs; the other side's rows are copied once per value. All other rows
+have a single salt value, so both sides are read and joined once. The result
+equals the plain inner join.
 """
 
 from __future__ import annotations
@@ -15,69 +14,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.01
-DEFAULT_BUCKETS = 32
-
-
-def hot_keys(df: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``hot_share`` of the rows (at most 1/hot_share keys)."""
-    total = df.count()
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > F.lit(hot_share * total)).select(*keys)
-
-
-def hot_key_plan(left: DataFrame, right: DataFrame, on: list[str],
-                 hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """(on, _salt_left) for every key hot on either side: true where the left
-    side holds at least as many of the key's rows, so the left rows are salted
-    and the right rows copied; false for the reverse.
-
-    One per-key count of each side gives both the side totals and the hot
-    keys; only those counts (one row per key) are read twice. The plan has at
-    most 2/hot_share rows and is computed before it is used."""
-    l_counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l")).persist()
-    r_counts = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r")).persist()
-    total_l = l_counts.agg(F.sum("_l")).first()[0] or 0
-    total_r = r_counts.agg(F.sum("_r")).first()[0] or 0
-    hot = (l_counts.where(F.col("_l") > F.lit(hot_share * total_l)).select(*on)
-           .unionByName(r_counts.where(F.col("_r") > F.lit(hot_share * total_r)).select(*on))
-           .distinct())
-    plan = (hot.join(l_counts, on, "left").join(r_counts, on, "left")
-            .select(*on, (F.coalesce(F.col("_l"), F.lit(0)) >= F.coalesce(F.col("_r"), F.lit(0)))
-                    .alias("_salt_left"))
-            .persist())
-    plan.count()
-    l_counts.unpersist()
-    r_counts.unpersist()
-    return plan
-
-
-def _salt(df: DataFrame, on: list[str], buckets: int):
-    cols = [c for c in df.columns if c not in on and not c.startswith("_")]
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols] or [F.lit(0)]), F.lit(buckets))
-
-
-def salted_join(left: DataFrame, right: DataFrame, on: list[str], hot_share: float = DEFAULT_HOT_SHARE,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on ``on`` with hot keys salted."""
-    plan = hot_key_plan(left, right, on, hot_share)
-    if plan.isEmpty():
-        plan.unpersist()
+#: The share of the whole join's work that one task may do. At most 1 / SHARE keys are split, which
+#: bounds the table of split keys that is broadcast.
+SHARE = 0.001
+
+#: Work that isn't worth splitting, whatever its share.
+LEAST_WORK = 1_000_000
+
+
+def split_keys(left: DataFrame, right: DataFrame, on: list[str], share: float = SHARE,
+               least_work: int = LEAST_WORK) -> DataFrame | None:
+    """(on, _parts, _spread_left) for every key to split, or None if there is none:
+    into how many parts, and whether the left side holds more of its rows."""
+    def counts(side: DataFrame, name: str) -> DataFrame:
+        return side.dropna(subset=on).groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias(name))
+
+    rows_left, rows_right = F.coalesce("_left", F.lit(0.0)), F.coalesce("_right", F.lit(0.0))
+    keys = (counts(left, "_left").join(counts(right, "_right"), on, "full")
+            .withColumn("_work", rows_left * rows_right + rows_left + rows_right).persist())
+    part = max(share * (keys.agg(F.sum("_work")).first()[0] or 0.0), least_work)
+    found = keys.where(F.col("_work") > part).select(
+        *on, F.least(F.ceil(F.col("_work") / part), F.greatest(rows_left, rows_right)).cast("int").alias("_parts"),
+        (rows_left >= rows_right).alias("_spread_left"))
+    rows = found.collect()
+    keys.unpersist()
+    return left.sparkSession.createDataFrame(rows, found.schema) if rows else None
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: list[str], share: float = SHARE,
+                least_work: int = LEAST_WORK) -> DataFrame:
+    """Inner join of ``left`` and ``right`` on ``on`` with the work of hot keys split."""
+    keys = split_keys(left, right, on, share, least_work)
+    if keys is None:
         return left.join(right, on)
-    plan = F.broadcast(plan)
-    left_marked = left.join(plan, on, "left")
-    right_marked = right.join(plan, on, "left")
-    cold = (left_marked.where(F.col("_salt_left").isNull()).drop("_salt_left")
-            .join(right_marked.where(F.col("_salt_left").isNull()).drop("_salt_left"), on))
-    copies = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
 
-    def warm(salt_left: bool) -> DataFrame:
-        lhs = left_marked.where(F.col("_salt_left") == salt_left).drop("_salt_left")
-        rhs = right_marked.where(F.col("_salt_left") == salt_left).drop("_salt_left")
-        if salt_left:
-            lhs, rhs = lhs.withColumn("_salt", _salt(lhs, on, buckets)), rhs.withColumn("_salt", copies)
-        else:
-            lhs, rhs = lhs.withColumn("_salt", copies), rhs.withColumn("_salt", _salt(rhs, on, buckets))
-        return lhs.join(rhs, on + ["_salt"]).drop("_salt")
+    def salted(side: DataFrame, spread: bool) -> DataFrame:
+        others = [F.col(c) for c in side.columns if c not in on] or [F.lit(0)]
+        own = F.pmod(F.xxhash64(*others), F.col("_parts")).cast("int")
+        salts = (F.when(F.col("_parts").isNull(), F.array(F.lit(0)))
+                 .when(F.col("_spread_left") == spread, F.array(own))
+                 .otherwise(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return (side.join(F.broadcast(keys), on, "left").withColumn("_salt", F.explode(salts))
+                .drop("_parts", "_spread_left"))
 
-    return cold.unionByName(warm(True)).unionByName(warm(False))
+    return salted(left, True).join(salted(right, False), [*on, "_salt"]).drop("_salt")

@@ -45,10 +45,11 @@ FROM graph_profile
 DISEASE_PROFILE_SQL = STORED_GRAPH_SQL + _GRAPH_PROFILE_TEMPLATE.format(types="") + _GRAPH_PROFILE_SELECT
 
 
-def disease_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every stored disease with the distinct names of compounds, anatomy and
-    genes linked to it by any stored edge, either direction."""
-    return ops.graph_profiles(stored_graph(spark, base_dir))
+def disease_profile(spark: SparkSession, base_dir: str, disease_id: str | None = None) -> DataFrame:
+    """Every stored disease, or the one asked for, with the distinct names of
+    compounds, anatomy and genes linked to it by any stored edge, either
+    direction. An id that is no stored disease gives no row."""
+    return ops.graph_profiles(stored_graph(spark, base_dir), disease_ids=disease_id)
 
 
 DISEASE_PROFILE_CORE_SQL = (STORED_GRAPH_SQL
@@ -99,6 +100,32 @@ def build_profile_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return ProfileStore(spark, new_work_path(spark, "profiles")).write(profiles).read()
 
 
+FLAT_PROFILES_SQL = _TYPED_PROFILE_CTES + r"""
+SELECT id, name, array_to_string(drugs, ',') AS drugs, array_to_string(genes, ',') AS genes,
+       array_to_string(locations, ',') AS locations
+FROM typed_profile
+"""
+
+
+def flat_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every typed profile with each list as one comma-joined string, for stores
+    whose fields hold plain text. A name with a comma reads back as several."""
+    return ops.flatten_profiles(
+        ops.typed_profiles(tables.raw_nodes(spark, base_dir), tables.raw_edges(spark, base_dir)))
+
+
+PROFILE_RECORDS_SQL = DISEASE_PROFILE_SQL.removesuffix(_GRAPH_PROFILE_SELECT) + r"""
+SELECT {'name': name, 'id': id, 'drugs': coalesce(drugs, []), 'locations': coalesce(locations, []),
+        'genes': coalesce(genes, [])} AS data
+FROM graph_profile
+"""
+
+
+def profile_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every disease profile as one nested record, for export as JSON documents."""
+    return ops.profile_records(disease_profile(spark, base_dir))
+
+
 _CLEAN = r"regexp_replace(disease_ref, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')"
 
 LOOKUP_PROFILES_SQL = rf"""

@@ -44,7 +44,9 @@ def export_graph_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
     if not (_same_rows(by_header, expected_nodes) and _same_rows(by_position, by_header)):
         raise RoundTripError("node file read-back differs from the stored nodes")
 
-    edge_rows = tsv.read_tsv_by_position(spark, edges_path, tsv.EDGE_FILE)
+    edge_rows = tsv.read_tsv_by_header(spark, edges_path, tsv.EDGE_FILE.fieldNames())
+    if not _same_rows(tsv.read_tsv_by_position(spark, edges_path, tsv.EDGE_FILE), edge_rows):
+        raise RoundTripError("edge file reads differently by position and by header")
     edges_back = edge_rows.select(
         prefix(F.col("source")).alias("src_kind"), local_id(F.col("source")).alias("src_id"), "metaedge",
         prefix(F.col("target")).alias("dst_kind"), local_id(F.col("target")).alias("dst_id"))

@@ -2,6 +2,7 @@
 
     spark-submit biograph/run.py candidates.all_treatment_candidates /data/tables /data/out/candidates
     python -m biograph.run --local stats.graph_counts /data/tables /tmp/graph-counts
+    python -m biograph.run --local --param disease_id=DOID:1 profiles.disease_profile /data/tables /tmp/profile
 
 A job is named ``module.function`` after its place in ``biograph.plans``. Under
 spark-submit the session takes its master and resources from the submit
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +45,24 @@ def cluster_session(app_name: str) -> SparkSession:
     return builder.getOrCreate()
 
 
-def run(spark: SparkSession, job_name: str, base_dir: str, out_path: str, overwrite: bool = False) -> None:
+def job_parameters(job: Callable[..., DataFrame], given: list[str]) -> dict[str, str | int | float]:
+    """``name=value`` texts as the job's own parameters, each of its default's type."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    found: dict[str, str | int | float] = {}
+    for text in given:
+        name, equals, value = text.partition("=")
+        if not equals or name not in known:
+            raise ValueError(f"expected name=value with a name among {sorted(known)}, not {text!r}")
+        default = known[name].default
+        found[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return found
+
+
+def run(spark: SparkSession, job_name: str, base_dir: str, out_path: str, overwrite: bool = False,
+        parameters: list[str] | None = None) -> None:
     """Runs the named job on ``base_dir`` and writes its rows to ``out_path``."""
-    result = find_job(job_name)(spark, base_dir)
+    job = find_job(job_name)
+    result = job(spark, base_dir, **job_parameters(job, parameters or []))
     if not isinstance(result, DataFrame):
         raise ValueError(f"{job_name!r} is not a job: it returns no DataFrame")
     result.write.mode("overwrite" if overwrite else "errorifexists").parquet(out_path)
@@ -58,10 +75,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_path", help="output folder for the Parquet result")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     parser.add_argument("--local", action="store_true", help="start a local session on all cores")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, e.g. disease_id=DOID:1 (repeatable)")
     args = parser.parse_args(argv)
-    find_job(args.job)  # an unknown name fails before a session starts
+    job_parameters(find_job(args.job), args.param)  # an unknown name fails before a session starts
     spark = build_session(app_name=f"biograph {args.job}") if args.local else cluster_session(f"biograph {args.job}")
-    run(spark, args.job, args.base_dir, args.out_path, args.overwrite)
+    run(spark, args.job, args.base_dir, args.out_path, args.overwrite, args.param)
 
 
 if __name__ == "__main__":

@@ -128,6 +128,19 @@ def test_anatomy_variant_excludes_palliating_drugs(graph):
     assert normalized(C.anatomy_treatment_candidates(graph).collect()) == [("DOID:1", "DB1")]
 
 
+def test_anatomy_support_names_the_path_behind_each_pair(graph):
+    assert normalized(C.anatomy_candidate_support(graph).collect()) == [("DOID:1", "DB1", ("UBERON:1",), ("2",))]
+
+
+def test_known_pairs_are_checked_gene_by_gene(graph):
+    assert normalized(C.known_treatments_opposing(graph).collect()) == [("DOID:1", 1, 1), ("DOID:2", 1, 0)]
+
+
+def test_profiles_for_a_table_of_ids(spark, graph):
+    asked = spark.createDataFrame([("DOID:2",), ("DOID:404",)], "id string")
+    assert P.graph_profiles(graph, disease_ids=asked).collect() == P.graph_profiles(graph, disease_ids="DOID:2").collect()
+
+
 def test_pair_counts_of_each_join(graph):
     assert C.shared_gene_pairs(graph).count() == 9
     assert C.opposing_pairs(graph).count() == 5

@@ -1,62 +1,48 @@
-"""The salted join equals the plain join, whether or not hot keys exist."""
+"""The salted join equals the plain join, whether or not keys are split."""
 
 from __future__ import annotations
 
 import random
 
 from biograph.operators import candidates as C
-from biograph.operators.network import undirected_pairs
-from biograph.operators.skew import hot_keys, salted_join
+from biograph.operators.skew import salted_join, split_keys
 from biograph.plans.common import stored_graph
 from tests.conftest import data_dir, normalized
 
 
 def test_salted_join_equals_plain_join(spark):
     rng = random.Random(5)
-    # Key 0 holds about half of each side; rows repeat on purpose.
-    left = [(0 if rng.random() < 0.5 else rng.randint(1, 20), rng.randint(0, 3)) for _ in range(400)]
-    right = [(0 if rng.random() < 0.5 else rng.randint(1, 20), f"r{rng.randint(0, 5)}") for _ in range(300)]
+    # Key 0 holds about half of each side; rows repeat on purpose, and some keys are null.
+    left = [(0 if rng.random() < 0.5 else rng.randint(1, 20), rng.randint(0, 3)) for _ in range(400)] + [(None, 1)] * 9
+    right = [(0 if rng.random() < 0.5 else rng.randint(1, 20), f"r{rng.randint(0, 5)}") for _ in range(300)] + [(None, "n")]
     a = spark.createDataFrame(left, "k int, x int")
     b = spark.createDataFrame(right, "k int, y string")
-    assert [r["k"] for r in hot_keys(a, ["k"], 0.2).collect()] == [0]
     plain = normalized(a.join(b, ["k"]).collect())
-    assert normalized(salted_join(a, b, ["k"], hot_share=0.2, buckets=7).select("k", "x", "y").collect()) == plain
-    assert normalized(salted_join(a, b, ["k"], hot_share=0.9).select("k", "x", "y").collect()) == plain
+    assert [r["k"] for r in split_keys(a, b, ["k"], 0.1, 100).collect()] == [0]
+    assert normalized(salted_join(a, b, ["k"], 0.1, 100).select("k", "x", "y").collect()) == plain
+    assert split_keys(a, b, ["k"]) is None
+    assert normalized(salted_join(a, b, ["k"]).select("k", "x", "y").collect()) == plain
 
 
-def test_hub_gene_is_found_hot(spark):
-    graph = stored_graph(spark, data_dir("sf0.01"))
-    hot = hot_keys(undirected_pairs(graph), ["a"])
-    assert "Gene::900000000" in {r["a"] for r in hot.collect()}
-    # Regulation edges have no hot gene here, so candidate joins take the plain path.
-    assert hot_keys(C.disease_gene_signs(graph), ["gene_id", "sign"]).count() == 0
-
-
-def test_each_hot_key_copies_its_smaller_side(spark):
-    # Key 0 is heavy on the left, key 1 heavy on the right; both are hot on both sides.
-    left = [(0, i) for i in range(200)] + [(1, i) for i in range(20)] + [(k, k) for k in range(2, 30)]
-    right = [(0, f"r{i}") for i in range(20)] + [(1, f"r{i}") for i in range(200)] + [(k, "c") for k in range(2, 30)]
+def test_keys_are_split_by_joined_rows_and_copy_their_smaller_side(spark):
+    # Keys 0 and 1 have 220 rows and 4,000 joined rows each; key 2 has 230 rows but none on the right.
+    left = [(0, i) for i in range(200)] + [(1, i) for i in range(20)] + [(2, i) for i in range(230)]
+    right = [(0, f"r{i}") for i in range(20)] + [(1, f"r{i}") for i in range(200)]
     a = spark.createDataFrame(left, "k int, x int")
     b = spark.createDataFrame(right, "k int, y string")
-    from biograph.operators.skew import hot_key_plan
-
-    plan = {r["k"]: r["_salt_left"] for r in hot_key_plan(a, b, ["k"], 0.05).collect()}
-    assert plan == {0: True, 1: False}
+    found = {r["k"]: (r["_parts"], r["_spread_left"]) for r in split_keys(a, b, ["k"], 0.0, 1000).collect()}
+    assert found == {0: (5, True), 1: (5, False)}
     plain = normalized(a.join(b, ["k"]).collect())
-    assert normalized(salted_join(a, b, ["k"], hot_share=0.05, buckets=5).select("k", "x", "y").collect()) == plain
+    assert normalized(salted_join(a, b, ["k"], 0.0, 1000).select("k", "x", "y").collect()) == plain
 
 
-def test_salting_real_regulation_edges_changes_no_pair(spark):
+def test_splitting_busy_genes_changes_no_pair(spark):
     graph = stored_graph(spark, data_dir("sf0.01"))
     diseases, compounds = C.disease_gene_signs(graph), C.compound_gene_signs(graph)
     on = ["gene_id", "sign"]
-    from biograph.operators.skew import hot_key_plan
-
-    # A low share makes the busiest genes hot, with some salted on each side.
-    sides = {r["_salt_left"] for r in hot_key_plan(diseases, compounds, on, 0.002).collect()}
-    assert sides == {True, False}
+    # Small tasks make the busiest genes hot, with some spread on each side.
+    assert {r["_spread_left"] for r in split_keys(diseases, compounds, on, 0.002, 1).collect()} == {True, False}
     cols = ["disease_id", "compound_id", "gene_id", "sign"]
     plain = normalized(diseases.join(compounds, on).select(*cols).collect())
-    salted = salted_join(diseases, compounds, on, hot_share=0.002, buckets=4)
     assert len(plain) > 1000
-    assert normalized(salted.select(*cols).collect()) == plain
+    assert normalized(salted_join(diseases, compounds, on, 0.002, 1).select(*cols).collect()) == plain
