@@ -37,6 +37,9 @@ NO_SEPARATOR = "no_separator"
 BAD_ENDPOINT = "bad_endpoint"
 MALFORMED = "malformed"
 DUPLICATE_KEY = "duplicate_key"
+#: Most files whose verdicts are sent to every executor; more are joined by a shuffle.
+SENT_FILES = 1_000_000
+
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 UNDECIDED = "undecided"
@@ -217,6 +220,15 @@ def edge_file_decisions(parsed: DataFrame) -> DataFrame:
                     F.when(F.col("malformed") > 0, F.lit(MALFORMED)).alias("reason")))
 
 
+def accepted_files(files: DataFrame) -> DataFrame:
+    """(batch_no) of the accepted files, to pick their rows.
+
+    Up to SENT_FILES of them are broadcast, which keeps data rows from being
+    shuffled by file (one file could be a third of all rows)."""
+    accepted = files.where(F.col("status") == ACCEPTED).select("batch_no")
+    return F.broadcast(accepted) if accepted.count() <= SENT_FILES else accepted
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """A graph as the validating load stores it, and the verdict on each file."""
@@ -262,19 +274,14 @@ def load_graph(raw_nodes: DataFrame, raw_edges: DataFrame, order: DataFrame | No
     checkpoint_root(raw_nodes.sparkSession)
     keyed = keyed_node_rows(raw_nodes)
     node_files = node_file_decisions(keyed, order)
-    # Verdict tables hold one row per landed file, so their size is bounded by
-    # the file count; broadcasting them keeps data rows from being shuffled by
-    # file (one file could be a third of all rows).
-    accepted_nodes = F.broadcast(node_files.where(F.col("status") == ACCEPTED).select("batch_no"))
-    nodes = (keyed.join(accepted_nodes, "batch_no", "left_semi")
+    nodes = (keyed.join(accepted_files(node_files), "batch_no", "left_semi")
              .select("kind", "id", F.coalesce(F.col("name"), F.lit("")).alias("name")))
 
     parsed = parsed_edge_rows(raw_edges)
     # Computed once: both the edge rows and the verdict report need it, and
     # recomputing it would scan every raw edge row again.
     edge_files = _materialize(edge_file_decisions(parsed))
-    good_edge_files = F.broadcast(edge_files.where(F.col("status") == ACCEPTED).select("batch_no"))
-    accepted_rows = parsed.join(good_edge_files, "batch_no", "left_semi")
+    accepted_rows = parsed.join(accepted_files(edge_files), "batch_no", "left_semi")
     kept = accepted_rows if edge_types is None else accepted_rows.where(F.col("metaedge").isin(list(edge_types)))
     edges = resolve_endpoints(kept, nodes).select(*EDGE_COLUMNS).distinct()
     return LoadResult(nodes, edges, node_files, edge_files, accepted_rows)
