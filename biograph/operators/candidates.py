@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 from biograph.graph import Graph, id_filter
 from biograph.operators.skew import salted_join
 from biograph.schema import ANATOMY, COMPOUND, DISEASE, GENE
+from biograph.session import checkpointed
 
 
 def _signed(graph: Graph, up: str, down: str, src_kind: str, flip: bool, ids=None) -> DataFrame:
@@ -160,8 +161,8 @@ def _opposed_anatomy(graph: Graph) -> DataFrame:
     pairs fan out to the diseases located there; many genes behind one pair
     cost one row. The pairs are checkpointed because the fan-out counts them
     before it joins them."""
-    opposed = (salted_join(_anatomy_gene_signs(graph), compound_gene_signs(graph), ["gene_id", "sign"])
-               .select("anatomy_id", "compound_id").distinct().checkpoint())
+    opposed = checkpointed(salted_join(_anatomy_gene_signs(graph), compound_gene_signs(graph), ["gene_id", "sign"])
+                           .select("anatomy_id", "compound_id").distinct())
     return salted_join(_located(graph), opposed, ["anatomy_id"])
 
 
@@ -180,8 +181,8 @@ def anatomy_candidate_support(graph: Graph) -> DataFrame:
     combination of anatomy and gene."""
     pair = ["disease_id", "compound_id"]
     terms = _opposed_anatomy(graph).groupBy(*pair).agg(F.sort_array(F.collect_set("anatomy_id")).alias("anatomy"))
-    expressed = (salted_join(_located(graph), _anatomy_gene_signs(graph), ["anatomy_id"])
-                 .select("disease_id", "gene_id", "sign").distinct().checkpoint())
+    expressed = checkpointed(salted_join(_located(graph), _anatomy_gene_signs(graph), ["anatomy_id"])
+                             .select("disease_id", "gene_id", "sign").distinct())
     genes = (salted_join(expressed, compound_gene_signs(graph), ["gene_id", "sign"])
              .groupBy(*pair).agg(F.sort_array(F.collect_set("gene_id")).alias("genes")))
     return (terms.join(treats(graph, ("CtD", "CpD")), pair, "left_anti").join(genes, pair)

@@ -14,6 +14,7 @@ import os
 import threading
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from biograph.graph import Graph
 from biograph.operators.load import LoadResult, load_graph
@@ -25,15 +26,17 @@ _lock = threading.Lock()
 _stores: dict[tuple, tuple[GraphStore, LoadResult]] = {}
 
 
-def _input_signature(base_dir: str) -> tuple:
+def _input_signature(spark: SparkSession, base_dir: str) -> tuple:
+    """Changes when the folder's raw graph tables do, wherever they are stored."""
     sig = []
     for name in ("kg_nodes", "kg_edges"):
         path = tables.table_path(base_dir, name)
         try:
             st = os.stat(path)
             sig.append((st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append(None)
+        except OSError:  # on shared storage: Spark lists the files without reading them
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            sig.append(tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first()))
     return tuple(sig)
 
 
@@ -41,7 +44,7 @@ def loaded(spark: SparkSession, base_dir: str) -> tuple[GraphStore, LoadResult]:
     """The graph store for a folder's raw tables (loading it on first use), and
     the load's lazy result over the raw rows."""
     checkpoint_root(spark)
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), _input_signature(base_dir))
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), _input_signature(spark, base_dir))
     with _lock:
         entry = _stores.get(key)
         if entry is None:

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from pyspark.sql import types as T
 from biograph.operators import load as load_ops
 from biograph.operators.load import resolve_endpoints
 from biograph.schema import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES
+from biograph.sources.tables import read_if_written
 
 COMMITS = T.StructType([
     T.StructField("batch_no", T.LongType(), False),
@@ -55,23 +55,11 @@ class IncrementalGraphStore:
     # --- reading -----------------------------------------------------------
     def commits(self) -> DataFrame:
         """Processed files, with their order, status and reason."""
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
-        except AnalysisException:  # no commit yet: the folder does not exist
-            return self.spark.createDataFrame([], COMMITS)
-
-    def _committed_batches(self, status: str) -> DataFrame:
-        return self.commits().where(F.col("status") == status).select("batch_no")
+        return read_if_written(self.spark, f"{self.path}/commits", COMMITS)
 
     def _read(self, name: str, schema: T.StructType, cols: list[str]) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException:  # nothing written yet
-            df = self.spark.createDataFrame([], schema)
-        # The commit log has one row per landed file, a size bounded by the
-        # file count, so it is broadcast rather than shuffling data by file.
-        applied = F.broadcast(self._committed_batches(load_ops.ACCEPTED))
-        return df.join(applied, "batch_no", "left_semi").select(*cols)
+        df = read_if_written(self.spark, f"{self.path}/{name}", schema)
+        return df.join(load_ops.accepted_files(self.commits()), "batch_no", "left_semi").select(*cols)
 
     def nodes(self) -> DataFrame:
         """Nodes of committed, accepted files: (kind, id, name)."""

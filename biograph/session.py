@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins at runtime from measured
 # shuffle sizes (broadcasting only a side that really is small, splitting skewed
@@ -67,6 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept under the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path, never used before, under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,6 @@ edge), computed from the epoch's new edges against the stored ones.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from biograph.graph import Graph
 from biograph.operators import load as load_ops
 from biograph.operators.candidates import compound_gene_signs, disease_gene_signs, treats
 from biograph.schema import EDGE_COLUMNS, EDGES, RAW_EDGES
+from biograph.sources.tables import read_if_written
 
 _EPOCH = T.StructField("epoch", T.LongType(), False)
 _EDGE_STATE = T.StructType(EDGES.fields + [_EPOCH])
@@ -50,10 +50,7 @@ class EdgeStream:
         self.path = path.rstrip("/")
 
     def _table(self, name: str, schema: T.StructType, before_epoch: int | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException:  # nothing written yet
-            df = self.spark.createDataFrame([], schema)
+        df = read_if_written(self.spark, f"{self.path}/{name}", schema)
         if before_epoch is not None:
             df = df.where(F.col("epoch") < before_epoch)
         return df

@@ -10,6 +10,7 @@ import duckdb
 from biograph.graph import Graph
 from biograph.operators import load as L
 from biograph.operators import profiles as P
+from biograph.plans.common import _input_signature
 from biograph.plans.graph_admin import INCREMENTAL_GRAPH_LOAD_SQL
 from biograph.plans.incremental import IncrementalGraphStore
 from biograph.plans.store import GraphStore
@@ -17,6 +18,7 @@ from biograph.plans.tsv import export_tsv
 from biograph.schema import LOAD_BATCHES, NODES, PROFILES
 from biograph.session import new_work_path
 from biograph.sources import tsv
+from biograph.sources.tables import read_if_written
 from tests.conftest import normalized, raw_frames
 
 # Names made up for the test, each hard for a TSV writer in its own way.
@@ -122,3 +124,17 @@ def test_append_nodes_refuses_repeated_keys_and_merge_is_idempotent(spark):
     assert store.merge_edges(edges) == 2
     assert store.merge_edges(edges) == 0
     assert store.edges().count() == 2
+
+
+def test_changed_input_is_noticed_where_only_spark_can_read_it(spark, tmp_path):
+    base = f"file://{tmp_path}"
+    for name in ("kg_nodes", "kg_edges"):
+        spark.range(3).write.parquet(f"{base}/{name}.parquet")
+    before = _input_signature(spark, base)
+    assert before == _input_signature(spark, base)
+    spark.range(1).write.mode("append").parquet(f"{base}/kg_edges.parquet")
+    assert before != _input_signature(spark, base)
+
+
+def test_a_table_not_yet_written_reads_as_empty(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "none"), NODES).isEmpty()
