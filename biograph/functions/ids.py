@@ -1,6 +1,6 @@
 """Column expressions over qualified ids (``{Kind}::{local id}``) and typed ids.
 
-All are built-in Spark expressions, so they stay inside whole-stage codegen.
+All but ``normal_ref`` are built-in Spark expressions, so they stay inside whole-stage codegen.
 Ids are cut with literal string searches (``instr``, ``substring_index``), which
 allocate no arrays per row and never index out of range, so a malformed id
 never raises under ANSI mode.
@@ -8,6 +8,9 @@ never raises under ANSI mode.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +68,16 @@ def clean_ref(text: Column) -> Column:
     """A typed disease id with edge white space removed; blank gives null."""
     stripped = strip_space(text)
     return F.when(stripped != "", stripped)
+
+
+def _compatible(texts: pd.Series) -> pd.Series:
+    def plain(text: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFKC", text) if unicodedata.category(c) != "Cf")
+    return texts.map(plain, na_action="ignore")
+
+
+def normal_ref(text: Column) -> Column:
+    """A typed disease id without what users vary: letter width, white space,
+    invisible characters, case and a leading 'Disease::'."""
+    compatible = F.pandas_udf(_compatible, "string")(text)
+    return F.regexp_replace(F.lower(F.regexp_replace(compatible, r"(?U)\s+", "")), "^disease::", "")

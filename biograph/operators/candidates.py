@@ -28,8 +28,9 @@ from biograph.schema import ANATOMY, COMPOUND, DISEASE, GENE
 from biograph.session import checkpointed
 
 
-def _signed(graph: Graph, up: str, down: str, src_kind: str, flip: bool, ids=None) -> DataFrame:
-    """(node_id, gene_id, sign) for up/down regulation edges from src_kind to Gene."""
+def _signed(graph: Graph, up: str, down: str, src_kind: str, flip: bool, ids=None, extra=()) -> DataFrame:
+    """(node_id, gene_id, sign) for up/down regulation edges from src_kind to Gene,
+    with the edge columns named in ``extra``."""
     edges = graph.edges_of([up, down], src_kind, GENE)
     cond = id_filter("src_id", ids)
     if cond is not None:
@@ -37,23 +38,24 @@ def _signed(graph: Graph, up: str, down: str, src_kind: str, flip: bool, ids=Non
     up_sign, down_sign = (-1, 1) if flip else (1, -1)
     return edges.select(
         F.col("src_id").alias("node_id"), F.col("dst_id").alias("gene_id"),
-        F.when(F.col("metaedge") == up, F.lit(up_sign)).otherwise(F.lit(down_sign)).alias("sign"))
+        F.when(F.col("metaedge") == up, F.lit(up_sign)).otherwise(F.lit(down_sign)).alias("sign"), *extra)
 
 
-def disease_gene_signs(graph: Graph, disease_ids=None) -> DataFrame:
+def disease_gene_signs(graph: Graph, disease_ids=None, extra=()) -> DataFrame:
     """(disease_id, gene_id, sign): DuG is +1, DdG is -1."""
-    return _signed(graph, "DuG", "DdG", DISEASE, False, disease_ids).withColumnRenamed("node_id", "disease_id")
+    signs = _signed(graph, "DuG", "DdG", DISEASE, False, disease_ids, extra)
+    return signs.withColumnRenamed("node_id", "disease_id")
 
 
-def compound_gene_signs(graph: Graph) -> DataFrame:
+def compound_gene_signs(graph: Graph, extra=()) -> DataFrame:
     """(compound_id, gene_id, sign) negated: CdG is +1 (meets DuG), CuG is -1."""
-    return _signed(graph, "CuG", "CdG", COMPOUND, True).withColumnRenamed("node_id", "compound_id")
+    return _signed(graph, "CuG", "CdG", COMPOUND, True, extra=extra).withColumnRenamed("node_id", "compound_id")
 
 
-def treats(graph: Graph, metaedges=("CtD",)) -> DataFrame:
+def treats(graph: Graph, metaedges=("CtD",), extra=()) -> DataFrame:
     """(disease_id, compound_id) with a stored Compound-to-Disease edge of the given types."""
     return (graph.edges_of(metaedges, COMPOUND, DISEASE)
-            .select(F.col("dst_id").alias("disease_id"), F.col("src_id").alias("compound_id")))
+            .select(F.col("dst_id").alias("disease_id"), F.col("src_id").alias("compound_id"), *extra))
 
 
 def opposing_gene_rows(graph: Graph, disease_ids=None) -> DataFrame:
@@ -292,3 +294,30 @@ def resembling_disease_drugs(graph: Graph) -> DataFrame:
     return (rows.join(treats(graph, ("CtD", "CpD")), ["disease_id", "compound_id"], "left_anti")
             .groupBy("disease_id", "compound_id")
             .agg(F.sort_array(F.collect_set("via")).alias("via")))
+
+
+def opening_times(diseases: DataFrame, compounds: DataFrame) -> DataFrame:
+    """(disease_id, compound_id, opened): when both edges of an opposing gene were
+    first there. Both sides are gene signs with ``seen``, when an edge arrived."""
+    rows = salted_join(diseases.withColumnRenamed("seen", "_disease_seen"),
+                       compounds.withColumnRenamed("seen", "_compound_seen"), ["gene_id", "sign"])
+    return (rows.groupBy("disease_id", "compound_id")
+            .agg(F.min(F.greatest("_disease_seen", "_compound_seen")).alias("opened")))
+
+
+def while_untreated(opened: DataFrame, graph: Graph) -> DataFrame:
+    """Pairs with ``opened`` that were candidates for a time: those a treats edge had
+    not reached by then. ``closed`` is when it did, or null if it never has."""
+    treated = treats(graph, extra=["seen"]).groupBy("disease_id", "compound_id").agg(F.min("seen").alias("closed"))
+    return (opened.join(treated, ["disease_id", "compound_id"], "left")
+            .where(F.col("closed").isNull() | (F.col("closed") > F.col("opened"))))
+
+
+def candidate_periods(graph: Graph) -> DataFrame:
+    """(disease_id, compound_id, opened, closed): from when to when each pair was a
+    treatment candidate. The graph's edges carry ``seen``, when each first arrived.
+
+    Edges are only ever added, so a pair has one period: it opens with the first
+    opposing gene and closes for good with the first treats edge."""
+    opened = opening_times(disease_gene_signs(graph, extra=["seen"]), compound_gene_signs(graph, extra=["seen"]))
+    return while_untreated(opened, graph)

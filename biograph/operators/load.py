@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from biograph.functions.ids import has_separator, has_single_separator, local_id, prefix
+from biograph.graph import Graph
 from biograph.schema import EDGE_COLUMNS
-from biograph.session import checkpoint_root
+from biograph.session import checkpoint_root, checkpointed
 
 MISSING_FIELD = "missing_field"
 NO_SEPARATOR = "no_separator"
@@ -309,3 +310,43 @@ def dangling_edges(result: LoadResult, nodes: DataFrame | None = None) -> DataFr
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.concat_ws("::", "src_kind", "src_id").alias("source"), "metaedge",
                     F.concat_ws("::", "dst_kind", "dst_id").alias("target"), "missing", "rows"))
+
+
+def first_landed(result: LoadResult, nodes: DataFrame, load_batches: DataFrame) -> DataFrame:
+    """Stored edges with ``seen``, when the first accepted file that holds each landed.
+    Files missing from the manifest don't count."""
+    landed = load_batches.groupBy("batch_no").agg(F.min("landed_at").alias("seen"))
+    rows = result.accepted_edge_rows.join(landed, "batch_no")
+    return resolve_endpoints(rows, nodes).groupBy(*EDGE_COLUMNS).agg(F.min("seen").alias("seen"))
+
+
+@dataclass(frozen=True)
+class Salvage:
+    """What can be saved from files that a load rejected."""
+
+    nodes: DataFrame      # kind, id, name: nodes to add
+    edges: DataFrame      # edge columns and batch_no: edges to add, with the first file that holds each
+    set_aside: DataFrame  # table, row_no, batch_no, reason: rows that stay out
+
+
+def salvage(raw_nodes: DataFrame, raw_edges: DataFrame, rejected_files: DataFrame, stored: Graph) -> Salvage:
+    """The good rows of rejected files that add something to the stored graph.
+
+    Of the rows with one new key the first is kept, the others are set aside as
+    duplicates, as are rows whose key is stored. Edges come from all files, since
+    a recovered node may complete an edge that an accepted file held. Run again
+    on the enlarged graph, it finds nothing to add."""
+    keyed = keyed_node_rows(raw_nodes).where(F.col("reason").isNull())
+    rows = keyed.join(rejected_files.select("batch_no"), "batch_no", "left_semi")
+    firsts = (rows.groupBy("kind", "id")
+              .agg(F.min(F.struct("row_no", F.coalesce("name", F.lit("")).alias("name"))).alias("first"))
+              .join(stored.nodes, ["kind", "id"], "left_anti"))
+    nodes = checkpointed(firsts.select("kind", "id", "first.name", "first.row_no"))
+    repeated = (rows.join(nodes.select("row_no"), "row_no", "left_anti")
+                .select(F.lit("kg_nodes").alias("table"), "row_no", "batch_no", F.lit(DUPLICATE_KEY).alias("reason")))
+    all_nodes = stored.nodes.select("kind", "id").unionByName(nodes.select("kind", "id"))
+    parsed = parsed_edge_rows(raw_edges).where(F.col("reason").isNull())
+    edges = (resolve_endpoints(parsed, all_nodes).groupBy(*EDGE_COLUMNS).agg(F.min("batch_no").alias("batch_no"))
+             .join(stored.edges, EDGE_COLUMNS, "left_anti"))
+    return Salvage(nodes.drop("row_no"), checkpointed(edges),
+                   malformed_rows(raw_nodes, raw_edges).unionByName(repeated))

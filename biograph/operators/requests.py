@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from biograph.functions.ids import clean_ref
+from biograph.functions.ids import clean_ref, normal_ref, strip_space
 from biograph.functions.reports import EMPTY_ID_MESSAGE, NO_CANDIDATES_MESSAGE, candidates_report, profile_report
 from biograph.graph import Graph
-from biograph.operators.candidates import candidate_sweep, candidates_for
+from biograph.operators.candidates import candidate_periods, candidate_sweep, candidates_for
 from biograph.operators.profiles import graph_profiles
 
 LOOKUP_ACTIONS = ("profile", "candidates")
@@ -153,3 +153,68 @@ def late_files(load_batches: DataFrame) -> DataFrame:
     return (load_batches.select("batch_no", "file_kind", "landed_at")
             .join(answers, "batch_no")
             .select("batch_no", "file_kind", "landed_at", F.col("overtaken_by").cast("long")))
+
+
+def resolve_disease_refs(requests: DataFrame, graph: Graph) -> DataFrame:
+    """Which stored disease each profile or candidate request means:
+    (request_id, disease_ref, disease_id, status).
+
+    ``exact`` ids match but for white space around them; ``repaired`` ones match a
+    single disease once case, width, prefix and invisible characters are ignored,
+    ``ambiguous`` ones several. Misspelt ids are ``unknown``, never guessed."""
+    asked = (distinct_requests(requests.where(F.col("action").isin(list(LOOKUP_ACTIONS))))
+             .select("request_id", "disease_ref", strip_space(F.col("disease_ref")).alias("_exact"),
+                     normal_ref(F.col("disease_ref")).alias("_normal")))
+    ids = graph.diseases().select("id")
+    similar = (ids.groupBy(normal_ref(F.col("id")).alias("_normal"))
+               .agg(F.count(F.lit(1)).alias("_diseases"), F.min("id").alias("_similar")))
+    found = (asked.join(ids.select(F.col("id").alias("_exact"), F.lit(True).alias("_stored")), "_exact", "left")
+             .join(similar, "_normal", "left"))
+    status = (F.when(F.coalesce("_normal", F.lit("")) == "", "blank").when(F.col("_stored"), "exact")
+              .when(F.col("_diseases") == 1, "repaired").when(F.col("_diseases") > 1, "ambiguous")
+              .otherwise("unknown"))
+    disease = F.when(status == "exact", F.col("_exact")).when(status == "repaired", F.col("_similar"))
+    return found.select("request_id", "disease_ref", disease.alias("disease_id"), status.alias("status"))
+
+
+def outdated_candidate_answers(requests: DataFrame, graph: Graph) -> DataFrame:
+    """Candidate requests whose answer has changed since: (request_id, disease_id,
+    requested_at, candidates_then, candidates_now, added, removed).
+
+    The graph's edges carry ``seen``, when each first landed. Candidates are never
+    paired with requests: each disease gets its counts for every span of time
+    between changes, and a request looks up the span it falls into, by disease
+    and day, so that a much requested disease is spread over its days."""
+    asked = lookups(requests.where(F.col("action") == "candidates")).select("request_id", "disease_id", "requested_at")
+    days = asked.agg(F.min("requested_at"), F.max("requested_at")).first()
+    first, last = F.lit(days[0]).cast("timestamp"), F.lit(days[1]).cast("timestamp")
+    lasting = F.col("closed").isNull().cast("long")
+    periods = candidate_periods(graph)
+    opened = periods.select("disease_id", F.col("opened").alias("start"), lasting.alias("_lasting"),
+                            (1 - lasting).alias("_passing"))
+    closed = (periods.where(F.col("closed").isNotNull())
+              .select("disease_id", F.col("closed").alias("start"), F.lit(0).cast("long").alias("_lasting"),
+                      F.lit(-1).cast("long").alias("_passing")))
+    # What holds before anything has landed, for requests of that time.
+    nothing = opened.select("disease_id").distinct().select(
+        "disease_id", F.lit(None).cast("timestamp").alias("start"), F.lit(0).cast("long").alias("_lasting"),
+        F.lit(0).cast("long").alias("_passing"))
+    changes = (opened.unionByName(closed).unionByName(nothing).groupBy("disease_id", "start")
+               .agg(F.sum("_lasting").alias("_lasting"), F.sum("_passing").alias("_passing")))
+    # One row per disease and landing time: at most one per landed file.
+    order = Window.partitionBy("disease_id").orderBy(F.col("start").asc_nulls_first())
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = changes.select(
+        "disease_id", "start", F.lead("start").over(order).alias("end"),
+        F.sum("_lasting").over(so_far).alias("kept"), F.sum("_passing").over(so_far).alias("removed"),
+        F.sum("_lasting").over(Window.partitionBy("disease_id")).alias("candidates_now"))
+    spans = (spans.withColumn("added", F.col("candidates_now") - F.col("kept"))
+             .where((F.col("added") > 0) | (F.col("removed") > 0))
+             .where((F.coalesce("start", first) <= last) & (F.coalesce("end", last) >= first)))
+    day = F.explode(F.sequence(F.to_date(F.greatest("start", first)), F.to_date(F.least("end", last))))
+    within = ((F.col("start").isNull() | (F.col("start") <= F.col("requested_at")))
+              & (F.col("end").isNull() | (F.col("requested_at") < F.col("end"))))
+    return (asked.withColumn("_day", F.to_date("requested_at")).join(spans.withColumn("_day", day), ["disease_id", "_day"])
+            .where(within)
+            .select("request_id", "disease_id", "requested_at",
+                    (F.col("kept") + F.col("removed")).alias("candidates_then"), "candidates_now", "added", "removed"))

@@ -1,4 +1,4 @@
-"""Jobs that administer stored graphs: incremental loading and reset.
+"""Jobs that administer stored graphs: incremental loading, reset, salvage and releases.
 
 Each ``*_SQL`` constant states for DuckDB, over the raw tables, what the job of
 the same name returns; tests compare the two.
@@ -8,10 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biograph.operators import stats
+from biograph.graph import Graph
 from biograph.operators import profiles as profile_ops
-from biograph.plans.common import stored_graph
+from biograph.operators import stats
+from biograph.operators.candidates import all_treatment_candidates
+from biograph.operators.load import salvage
+from biograph.plans.candidates import _CANDIDATE_CTES
+from biograph.plans.common import graph_store, stored_graph
 from biograph.plans.incremental import IncrementalGraphStore
+from biograph.plans.load import STORED_GRAPH_SQL
+from biograph.plans.profiles import _TYPED_PROFILE_CTES
+from biograph.plans.release import Releases
 from biograph.plans.store import GraphStore, ProfileStore
 from biograph.session import new_work_path
 from biograph.sources import tables
@@ -92,3 +99,55 @@ def reset_graph(spark: SparkSession, base_dir: str) -> DataFrame:
         raise ResetCheckError("the profile store changed during a graph reset")
     before.unpersist()
     return stats.graph_counts(store.graph())
+
+
+SALVAGE_REJECTED_FILES_SQL = STORED_GRAPH_SQL + r""",
+all_nodes AS (
+  SELECT kind, id FROM nodes
+  UNION
+  SELECT kind, lid FROM node_rows WHERE reason IS NULL),
+good_rows AS (
+  SELECT split_part(source, '::', 1) AS src_kind, split_part(source, '::', 2) AS src_id, metaedge,
+         split_part(target, '::', 1) AS dst_kind, split_part(target, '::', 2) AS dst_id, batch_no
+  FROM edge_rows WHERE reason IS NULL)
+SELECT src_kind, src_id, metaedge, dst_kind, dst_id, min(batch_no) AS batch_no FROM good_rows g
+WHERE EXISTS (SELECT 1 FROM all_nodes n WHERE n.kind = g.src_kind AND n.id = g.src_id)
+  AND EXISTS (SELECT 1 FROM all_nodes n WHERE n.kind = g.dst_kind AND n.id = g.dst_id)
+  AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.src_kind = g.src_kind AND e.src_id = g.src_id
+                  AND e.metaedge = g.metaedge AND e.dst_kind = g.dst_kind AND e.dst_id = g.dst_id)
+GROUP BY ALL
+"""
+
+
+def salvage_rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adds the good rows of rejected files to a copy of the stored graph, lists the
+    bad ones with their reason in a table ``set_aside`` beside it, and returns the
+    edges added, each with the first file that holds it."""
+    loaded_store = graph_store(spark, base_dir)
+    rejected = loaded_store.rejected_files().where("file_kind = 'nodes'")
+    found = salvage(tables.raw_nodes(spark, base_dir), tables.raw_edges(spark, base_dir), rejected,
+                    loaded_store.graph())
+    work = new_work_path(spark, "salvage")
+    store = GraphStore(spark, f"{work}/graph").write_graph(loaded_store.graph())
+    store.write_graph(Graph(found.nodes, found.edges), mode="append")
+    found.set_aside.write.parquet(f"{work}/set_aside")
+    return found.edges
+
+
+PUBLISH_RELEASE_SQL = (_CANDIDATE_CTES + "," + _TYPED_PROFILE_CTES.replace("WITH latest AS", "latest AS", 1) + r"""
+SELECT 'nodes' AS table_name, count(*) AS rows FROM nodes
+UNION ALL SELECT 'edges', count(*) FROM edges
+UNION ALL SELECT 'profiles', count(*) FROM typed_profile
+UNION ALL SELECT 'candidates', count(*) FROM candidates
+""")
+
+
+def publish_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes nodes, edges, profiles and treatment candidates as one checked
+    release and returns its manifest: (table_name, rows)."""
+    graph = stored_graph(spark, base_dir)
+    profiles = profile_ops.typed_profiles(tables.raw_nodes(spark, base_dir), tables.raw_edges(spark, base_dir))
+    releases = Releases(spark, new_work_path(spark, "releases"))
+    releases.publish({"nodes": graph.nodes, "edges": graph.edges, "profiles": profiles,
+                      "candidates": all_treatment_candidates(graph)})
+    return releases.manifest()

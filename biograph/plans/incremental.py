@@ -16,7 +16,9 @@ continues, and a file already committed is never applied again.
 A node file is rejected whole if a row is malformed, or a key repeats inside it
 or equals a key already stored. An edge file with a malformed row is rejected
 whole; otherwise its edges whose two endpoints are nodes stored at that moment
-are added unless already stored.
+are added. An edge that several files hold is written with each of them and
+counts once: readers remove the repeats, so adding a file never reads the edges
+stored before it.
 """
 
 from __future__ import annotations
@@ -67,10 +69,10 @@ class IncrementalGraphStore:
         return df.select(F.coalesce(F.col("kind"), F.lit("")).alias("kind"), "id", "name")
 
     def edges(self) -> DataFrame:
-        """Edges added by committed, accepted files."""
+        """Edges added by committed, accepted files, each once."""
         df = self._read("edges", _STORED_EDGES, EDGE_COLUMNS + ["batch_no"])
         return df.select("src_kind", "src_id", F.coalesce(F.col("metaedge"), F.lit("")).alias("metaedge"),
-                         "dst_kind", "dst_id")
+                         "dst_kind", "dst_id").distinct()
 
     def rejected_files(self) -> DataFrame:
         return self.commits().where(F.col("status") == load_ops.REJECTED)
@@ -103,9 +105,8 @@ class IncrementalGraphStore:
         parsed = load_ops.parsed_edge_rows(rows)
         if not parsed.where(F.col("reason").isNotNull()).isEmpty():
             return load_ops.REJECTED, load_ops.MALFORMED
-        fresh = (resolve_endpoints(parsed, self.nodes()).select(*EDGE_COLUMNS).distinct()
-                 .join(self.edges(), EDGE_COLUMNS, "left_anti"))
-        (fresh.withColumn("batch_no", F.lit(batch_no).cast("long"))
+        edges = resolve_endpoints(parsed, self.nodes()).select(*EDGE_COLUMNS).distinct()
+        (edges.withColumn("batch_no", F.lit(batch_no).cast("long")).hint("rebalance", F.col("metaedge"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_no", "metaedge").parquet(f"{self.path}/edges"))
         return load_ops.ACCEPTED, None
@@ -120,7 +121,7 @@ class IncrementalGraphStore:
         step's work runs as Spark jobs over that file's rows."""
         done = self.commits()
         pending = (load_batches.join(done.select("batch_no"), "batch_no", "left_anti")
-                   .orderBy("landed_at", "batch_no").select("batch_no", "file_kind").collect())
+                   .orderBy("landed_at", "batch_no").select("batch_no", "file_kind").toLocalIterator())
         seq = done.count()
         report = []
         for row in pending:

@@ -8,11 +8,12 @@ the same name returns; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biograph.operators import profiles as ops
 from biograph.plans.common import stored_graph
 from biograph.plans.load import STORED_GRAPH_SQL
-from biograph.plans.store import ProfileStore
+from biograph.plans.store import ProfileStore, new_table
 from biograph.session import new_work_path
 from biograph.sources import tables
 
@@ -114,6 +115,18 @@ def flat_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
         ops.typed_profiles(tables.raw_nodes(spark, base_dir), tables.raw_edges(spark, base_dir)))
 
 
+EXPORT_PROFILE_DUMP_SQL = FLAT_PROFILES_SQL.replace(
+    "SELECT id, name, array", "SELECT 'disease:' || id AS hash_key, name, array")
+
+
+def export_profile_dump(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every typed profile in the key-value store's own form, keyed
+    'disease:' + id, to refill that store; returns what was written."""
+    flat = flat_profiles(spark, base_dir)
+    dump = flat.select(F.concat(F.lit("disease:"), "id").alias("hash_key"), "name", *ops.PROFILE_FIELDS)
+    return new_table(spark, dump, new_work_path(spark, "profile-dump"))
+
+
 PROFILE_RECORDS_SQL = DISEASE_PROFILE_SQL.removesuffix(_GRAPH_PROFILE_SELECT) + r"""
 SELECT {'name': name, 'id': id, 'drugs': coalesce(drugs, []), 'locations': coalesce(locations, []),
         'genes': coalesce(genes, [])} AS data

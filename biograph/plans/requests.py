@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biograph.graph import Graph
 from biograph.operators import requests as ops
+from biograph.operators.load import first_landed
 from biograph.plans.candidates import _CANDIDATE_CTES
-from biograph.plans.common import stored_graph
+from biograph.plans.common import loaded, stored_graph
+from biograph.plans.load import STORED_GRAPH_SQL
 from biograph.plans.profiles import _CLEAN, _GRAPH_PROFILE_TEMPLATE
 from biograph.sources import tables
 
@@ -144,3 +147,50 @@ def candidate_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed files that arrived after a file of the same kind with a higher batch number."""
     return ops.late_files(tables.load_batches(spark, base_dir))
+
+
+def resolve_disease_refs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches the disease ids users typed, in whatever case, width or form, to the
+    stored disease they mean."""
+    return ops.resolve_disease_refs(tables.lookup_requests(spark, base_dir), stored_graph(spark, base_dir))
+
+
+# Candidate pairs as they stood at each distinct time of a request, compared with those of today.
+OUTDATED_CANDIDATE_ANSWERS_SQL = STORED_GRAPH_SQL + r""",
+dated AS (
+  SELECT split_part(r.source, '::', 1) AS src_kind, split_part(r.source, '::', 2) AS src_id, r.metaedge,
+         split_part(r.target, '::', 1) AS dst_kind, split_part(r.target, '::', 2) AS dst_id, min(b.landed_at) AS seen
+  FROM edge_rows r JOIN load_batches b ON b.batch_no = r.batch_no
+  WHERE r.batch_no IN (SELECT batch_no FROM edge_files WHERE status = 'accepted')
+  GROUP BY ALL),
+first_edges AS (SELECT d.* FROM dated d JOIN edges e USING (src_kind, src_id, metaedge, dst_kind, dst_id)),
+opened AS (
+  SELECT d.src_id AS disease_id, c.src_id AS compound_id, min(greatest(d.seen, c.seen)) AS opened
+  FROM first_edges d JOIN first_edges c ON c.dst_kind = 'Gene' AND c.dst_id = d.dst_id
+  WHERE d.src_kind = 'Disease' AND d.dst_kind = 'Gene' AND c.src_kind = 'Compound'
+    AND ((d.metaedge = 'DuG' AND c.metaedge = 'CdG') OR (d.metaedge = 'DdG' AND c.metaedge = 'CuG'))
+  GROUP BY ALL),
+treated AS (
+  SELECT dst_id AS disease_id, src_id AS compound_id, seen AS treated FROM first_edges
+  WHERE metaedge = 'CtD' AND src_kind = 'Compound' AND dst_kind = 'Disease'),
+asked AS (
+  SELECT DISTINCT request_id, requested_at, """ + _CLEAN + r""" AS disease_id
+  FROM lookup_requests WHERE action = 'candidates'),
+pairs AS (
+  SELECT a.request_id, a.disease_id, a.requested_at, t.treated IS NULL AS now,
+         o.opened <= a.requested_at AND (t.treated IS NULL OR t.treated > a.requested_at) AS before
+  FROM asked a JOIN opened o ON o.disease_id = a.disease_id
+  LEFT JOIN treated t ON t.disease_id = o.disease_id AND t.compound_id = o.compound_id)
+SELECT request_id, disease_id, requested_at, count(*) FILTER (WHERE before) AS candidates_then,
+       count(*) FILTER (WHERE now) AS candidates_now, count(*) FILTER (WHERE now AND NOT before) AS added,
+       count(*) FILTER (WHERE before AND NOT now) AS removed
+FROM pairs GROUP BY ALL HAVING added > 0 OR removed > 0
+"""
+
+
+def outdated_candidate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past candidate requests whose answer has changed through files that landed
+    later, with how many compounds came and went."""
+    store, result = loaded(spark, base_dir)
+    edges = first_landed(result, store.nodes(), tables.load_batches(spark, base_dir))
+    return ops.outdated_candidate_answers(tables.lookup_requests(spark, base_dir), Graph(store.nodes(), edges))

@@ -42,16 +42,17 @@ class GraphStore:
 
     def write(self, result: LoadResult, mode: str = "overwrite") -> "GraphStore":
         """Writes a validated load. Rejected files contribute no row."""
-        (result.nodes.select(*NODE_COLUMNS)
-         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("kind").parquet(self.nodes_path))
-        (result.edges.select(*EDGE_COLUMNS)
-         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("metaedge").parquet(self.edges_path))
+        self.write_graph(Graph(result.nodes, result.edges), mode)
         result.file_verdicts().write.mode(mode).parquet(self.files_path)
         return self
 
     def write_graph(self, graph: Graph, mode: str = "overwrite") -> "GraphStore":
-        graph.nodes.select(*NODE_COLUMNS).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("kind").parquet(self.nodes_path)
-        graph.edges.select(*EDGE_COLUMNS).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("metaedge").parquet(self.edges_path)
+        """Writes a graph's nodes and edges. Edges are dealt out by type first, so that
+        a type gets as many files as its size needs and not one from every task."""
+        (graph.nodes.select(*NODE_COLUMNS)
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("kind").parquet(self.nodes_path))
+        (graph.edges.select(*EDGE_COLUMNS).hint("rebalance", F.col("metaedge"))
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("metaedge").parquet(self.edges_path))
         return self
 
     def nodes(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biograph.functions.ids import qualify
+from biograph.session import checkpointed
 
 NODE_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "name", "kind")])
 EDGE_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ("source", "metaedge", "target")])
@@ -58,6 +59,32 @@ def read_tsv_by_header(spark: SparkSession, path: str, columns: list[str]) -> Da
     return df.select(*columns)
 
 
+def read_tsv_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Reads a folder of TSV files, each by the names in its own header line, so that
+    files may differ in column order and extra columns. Values are strings; an empty
+    field, or a column that a file lacks, is ''. Folders named ``key=value`` add a column ``key``."""
+    file = F.col("_metadata.file_path").alias("_file")
+    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(file, "value", F.monotonically_increasing_id().alias("_line")))
+    names = F.split(F.regexp_replace(F.min_by("value", "_line"), '[\uFEFF"\r]', ""), "\t")
+    headers = checkpointed(lines.groupBy("_file").agg(names.alias("_names")))
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    # With a given schema the reader binds by position and skips each file's first line.
+    fields = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)])
+    rows = (spark.read.options(**_DIALECT).option("multiLine", "true").schema(fields).csv(path)
+            .select("*", file).join(headers, "_file"))
+    values = F.array(*fields.names)
+    named = [F.coalesce(F.get(values, F.array_position("_names", F.lit(c)).cast("int") - 1), F.lit("")).alias(c)
+             for c in columns]
+    return rows.select(*[c for c in rows.columns if not c.startswith("_")], *named)
+
+
+def read_edge_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed edge files under ``batch_no=N`` folders: (batch_no, row_no, source, metaedge, target)."""
+    rows = read_tsv_files(spark, path, ["row_no", *EDGE_FILE.names])
+    return rows.select(F.col("batch_no").cast("long"), F.col("row_no").cast("long"), *EDGE_FILE.names)
+
+
 def node_file_rows(nodes: DataFrame) -> DataFrame:
     """Stored nodes as node-file rows: qualified id, name, kind."""
     return nodes.select(qualify(F.col("kind"), F.col("id")).alias("id"), "name", "kind")

@@ -35,11 +35,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB)
 
 
-def request_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Lookup requests as a stream over a landing folder, oldest file first."""
-    return (spark.readStream.schema(LOOKUP_REQUESTS)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+def request_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lookup requests as a stream over a landing folder. Each micro-batch takes all
+    files that have landed, so the parts of one delivery never make each other late."""
+    return spark.readStream.schema(LOOKUP_REQUESTS).parquet(landing_dir)
 
 
 def profile_answers(requests: DataFrame, dump: DataFrame) -> DataFrame:

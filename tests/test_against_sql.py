@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir, duck_for, normalized
 
-MODULES = ("load", "candidates", "profiles", "stats", "requests", "network", "tsv", "graph_admin")
+MODULES = ("load", "candidates", "profiles", "stats", "requests", "network", "tsv", "graph_admin", "evidence")
 
 
 def _cases():

@@ -10,7 +10,7 @@ import os
 import shutil
 
 from biograph.operators import load as L
-from biograph.schema import LOOKUP_REQUESTS, RAW_EDGES
+from biograph.schema import LOAD_BATCHES, LOOKUP_REQUESTS, RAW_EDGES
 from biograph.session import new_work_path
 from biograph.streaming.edges import EdgeStream
 from biograph.streaming.requests import answer_requests, count_requests
@@ -42,34 +42,52 @@ class Landing:
         self.seq += 1
 
 
-NODES = [(0, "Disease::D1", "d1", "Disease"), (0, "Gene::1", "g1", "Gene"), (0, "Gene::2", "g2", "Gene"),
+NODES = [(0, "Disease::D1", "d1", "Disease"), (0, "Disease::D2", "d2", "Disease"),
+         (0, "Gene::1", "g1", "Gene"), (0, "Gene::2", "g2", "Gene"),
          (0, "Compound::C1", "c1", "Compound"), (0, "Compound::C2", "c2", "Compound")]
 
 
+def _land_edges(spark, folder, files, day):
+    """Adds (batch_no, rows) files in two parts each, then their manifest lines."""
+    for batch_no, rows in files:
+        for part in (rows[::2], rows[1::2]):
+            (spark.createDataFrame([(i, batch_no, *row) for i, row in enumerate(part)], RAW_EDGES)
+             .write.mode("append").partitionBy("batch_no").parquet(f"{folder}/edges"))
+    landed = datetime.datetime(2026, 1, day, tzinfo=datetime.timezone.utc)
+    lines = [(batch_no, "edges", "f", landed + datetime.timedelta(hours=i), "h") for i, (batch_no, _) in enumerate(files)]
+    spark.createDataFrame(lines, LOAD_BATCHES).write.mode("append").parquet(f"{folder}/files")
+
+
 def test_edge_stream_restarts_drops_and_publishes_changes(spark):
     nodes = L.load_graph(*raw_frames(spark, NODES, [])).nodes
     root = new_work_path(spark, "edge-stream-test")
-    landing = Landing(spark, root)
     stream = EdgeStream(spark, f"{root}/state")
-    ckpt = f"{root}/checkpoint"
-    file_1 = [(0, 100, "Disease::D1", "DuG", "Gene::1"), (1, 100, "Compound::C1", "CdG", "Gene::1"),
-              (2, 100, "Compound::C2", "CdG", "Gene::1"), (3, 100, "Compound::C1", "CdG", "Gene::9")]
-    landing.land(file_1, RAW_EDGES)
-    stream.run(landing.folder, nodes, ckpt, track_candidates=True)
+    landing, ckpt = f"{root}/landing", f"{root}/checkpoint"
+    first = [("Disease::D1", "DuG", "Gene::1"), ("Compound::C1", "CdG", "Gene::1"),
+             ("Compound::C2", "CdG", "Gene::1"), ("Compound::C1", "CdG", "Gene::9")]
+    _land_edges(spark, landing, [(100, first)], 1)
+    stream.run(landing, nodes, ckpt, track_candidates=True)
     assert normalized(stream.candidates().collect()) == [("D1", "C1"), ("D1", "C2")]
-    # A malformed file (made-up bad endpoint) is dropped whole; a later treats
-    # edge removes a pair; a file delivered twice adds nothing.
-    landing.land([(4, 101, "Gene:1", "GiG", "Gene::2"), (5, 101, "Compound::C2", "CtD", "Disease::D1")], RAW_EDGES)
-    landing.land([(6, 102, "Compound::C2", "CtD", "Disease::D1")], RAW_EDGES)
-    landing.land(file_1, RAW_EDGES)
-    stream.run(landing.folder, nodes, ckpt, track_candidates=True)
+    # A file with a malformed row (made-up bad endpoint) in one of its parts is
+    # dropped whole; a later treats edge removes a pair; a file delivered twice
+    # adds nothing; a pair may come and go within one micro-batch.
+    _land_edges(spark, landing, [
+        (101, [("Gene:1", "GiG", "Gene::2"), ("Compound::C1", "CtD", "Disease::D1")]),
+        (102, [("Compound::C2", "CtD", "Disease::D1")]), (100, first),
+        (103, [("Disease::D2", "DdG", "Gene::2"), ("Compound::C1", "CuG", "Gene::2")]),
+        (104, [("Compound::C1", "CtD", "Disease::D2")])], 2)
+    stream.run(landing, nodes, ckpt, track_candidates=True)
     assert normalized(stream.candidates().collect()) == [("D1", "C1")]
-    assert [r["batch_no"] for r in stream.dropped_files().collect()] == [101]
+    assert normalized(stream.dropped_files().collect()) == [(101, "malformed")]
     assert normalized(stream.edges().collect()) == [
-        ("Compound", "C1", "CdG", "Gene", "1"), ("Compound", "C2", "CdG", "Gene", "1"),
-        ("Compound", "C2", "CtD", "Disease", "D1"), ("Disease", "D1", "DuG", "Gene", "1")]
-    changes = normalized(stream.candidate_changes().select("disease_id", "compound_id", "change").collect())
-    assert changes == [("D1", "C1", "added"), ("D1", "C2", "added"), ("D1", "C2", "removed")]
+        ("Compound", "C1", "CdG", "Gene", "1"), ("Compound", "C1", "CtD", "Disease", "D2"),
+        ("Compound", "C1", "CuG", "Gene", "2"), ("Compound", "C2", "CdG", "Gene", "1"),
+        ("Compound", "C2", "CtD", "Disease", "D1"), ("Disease", "D1", "DuG", "Gene", "1"),
+        ("Disease", "D2", "DdG", "Gene", "2")]
+    changes = stream.candidate_changes().select("disease_id", "compound_id", "change", "batch_no")
+    assert normalized(changes.collect()) == [
+        ("D1", "C1", "added", 100), ("D1", "C2", "added", 100), ("D1", "C2", "removed", 102),
+        ("D2", "C1", "added", 103), ("D2", "C1", "removed", 104)]
 
 
 def _request(rid, minute, delay_minutes, action, ref):
