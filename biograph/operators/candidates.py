@@ -115,9 +115,10 @@ def treatment_candidates(graph: Graph, disease_id: str) -> DataFrame:
 
 def candidates_for(graph: Graph, disease_ids: DataFrame) -> DataFrame:
     """Candidate pairs with names for a table of disease ids (column ``id``);
-    the ids reach the disease-gene scan through a semi-join."""
+    the ids reach the disease-gene scan through a semi-join. Their genes are
+    checkpointed because the join counts them first."""
     wanted = disease_ids.select(F.col("id").alias("disease_id")).distinct()
-    diseases = disease_gene_signs(graph).join(wanted, "disease_id", "left_semi")
+    diseases = checkpointed(disease_gene_signs(graph).join(wanted, "disease_id", "left_semi"))
     opposing = (salted_join(diseases, compound_gene_signs(graph), ["gene_id", "sign"])
                 .select("disease_id", "compound_id").distinct())
     pairs = opposing.join(treats(graph), ["disease_id", "compound_id"], "left_anti")

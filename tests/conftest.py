@@ -7,9 +7,10 @@ import datetime
 import os
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from biograph.schema import RAW_EDGES, RAW_NODES
+from biograph.schema import RAW_EDGES, RAW_NODES, RAW_SCHEMAS
 from biograph.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
@@ -27,6 +28,12 @@ def data_dir(name: str) -> str:
     return os.path.join(DATA_DIR, name)
 
 
+def write_tables(spark, folder: str, rows: dict[str, list[tuple]]) -> None:
+    """Writes raw tables as single Parquet files, empty where ``rows`` lacks them."""
+    for name, schema in RAW_SCHEMAS.items():
+        pq.write_table(spark.createDataFrame(rows.get(name, []), schema).toArrow(), f"{folder}/{name}.parquet")
+
+
 def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in RAW_TABLES:
