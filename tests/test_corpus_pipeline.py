@@ -1,0 +1,33 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+import pytest
+
+from corpus_pipeline import mix_by_weight
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def invented(seed, count):
+    """Word salad, with uneven spacing."""
+    rng = random.Random(seed)
+    return "  ".join(f"{rng.choice('abcdefgh')}{rng.randrange(1000)}" for _ in range(count)) + "\n"
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(key, text, "en", source, len(text)) for key, text, source in rows], SCHEMA)
+
+
+@pytest.mark.parametrize("each", [1, 20])
+def test_mixed_texts_are_whole_and_sources_near_their_targets(spark, each):
+    rows = [(3 * i + at, invented(3 * i + at, 40), source) for i in range(each) for at, source in enumerate("abc")]
+    mixed = mix_by_weight(spark, documents(spark, rows), "").collect()
+    assert {(row.doc_id, row.text, row.source) for row in mixed} <= set(rows)
+    assert all(row.n_chars == len(row.text) for row in mixed)
+    counts = Counter(row.source for row in mixed)
+    for source, weight in zip("abc", (5, 2, 1)):
+        assert abs(counts[source] - 3 * each * weight / 8) <= 0.5
