@@ -31,3 +31,9 @@ def test_mixed_texts_are_whole_and_sources_near_their_targets(spark, each):
     counts = Counter(row.source for row in mixed)
     for source, weight in zip("abc", (5, 2, 1)):
         assert abs(counts[source] - 3 * each * weight / 8) <= 0.5
+
+
+def test_mix_keeps_documents_without_id_and_repeated_rows(spark):
+    rows = [(None, invented(i, 30), "a") for i in range(5)] + [(7, invented(7, 30), "a")] * 3 + [(8, invented(8, 30), "a")]
+    mixed = mix_by_weight(spark, documents(spark, rows), "").collect()
+    assert Counter((row.doc_id, row.text, row.source) for row in mixed) == Counter(rows)
