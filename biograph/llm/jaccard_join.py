@@ -181,15 +181,15 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def similar_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Add `n_shingles` (size of the document's set) and `component_id` to documents.
+def link_documents(documents: DataFrame, text: str, group: str = "group") -> DataFrame:
+    """Add `n_shingles` (size of the document's set) and a column named by `group` to documents.
 
-    Documents link when their sets have a Jaccard similarity of at least 0.8; the component is the
-    smallest key reachable over links, the document's own included. A null or empty text, or one of
-    spaces only, has an empty set and no links; a text of one to four words is one shingle. Repeated
+    Documents link when their sets have a Jaccard similarity of at least 0.8; the group is a number
+    that all documents reachable over links share. A null or empty text, or one of spaces only, has an
+    empty set and no links, whatever its group; a text of one to four words is one shingle. Repeated
     rows link with each other. Input columns named like an added one are replaced.
     """
-    own = [name for name in documents.columns if name not in ("n_shingles", "component_id")]
+    own = [name for name in documents.columns if name not in ("n_shingles", group)]
     describe = F.arrow_udf(_describe, "struct<n: bigint, hash: bigint>")
     described = documents.select(*own, describe(text).alias("_set"))
     count = max(FEWEST_SLICES, -(-documents.count() // SLICE_DOCUMENTS))
@@ -213,8 +213,17 @@ def similar_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
              .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     linked = link_components(cells.applyInArrow(_links, "a bigint, b bigint"))
 
-    placed = described.join(linked, F.col("_set.hash") == F.col("node"), "left").select(
-        *own, F.col("_set.n").alias("n_shingles"), F.coalesce("component", "_set.hash").alias("_component"))
+    return described.join(linked, F.col("_set.hash") == F.col("node"), "left").select(
+        *own, F.col("_set.n").alias("n_shingles"), F.coalesce("component", "_set.hash").alias(group))
+
+
+def similar_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Add `n_shingles` and `component_id` to documents: the smallest key of the documents that
+    `link_documents` puts in the same group, the document's own included. Input columns named like an
+    added one are replaced.
+    """
+    own = [name for name in documents.columns if name not in ("n_shingles", "component_id")]
+    placed = link_documents(documents.select(*own), text, "_component")
     least = placed.where("n_shingles > 0").groupBy("_component").agg(F.min(key).alias("_least"))
     joined = placed.join(least, (F.col("n_shingles") > 0) & (placed["_component"] == least["_component"]), "left")
     return joined.select(*own, "n_shingles", F.coalesce("_least", key).alias("component_id"))

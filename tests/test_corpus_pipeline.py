@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import mix_by_weight
+from corpus_pipeline import keep_one_of_similar, mix_by_weight
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,3 +37,14 @@ def test_mix_keeps_documents_without_id_and_repeated_rows(spark):
     rows = [(None, invented(i, 30), "a") for i in range(5)] + [(7, invented(7, 30), "a")] * 3 + [(8, invented(8, 30), "a")]
     mixed = mix_by_weight(spark, documents(spark, rows), "").collect()
     assert Counter((row.doc_id, row.text, row.source) for row in mixed) == Counter(rows)
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    first, second, third = (invented(i, 60) for i in (1, 2, 3))
+    clean = [(5, invented(5, 60), "a"), (5, invented(6, 60), "a"), (None, invented(7, 60), "a"), (None, invented(8, 60), "a")]
+    copies = [(3, first, "a"), (5, first + "end", "a"), (None, first, "a"), (9, third, "a"), (9, third, "a")]
+    unnamed = [(None, second, "a"), (None, second, "a"), (None, second + "end", "a"), (None, second + "other end", "a")]
+    kept = keep_one_of_similar(spark, documents(spark, clean + copies + unnamed), "").collect()
+    left = Counter((row.doc_id, row.text, row.source) for row in kept)
+    assert sum(left[row] for row in set(unnamed)) == 1
+    assert left - Counter(unnamed) == Counter([*clean, copies[0], copies[3]])
