@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import keep_one_of_similar, mix_by_weight
+from corpus_pipeline import keep_known_languages, keep_one_of_similar, mix_by_weight
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +48,11 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     left = Counter((row.doc_id, row.text, row.source) for row in kept)
     assert sum(left[row] for row in set(unnamed)) == 1
     assert left - Counter(unnamed) == Counter([*clean, copies[0], copies[3]])
+
+
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_only_texts_without_letters_are_dropped_as_unknown(spark, lang):
+    texts = ["the cat and the dog", "漢字", "é", "12 +- 3", "", None]
+    rows = [(i, text, lang if i == 0 else None, "a", 0) for i, text in enumerate(texts)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((row.doc_id, row.lang) for row in kept) == [(i, lang) for i in range(3)]
