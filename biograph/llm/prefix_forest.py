@@ -20,6 +20,10 @@ TREES, BITS = 64, 32
 #: Trees ascend until a query has this many candidates for each vector in the block, repeats counted.
 ENOUGH = 1.0
 
+#: They also ascend until it has this many different candidates for each neighbour that it asks for. In
+#: a small block, the query's own vector and a few copies, found again in every tree, look like enough.
+DIFFERENT = 10
+
 
 def _hashes(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Hash strings as numbers, first bit highest: one row for each tree."""
@@ -48,27 +52,30 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, key: str, vector: st
         trees, wanted = _hashes(held - middle, planes), _hashes(asked - middle, planes)
         order = np.argsort(trees, axis=1, kind="stable")
         trees = np.take_along_axis(trees, order, axis=1)
-        low, high = np.zeros((2, TREES, len(asked)), dtype=np.int64)
         open_ = np.ones(len(asked), dtype=bool)
         need = max(k, enough * len(held))
+        found = []
         for free in range(BITS + 1):  # bits that may differ: none at the longest prefix, all at the root
             at = np.flatnonzero(open_)
             if not len(at):
                 break
+            low, high = np.zeros((2, TREES, len(at)), dtype=np.int64)
             for tree in range(TREES):
                 prefix = wanted[tree, at] >> free
-                low[tree, at] = np.searchsorted(trees[tree], prefix << free)
-                high[tree, at] = np.searchsorted(trees[tree], (prefix + 1) << free)
-            open_[at] = (high[:, at] - low[:, at]).sum(axis=0) < need
-        found = []
-        for i in range(len(asked)):
-            near = np.zeros(len(held), dtype=bool)
-            for tree in range(TREES):
-                near[order[tree, low[tree, i] : high[tree, i]]] = True
-            near = np.flatnonzero(near & (ids != query_ids[i]))
-            distances = np.sqrt(((held[near] - asked[i]) ** 2).sum(axis=1))
-            nearest = first_k(ids[near], distances, k)
-            found.append((i, ids[near][nearest], distances[nearest]))
+                low[tree] = np.searchsorted(trees[tree], prefix << free)
+                high[tree] = np.searchsorted(trees[tree], (prefix + 1) << free)
+            for place in np.flatnonzero(((high - low).sum(axis=0) >= need) | (free == BITS)):
+                i = at[place]
+                near = np.zeros(len(held), dtype=bool)
+                for tree in range(TREES):
+                    near[order[tree, low[tree, place] : high[tree, place]]] = True
+                near = np.flatnonzero(near & (ids != query_ids[i]))
+                if len(near) < DIFFERENT * k and free < BITS:
+                    continue
+                open_[i] = False
+                distances = np.sqrt(((held[near] - asked[i]) ** 2).sum(axis=1))
+                nearest = first_k(ids[near], distances, k)
+                found.append((i, ids[near][nearest], distances[nearest]))
         return found
 
     return best(search_blocks(*sides, search, "double"), k, descending=False)

@@ -124,6 +124,22 @@ def test_nearest_vectors_find_most_true_neighbours(spark, vectors):
     assert nearest_vectors(table.limit(0), table.limit(0), "vec_id", "vector", 10).count() == 0
 
 
+@pytest.mark.parametrize("count, copies", [(12, 0), (60, 0), (300, 7)])
+def test_few_vectors_or_copies_still_give_k_neighbours(spark, count, copies):
+    made = np.random.default_rng(4).standard_normal((count, 12))
+    made[1 : copies + 1] = made[0]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(made)], "vec_id long, vector array<double>")
+    found = nearest_vectors(table.where("vec_id < 10"), table, "vec_id", "vector", 10).toPandas()
+    hits = 0
+    for query in range(10):
+        apart = np.sqrt(((made - made[query]) ** 2).sum(axis=1))
+        apart[query] = np.inf
+        own = found[found.query_id == query]
+        assert len(own) == 10
+        hits += len(set(own.vec_id) & set(np.lexsort((np.arange(count), apart))[:10]))
+    assert hits >= 90
+
+
 def test_top_scores_equal_brute_force(spark, vectors):
     rows = [(i, [int(x) for x in row]) for i, row in enumerate(vectors)]
     table = spark.createDataFrame([*rows, (1000, None), (1020, [None] * 12)], "vec_id long, vector array<bigint>")
