@@ -11,6 +11,7 @@ the same digits, but only adds those that have no pattern.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,6 +27,9 @@ KINDS = (*BASE_KINDS, "secret")
 #: Most pieces in a span, and the stretches of text that the field learns from.
 SPAN_PIECES, TRAINING_STRETCHES = 12, 3000
 
+#: How many of those stretches hold a marked credential, if there are as many: they may be very rare.
+SECRET_STRETCHES = 500
+
 # Digits before an address or dots before a number never change where a leftmost match starts, so the
 # searches begin at '@' and at the first digit of a run: time stays in proportion to the text.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -202,17 +206,22 @@ def learn_spans(documents: DataFrame, text: str) -> SpanModel:
     """Learn the field from stretches of the documents.
 
     The patterns, and for credentials the words before a value, mark the spans to learn from. Reads up
-    to TRAINING_STRETCHES stretches, those with the lowest hash. Without any, the field finds nothing.
+    to SECRET_STRETCHES stretches with a marked credential, and others up to TRAINING_STRETCHES in all,
+    each time those with the lowest hash. Without any, the field finds nothing.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [part for value in batch["text"].to_pylist() for _, part in _stretches(value)]
-            yield pa.record_batch({"part": pa.array(found, pa.string())})
-
-    parts = documents.select(F.col(text).alias("text")).where("text rlike '[0-9]'").mapInArrow(mark, "part string")
-    sample = parts.distinct().orderBy(F.xxhash64("part"), "part").limit(TRAINING_STRETCHES).collect()
-    return _learn([(part, [*pattern_spans(part), *(("secret", *m.span(1)) for m in _SECRET.finditer(part))]) for (part,) in sample])
+            secret = [_SECRET.search(part) is not None for part in found]
+            yield pa.record_batch({"part": pa.array(found, pa.string()), "secret": pa.array(secret, pa.bool_())})
+
+    texts = documents.select(F.col(text).alias("text")).where("text rlike '[0-9]'")
+    parts = texts.mapInArrow(mark, "part string, secret boolean").distinct().orderBy(F.xxhash64("part"), "part")
+    sample = parts.where("secret").limit(SECRET_STRETCHES).collect()
+    sample += parts.where("not secret").limit(TRAINING_STRETCHES - len(sample)).collect()
+    sample.sort(key=lambda row: zlib.crc32(row["part"].encode()))  # both kinds mixed, in a fixed order
+    return _learn([(part, [*pattern_spans(part), *(("secret", *m.span(1)) for m in _SECRET.finditer(part))]) for part, _ in sample])
 
 
 def find_spans(text: Column | str, model: SpanModel) -> Column:

@@ -140,3 +140,17 @@ def test_the_field_finds_credentials_it_has_not_seen(spark, nothing):
     assert [row.masked for row in found[1:3]] == [None, ""] and not found[1].spans and not found[2].spans
     empty = learn_spans(nothing, "text")
     assert odd.select(F.size(find_spans("text", empty)).alias("n")).orderBy(F.desc("n")).first().n == 1
+
+
+def test_rare_credentials_are_learned_among_many_numbers(spark):
+    # All numbers and credentials here are made up for the test.
+    rng = random.Random(9)
+    secret = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(24)) + "0a"
+    plain = [(i, f"in {rng.randrange(1800, 2000)} about {rng.randrange(10**6)} people of town {i} sold part b{i}x for {i % 97} coins", 0, "")
+             for i in range(40_000)]
+    values = [secret() for _ in range(4)]
+    told = [(100_000 + i, f"some words here password={value} and more words", 0, "") for i, value in enumerate(values)]
+    documents = spark.createDataFrame(plain + told, SCHEMA).repartition(8)
+    found = documents.withColumn("spans", find_spans("text", learn_spans(documents, "text")))
+    masked = found.where("size(spans) > 0").select("doc_id", mask_spans("text", "spans").alias("text")).collect()
+    assert sorted(map(tuple, masked)) == [(100_000 + i, "some words here password=[secret] and more words") for i in range(4)]
