@@ -40,9 +40,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Words before a value that mark it as a credential in the training texts.
 _SECRET = re.compile(r"""(?i)\b(?:password|passwd|pwd|token|secret|api_?key)["']?\s*[=:]\s*["']?([A-Za-z0-9+/_-]{8,})""")
+_SECRET_WORDS = ("password", "passwd", "pwd", "token", "secret", "apikey", "api_key")
 
-#: Text that may hold a span: tokens with a digit, and up to three tokens before them.
+#: Text that may hold a span: tokens with a digit, and up to three tokens before them. Values without a
+#: digit are read where a credential word stands before them.
 _DIGIT_TOKENS = re.compile(r"[0-9]\S*(?:\s\S*[0-9]\S*)*")
+_DIGIT = re.compile("[0-9]")
 _TOKENS_BEFORE = re.compile(r"(?:\S+\s+){0,3}\S*\Z")
 _PIECE = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 
@@ -91,8 +94,10 @@ def _shape(text: str) -> str:
 
 
 def _candidates(text: str) -> tuple[list[re.Match], list[tuple[int, int]], list[list[str]]]:
-    """Pieces of a stretch, its candidate spans as piece ranges, and each span's features."""
+    """Pieces of a stretch, its candidate spans as piece ranges, and each span's features. A candidate
+    holds a digit or is the whole value after a credential word."""
     pieces = list(_PIECE.finditer(text))
+    marked = {match.span(1) for match in _SECRET.finditer(text)}
     ranges, features = [], []
     for first, opening in enumerate(pieces):
         if not (opening[0][0].isalnum() or opening[0] in "+("):
@@ -103,7 +108,7 @@ def _candidates(text: str) -> tuple[list[re.Match], list[tuple[int, int]], list[
             if last > first and pieces[last].start() - pieces[last - 1].end() > 1:
                 break
             own = text[opening.start() : pieces[last].end()]
-            if not pieces[last][0].isalnum() or not any(c.isdigit() for c in own):
+            if not pieces[last][0].isalnum() or not (any(c.isdigit() for c in own) or (opening.start(), pieces[last].end()) in marked):
                 continue
             digits, after = _digits(own), text[pieces[last].end() : pieces[last].end() + 1]
             mixed = own.isalnum() and not own.isdigit() and len(own) >= 8
@@ -192,7 +197,7 @@ def _best_spans(text: str, model: SpanModel) -> list[Span]:
 
 def _stretches(text: str) -> Iterator[tuple[int, str]]:
     """Parts of a text that may hold a span the patterns don't know, with their place. Very long ones
-    are read in parts, so that no stretch is lost."""
+    are read in parts, so that no stretch is lost. A credential without a digit may be in two stretches."""
     last = 0
     for match in _DIGIT_TOKENS.finditer(text):
         before = max(last, match.start() - 100)
@@ -200,6 +205,10 @@ def _stretches(text: str) -> Iterator[tuple[int, str]]:
         last = match.end()
         for start in range(first, match.end(), 2000):
             yield start, text[start : min(match.end(), start + 2000)]
+    lower = text.lower()  # most texts have no credential word, and plain searches tell so quickly
+    for match in _SECRET.finditer(text) if any(word in lower for word in _SECRET_WORDS) else ():
+        if not _DIGIT.search(match[1]):
+            yield match.start(), match[0]
 
 
 def learn_spans(documents: DataFrame, text: str) -> SpanModel:
@@ -216,7 +225,7 @@ def learn_spans(documents: DataFrame, text: str) -> SpanModel:
             secret = [_SECRET.search(part) is not None for part in found]
             yield pa.record_batch({"part": pa.array(found, pa.string()), "secret": pa.array(secret, pa.bool_())})
 
-    texts = documents.select(F.col(text).alias("text")).where("text rlike '[0-9]'")
+    texts = documents.select(F.col(text).alias("text")).where("text is not null")
     parts = texts.mapInArrow(mark, "part string, secret boolean").distinct().orderBy(F.xxhash64("part"), "part")
     sample = parts.where("secret").limit(SECRET_STRETCHES).collect()
     sample += parts.where("not secret").limit(TRAINING_STRETCHES - len(sample)).collect()
@@ -235,12 +244,14 @@ def find_spans(text: Column | str, model: SpanModel) -> Column:
         rows = []
         for value in texts.to_pylist():
             spans = pattern_spans(value) if value else []
-            taken = [(start, end) for _, start, end in spans]
+            taken, added = [(start, end) for _, start, end in spans], []
             for place, part in _stretches(value or ""):
                 for kind, start, end in _best_spans(part, model):
                     start, end = start + place, end + place
                     if kind not in BASE_KINDS and all(end <= a or b <= start for a, b in taken):
-                        spans.append((kind, start, end))
+                        added.append((kind, start, end))
+                        taken.append((start, end))
+            spans += sorted(added)
             rows.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 

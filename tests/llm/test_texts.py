@@ -154,3 +154,18 @@ def test_rare_credentials_are_learned_among_many_numbers(spark):
     found = documents.withColumn("spans", find_spans("text", learn_spans(documents, "text")))
     masked = found.where("size(spans) > 0").select("doc_id", mask_spans("text", "spans").alias("text")).collect()
     assert sorted(map(tuple, masked)) == [(100_000 + i, "some words here password=[secret] and more words") for i in range(4)]
+
+
+@pytest.mark.parametrize("lettered", [0, 20])
+def test_credentials_of_letters_only_are_found(spark, lettered):
+    # All credentials here are made up for the test.
+    rng = random.Random(11)
+    value = lambda signs: "".join(rng.choice(signs) for _ in range(20))
+    rows = [(i, f"some words here password={value('abcdefgh' if i < lettered else 'abcdef0123456789')} and more than {i} words", 0, "")
+            for i in range(200)]
+    model = learn_spans(spark.createDataFrame(rows, SCHEMA), "text")
+    texts = ["log in with password=horsebatterystaple today", "the password=horsebatterystaple 12 times", "a password is a word, said all 12"]
+    asked = spark.createDataFrame([(i, text, 0, "") for i, text in enumerate(texts)], SCHEMA)
+    masked = asked.withColumn("spans", find_spans("text", model)).select("doc_id", mask_spans("text", "spans").alias("text"))
+    assert [row.text for row in masked.orderBy("doc_id").collect()] == [
+        "log in with password=[secret] today", "the password=[secret] 12 times", texts[2]]
