@@ -5,33 +5,33 @@ are merged in the order of their merge's rank: a priority queue holds the possib
 a doubly linked list holds the symbols, and queue entries whose symbols have changed since
 are skipped. Decoding joins the vocabulary's byte strings.
 
-Each Python worker keeps the pieces it has encoded, up to a fixed number, because words
-repeat; the result doesn't depend on it.
+Texts are encoded by their distinct segments (see `segments`), so a worker's memory for words it
+has met stays small at any length of text.
 """
 
 from __future__ import annotations
 
 import json
 from array import array
-from collections import defaultdict
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: How the byte-level tokenizer splits a text into pieces before merging.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from biograph.llm.segments import encode_batch, flat_lists, joined_bytes, listed, plain, remember
 
-#: Encoded pieces that a worker remembers, about 200 bytes each.
-REMEMBERED_PIECES = 1_000_000
+#: Kinds of characters: white space, letters, numbers, others, and what lies outside a text.
+BLANK, LETTER, NUMBER, OTHER, OUTSIDE = range(5)
 
-#: Stands in the symbol list for a symbol that was merged into the one before it.
+#: English endings that are pieces of their own where an apostrophe begins a piece.
+ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
+
+#: Stands in the symbol list for a symbol that was merged into the one before it, and for the end.
 GONE = -1
 
 
@@ -43,11 +43,56 @@ def byte_symbols() -> list[str]:
     return [chr(byte if byte in plain else next(spare)) for byte in range(256)]
 
 
-class BytePairs(dict):
-    """A vocabulary with its merges. As a dict, it maps encoded pieces to their ids."""
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """The kind of each Unicode character."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    for kind, pattern in ((BLANK, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        kinds[list(map(ord, regex.findall(pattern, characters)))] = kind
+    return kinds
+
+
+def shifted(values: np.ndarray, edges: np.ndarray, outside: int) -> np.ndarray:
+    """The value before each one; before the edges, and of the place after the last value, it is `outside`."""
+    before = np.concatenate([[outside], values]).astype(values.dtype)
+    before[edges] = outside
+    return before
+
+
+def piece_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bytes at which pieces begin, besides those at the edges of texts.
+
+    A piece is a run of letters, of numbers or of other signs, with one space before it if there is one;
+    or the white space that is left; or an English ending after an apostrophe.
+    """
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    if not len(codes):
+        return np.zeros(0, np.int64)
+    places = np.flatnonzero((data & 0xC0) != 0x80)
+    edges = np.searchsorted(places, edges)
+    kind = character_kinds()[codes]
+    before = shifted(kind, edges, OUTSIDE)[:-1]
+    after = shifted(kind[::-1], len(kind) - edges, OUTSIDE)[:-1][::-1]
+    spaced = shifted(codes, edges, 0)[:-1] == 32
+    starts = np.where(
+        kind == BLANK, (before != BLANK) | (after != BLANK) & (after != OUTSIDE),
+        np.where(before == BLANK, ~spaced, kind != before))
+    marks = np.flatnonzero(starts & (codes == ord("'")) & (after == LETTER))
+    padded = np.concatenate([codes, [0, 0]])
+    for ending in ENDINGS:
+        ended = marks[np.all([padded[marks + 1 + i] == ord(letter) for i, letter in enumerate(ending)], axis=0)]
+        ended = ended[after[ended + len(ending) - 1] != OUTSIDE]
+        starts[ended + 1] = False
+        rest = ended + 1 + len(ending)
+        starts[rest[rest < len(starts)]] = True
+    return places[starts]
+
+
+class BytePairs:
+    """A vocabulary with its merges."""
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         model = description["model"]
@@ -59,63 +104,55 @@ class BytePairs(dict):
         self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self.products = [ids[left + right] for left, right in merges]
         self.special = {token["content"]: token["id"] for token in description["added_tokens"]}
-        self.bytes_of = defaultdict(bytes, {i: bytes(byte_of[c] for c in token) for token, i in ids.items()})
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
-        self.pieces = regex.compile(PIECES).findall
+        texts = dict.fromkeys(range(max(*ids.values(), *self.special.values()) + 1), b"")
+        texts |= {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
+        texts |= {i: token.encode() for token, i in self.special.items()}
+        self.texts = pa.array(texts.values(), pa.large_binary())
         names = sorted(self.special, key=len, reverse=True)
-        self.cut_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")").split if names else None
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = tuple(self.merged(piece.encode()))
-        return ids
+        self.find_special = regex.compile("|".join(map(regex.escape, names)).encode() or rb"(?!)").finditer
+        self.encode = remember(self.encode)
+
+    def ends(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces end, with each special token's string as one piece."""
+        spans = np.array([
+            (start + found.start(), start + found.end()) for start, end in zip(offsets, offsets[1:])
+            for found in self.find_special(data[start:end].tobytes())], np.int64).reshape(-1, 2)
+        edges = np.union1d(offsets, spans)
+        starts = piece_starts(data, edges)
+        span = np.searchsorted(spans[:, 0], starts)  # one more than the last span that begins before
+        inside = starts < np.concatenate([[0], spans[:, 1]])[span]
+        return np.concatenate([edges, starts[~inside]])
 
     def merged(self, piece: bytes) -> list[int]:
         """Ids of one piece after all merges. A queue entry is rank * length + position."""
-        byte_ids, ranks, products = self.byte_ids, self.ranks, self.products
-        symbols = [byte_ids[byte] for byte in piece]
+        rank_of, products = self.ranks.get, self.products
+        symbols = [*map(self.byte_ids.__getitem__, piece), GONE]
         count = len(symbols)
-        queue = [ranks[pair] * count + at for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
-        if not queue:
-            return symbols
+        queue = [rank * count + at for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
         heapify(queue)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         while queue:
             rank, at = divmod(heappop(queue), count)
             right = after[at]
-            if right == count or ranks.get((symbols[at], symbols[right])) != rank:
+            if rank_of((symbols[at], symbols[right])) != rank:
                 continue  # one of the two symbols has changed since
             symbols[at] = merged = products[rank]
             symbols[right] = GONE
             after[at] = following = after[right]
-            if following < count:
-                before[following] = at
-                found = ranks.get((merged, symbols[following]))
-                if found is not None:
-                    heappush(queue, found * count + at)
+            before[following] = at
+            found = rank_of((merged, symbols[following]))
+            if found is not None:
+                heappush(queue, found * count + at)
             previous = before[at]
             if previous >= 0:
-                found = ranks.get((symbols[previous], merged))
+                found = rank_of((symbols[previous], merged))
                 if found is not None:
                     heappush(queue, found * count + previous)
         return [symbol for symbol in symbols if symbol != GONE]
 
-    def encode(self, text: str) -> array:
-        """Ids of a whole text; a special token's string becomes that token."""
-        if len(self) > REMEMBERED_PIECES:
-            self.clear()
-        if self.cut_special and any(name in text for name in self.special):
-            ids = array("i")
-            for part in self.cut_special(text):
-                if part in self.special:
-                    ids.append(self.special[part])
-                else:
-                    ids.extend(self.encode(part))
-            return ids
-        return array("i", chain.from_iterable(map(self.__getitem__, self.pieces(text))))
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; unknown ids add nothing, broken UTF-8 becomes U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def encode(self, piece: str) -> bytes:
+        """The ids of a piece as the bytes of 32-bit integers."""
+        return array("i", [self.special[piece]] if piece in self.special else self.merged(piece.encode())).tobytes()
 
 
 @lru_cache(maxsize=4)
@@ -135,23 +172,18 @@ def encode_texts(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pairs = load_vocabulary(vocabulary)
-        ids, offsets = array("i"), [0]
-        for value in texts:
-            ids.extend(pairs.encode(value.as_py() or ""))
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.frombuffer(ids, np.int32) if ids else pa.array([], pa.int32()))
+        return listed(*encode_batch(plain(texts), pairs.ends, pairs.encode))
 
     return encode(text)
 
 
 def decode_ids(ids: Column, vocabulary: str) -> Column:
-    """The text that an array of token ids stands for; a null or empty array gives an empty text."""
+    """The text that an array of token ids stands for; a null or empty array gives an empty text, broken
+    UTF-8 becomes U+FFFD."""
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        pairs = load_vocabulary(vocabulary)
-        ids = arrays.flatten().to_numpy(zero_copy_only=False)
-        ends = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False).cumsum()
-        return pa.array([pairs.decode(part.tolist()) for part in np.split(ids, ends[:-1])][: len(arrays)], pa.string())
+        texts = joined_bytes(load_vocabulary(vocabulary).texts, *flat_lists(arrays))
+        return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
 
     return decode(ids)

@@ -7,7 +7,9 @@ so that two runs, or another program's results, can be compared row by row.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from biograph.llm.curve_shards import curve_shards
 from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
 from biograph.llm.mixing import mix_sources
+from biograph.llm.piece_pairs import decode_pieces, encode_pieces
 from biograph.llm.prefix_forest import nearest_vectors
 from biograph.llm.private_spans import BASE_KINDS, find_spans, learn_spans
 from biograph.llm.repeated_passages import remove_repeats
+from biograph.llm.segments import flat_lists
 from biograph.llm.shared import table
 from biograph.llm.threshold_topk import top_scores
 from biograph.llm.web_archive import find_captures, read_records, write_archive
@@ -54,6 +58,24 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
 
 
+@F.arrow_udf("string")
+def ids_digest(lists: pa.Array) -> pa.Array:
+    """SHA-256 of each list's ids as little-endian 32-bit integers."""
+    ids, firsts = flat_lists(lists)
+    data = memoryview(ids.astype("<u4").tobytes())
+    return pa.array([sha256(data[4 * start : 4 * end]).hexdigest() for start, end in zip(firsts, firsts[1:])], pa.string())
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of sentence-piece ids, begin and end included, with SHA-256 digests of
+    the ids and of the text decoded from them. The model lies in the folder TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = table(spark, base_dir, "documents").select("doc_id", encode_pieces("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
+        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in 24 shards of equal row count along a Hilbert curve through source,
     size and id. `size` is the text's bytes plus 8."""

@@ -8,16 +8,19 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from biograph.llm.byte_pairs import decode_ids, encode_texts
 from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
+from biograph.llm.piece_pairs import decode_pieces, encode_pieces
 from biograph.llm.private_spans import find_spans, learn_spans, mask_spans, pattern_spans
 from biograph.llm.repeated_passages import remove_repeats
 from tests.conftest import data_dir
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+PIECE_MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, n_words int, id string"
 
 
@@ -64,6 +67,40 @@ def test_token_ids_equal_the_tokenizer_and_decode_to_the_text(documents, nothing
     assert nothing.select(encode_texts("text", VOCABULARY)).count() == 0
 
 
+def character_salad(count):
+    """Made-up texts that mix spaces, line ends, word parts, signs and strings of special tokens."""
+    rng = random.Random(13)
+    parts = [" ", "  ", "\n", "\t", "\x85", "\xa0", "　", "'s", "'re", "'", "don't", "a", "thing", "ción", "é", "漢字", "12", "½",
+             "--", "▁", "\0", "<s>", "<unk>", "<0x0A>", "😀", " " * 40, "=" * 30, "<|endoftext|>"]
+    return ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(count)]
+
+
+def test_ids_of_character_salad_equal_the_tokenizers(spark):
+    texts = character_salad(5000) + [None, "", "ab" * 20_000]
+    tokenizer, processor = Tokenizer.from_file(VOCABULARY), SentencePieceProcessor(model_file=PIECE_MODEL)
+    asked = spark.createDataFrame([(i, text, 0, "") for i, text in enumerate(texts)], SCHEMA).select(
+        "text", encode_texts("text", VOCABULARY).alias("tokens"), encode_pieces("text", PIECE_MODEL).alias("pieces"),
+        encode_pieces("text", PIECE_MODEL, ends=False).alias("bare"))
+    rows = asked.select("*", decode_pieces("pieces", PIECE_MODEL).alias("back")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = row.text or ""
+        assert row.tokens == tokenizer.encode(text, add_special_tokens=False).ids
+        assert row.bare == processor.encode(text) and row.pieces == [1, *row.bare, 2]
+        assert row.back == processor.decode(row.pieces)
+
+
+def test_pieces_of_whole_documents(documents, nothing):
+    processor = SentencePieceProcessor(model_file=PIECE_MODEL)
+    rows = documents.withColumn("ids", encode_pieces("text", PIECE_MODEL)).withColumn("back", decode_pieces("ids", PIECE_MODEL)).collect()
+    assert len(rows) == documents.count()
+    for row in rows:
+        assert row.ids == processor.encode(row.text or "", add_bos=True, add_eos=True) and row.back == (row.text or "")
+    assert nothing.select(encode_pieces("text", PIECE_MODEL)).count() == 0
+    odd = documents.sparkSession.createDataFrame([(None,), ([],), ([0, 306],), ([1, 35 + 3, 2],)], "ids array<int>")
+    assert [row[0] for row in odd.select(decode_pieces("ids", PIECE_MODEL)).collect()] == ["", "", " ⁇  th", "#"]
+
+
 def similar_by_brute_force(rows):
     sets = []
     for _, text in rows:
