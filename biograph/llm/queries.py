@@ -25,6 +25,7 @@ from biograph.llm.repeated_passages import remove_repeats
 from biograph.llm.segments import flat_lists
 from biograph.llm.shared import table
 from biograph.llm.threshold_topk import top_scores
+from biograph.llm.token_alignment import align_tokens
 from biograph.llm.web_archive import find_captures, read_records, write_archive
 
 #: A word of a text, for counting.
@@ -58,12 +59,16 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
 
 
-@F.arrow_udf("string")
-def ids_digest(lists: pa.Array) -> pa.Array:
+def ids_digest(ids: Column | str) -> Column:
     """SHA-256 of each list's ids as little-endian 32-bit integers."""
-    ids, firsts = flat_lists(lists)
-    data = memoryview(ids.astype("<u4").tobytes())
-    return pa.array([sha256(data[4 * start : 4 * end]).hexdigest() for start, end in zip(firsts, firsts[1:])], pa.string())
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        ids, firsts = flat_lists(lists)
+        data = memoryview(ids.astype("<u4").tobytes())
+        return pa.array([sha256(data[4 * start : 4 * end]).hexdigest() for start, end in zip(firsts, firsts[1:])], pa.string())
+
+    return digest(ids)
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,6 +81,14 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the byte-level tokens (A) and the sentence pieces (B) of each document line up, and how common
+    their links are in the corpus. The groups of aligned tokens are given as their SHA-256."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    documents = table(spark, base_dir, "documents")
+    return align_tokens(documents, "doc_id", "text", *paths, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in 24 shards of equal row count along a Hilbert curve through source,
     size and id. `size` is the text's bytes plus 8."""

@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from biograph.llm.byte_pairs import decode_ids, encode_texts
+from biograph.llm.byte_pairs import byte_symbols, decode_ids, encode_texts
 from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
 from biograph.llm.piece_pairs import decode_pieces, encode_pieces
 from biograph.llm.private_spans import find_spans, learn_spans, mask_spans, pattern_spans
 from biograph.llm.repeated_passages import remove_repeats
+from biograph.llm.token_alignment import align_tokens
 from tests.conftest import data_dir
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -101,6 +103,46 @@ def test_pieces_of_whole_documents(documents, nothing):
     assert [row[0] for row in odd.select(decode_pieces("ids", PIECE_MODEL)).collect()] == ["", "", " ⁇  th", "#"]
 
 
+def aligned_by_brute_force(rows):
+    """Rows of (key, text), aligned byte by byte with the tokenizers' own libraries."""
+    tokenizer, processor = Tokenizer.from_file(VOCABULARY), SentencePieceProcessor(model_file=PIECE_MODEL)
+    tokenizer.encode_special_tokens = True
+    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    bytes_a = lambda i: bytes(byte_of[sign] for sign in tokenizer.id_to_token(i))
+    bytes_b = lambda i: bytes([int(processor.id_to_piece(i)[3:5], 16)]) if processor.is_byte(i) else processor.id_to_piece(i).replace("▁", " ").encode()
+    found = []
+    for key, text in rows:
+        a = [(i, bytes_a(i)) for i in (tokenizer.encode(" " + text, add_special_tokens=False).ids if text else [])]
+        b = [(i, bytes_b(i)) for i in (processor.encode(text) if text else [])]
+        whole = f" {text}".encode()
+        if not text or b"".join(t for _, t in a) != whole or b"".join(t for _, t in b) != whole:
+            a = b = []
+        ends_a, ends_b = ([sum(len(t) for _, t in side[: n + 1]) for n in range(len(side))] for side in (a, b))
+        groups, links, start = [], [], 0
+        for end in sorted({*ends_a} & {*ends_b}):
+            inside = [[(i, e - len(t), e) for (i, t), e in zip(side, ends) if start < e <= end] for side, ends in ((a, ends_a), (b, ends_b))]
+            groups.append("|".join(",".join(str(i) for i, _, _ in side) for side in inside))
+            links += [(i, j) for i, s, e in inside[0] for j, t, f in inside[1] if max(s, t) < min(e, f)]
+            start = end
+        found.append((key, len(a), len(b), len(groups), links, ";".join(groups)))
+    counts = Counter(pair for row in found for pair in set(row[4]))
+    most = defaultdict(int)
+    for (i, _), count in counts.items():
+        most[i] = max(most[i], count)
+    return sorted(((key, n_a, n_b, n_groups, len(links), groups, sum(counts[pair] == most[pair[0]] for pair in links),
+                    sum(counts[pair] for pair in links)) for key, n_a, n_b, n_groups, links, groups in found), key=str)
+
+
+def test_aligned_tokens_equal_brute_force(documents, nothing):
+    salad = [(1000 + i, text, 0, "") for i, text in enumerate(character_salad(300))]
+    short = documents.where("text is null or length(text) < 2000").unionByName(documents.sparkSession.createDataFrame(salad, SCHEMA))
+    found = align_tokens(short, "doc_id", "text", VOCABULARY, PIECE_MODEL).collect()
+    assert sorted(map(tuple, found), key=str) == aligned_by_brute_force([(row.doc_id, row.text) for row in short.collect()])
+    assert align_tokens(nothing, "doc_id", "text", VOCABULARY, PIECE_MODEL).count() == 0
+    named = short.where("doc_id = 3").select(F.col("text").alias("block"), F.lit("x").alias("keys"))
+    assert align_tokens(named, "keys", "block", VOCABULARY, PIECE_MODEL).first().n_a > 0
+
+
 def similar_by_brute_force(rows):
     sets = []
     for _, text in rows:
