@@ -17,6 +17,7 @@ from biograph.llm.byte_pairs import decode_ids, encode_texts
 from biograph.llm.curve_shards import curve_shards
 from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
+from biograph.llm.lexical_search import search_documents
 from biograph.llm.mixing import mix_sources
 from biograph.llm.piece_pairs import decode_pieces, encode_pieces
 from biograph.llm.prefix_forest import nearest_vectors
@@ -153,3 +154,9 @@ def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(found, span -> span.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("found", lambda span: span["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by its words."""
+    items, documents = table(spark, base_dir, "benchmark"), table(spark, base_dir, "documents")
+    return search_documents(items, documents, "item_id", "doc_id", "text", k=10)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from biograph.llm.byte_pairs import byte_symbols, decode_ids, encode_texts
 from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
+from biograph.llm.lexical_search import search_documents
 from biograph.llm.piece_pairs import decode_pieces, encode_pieces
 from biograph.llm.private_spans import find_spans, learn_spans, mask_spans, pattern_spans
 from biograph.llm.repeated_passages import remove_repeats
@@ -143,6 +145,34 @@ def test_aligned_tokens_equal_brute_force(documents, nothing):
     assert align_tokens(named, "keys", "block", VOCABULARY, PIECE_MODEL).first().n_a > 0
 
 
+def ranked_by_brute_force(queries, documents, k):
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    held = [(key, Counter(terms(text))) for key, text in documents]
+    n, total = sum(bool(own) for _, own in held), sum(own.total() for _, own in held)
+    df = Counter(term for _, own in held for term in own)
+    found = []
+    for item, text in queries:
+        rows = []
+        for key, own in held:
+            m = 25 + 75 * own.total() * n // total
+            score = sum(int(1000 * math.log((2 * n + 2) / (2 * df[t] + 1))) * (10**9 * own[t] // (1000 * own[t] + 8 * m)) for t in terms(text) if own[t])
+            rows += [(-score, key is None, key or 0)] if score else []
+        found += [(item, rank + 1, None if unnamed else key, -score) for rank, (score, unnamed, key) in enumerate(sorted(rows)[:k])]
+    return sorted(found, key=str)
+
+
+def test_ranked_documents_equal_brute_force(documents, nothing):
+    spark, rows = documents.sparkSession, documents.select("doc_id", "text").collect()
+    asked = [row.text for row in rows if row.text and len(row.text) < 900] + ["other other OTHER é", "漢字", "nowhere", "", None, "a0 b1", "a0 b1"]
+    queries = [(i // 2 * 2 if i % 7 else None, text) for i, text in enumerate(asked * 9)]  # more queries than one bundle holds
+    found = search_documents(spark.createDataFrame(queries, "item long, text string"), documents, "item", "doc_id", "text", k=5)
+    assert found.columns == ["item", "rank", "doc_id", "score"]
+    assert sorted(map(tuple, found.collect()), key=str) == ranked_by_brute_force(queries, rows, 5)
+    few = spark.createDataFrame(queries[:3], "score long, text string")
+    assert search_documents(few, nothing, "score", "doc_id", "text").count() == 0
+    assert search_documents(few.limit(0), documents, "score", "id", "text").count() == 0
+
+
 def similar_by_brute_force(rows):
     sets = []
     for _, text in rows:
