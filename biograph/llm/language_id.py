@@ -20,8 +20,8 @@ from biograph.llm.words import slices, text_bytes
 #: N-grams in a profile.
 PROFILE_SIZE = 400
 
-#: About how many labelled documents the profiles are made from: those with the lowest hash of their text.
-TRAINING_DOCUMENTS = 20_000
+#: About how many labelled documents each language's profile is made from, chosen by a hash of their text.
+TRAINING_DOCUMENTS = 5_000
 
 #: Prediction for a text without letters.
 UNKNOWN = "und"
@@ -29,13 +29,14 @@ UNKNOWN = "und"
 _EDGE = np.int64(32)
 
 
-def _letters(data: np.ndarray) -> np.ndarray:
-    """Code points of UTF-8 text, lower-cased, with a space for all that is no letter."""
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 text, lower-cased, with a space for all that is no letter and no mark on one;
+    and whether each is a letter."""
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype="<u4")
     kinds, places = np.unique(points, return_inverse=True)
-    lower = [ord(low) if unicodedata.category(c := chr(point))[0] in "LM" and len(low := c.lower()) == 1 else 32
-             for point in kinds.tolist()]
-    return np.array(lower, dtype=np.int64)[places]
+    classes = [unicodedata.category(chr(point))[0] for point in kinds.tolist()]
+    lower = [ord(chr(point).lower()[0]) if kind in "LM" else _EDGE for point, kind in zip(kinds.tolist(), classes)]
+    return np.array(lower, dtype=np.int64)[places], np.array([kind == "L" for kind in classes], dtype=bool)[places]
 
 
 def _grams(letters: np.ndarray) -> np.ndarray:
@@ -53,12 +54,12 @@ def _counted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]
     """N-grams and counts of each text, the most frequent first; None for a text without a letter."""
     for start, end in slices(column):
         data, offsets = text_bytes(column.slice(start, end - start))
-        letters = _letters(data)
+        letters, real = _letters(data)
         firsts = np.flatnonzero((data & 0xC0) != 0x80)  # one byte of each code point
         cuts = np.searchsorted(firsts, offsets)
         for low, high in zip(cuts, cuts[1:]):
             text = letters[low:high]
-            if (text == _EDGE).all():
+            if not real[low:high].any():
                 yield None
                 continue
             grams, counts = np.unique(_grams(text), return_counts=True)
@@ -69,13 +70,14 @@ def _counted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]
 def learn_profiles(documents: DataFrame, text: str, lang: str) -> dict[str, np.ndarray]:
     """The n-gram profile of each language in the labelled documents.
 
-    Learns from about TRAINING_DOCUMENTS whole documents, or all if there are fewer; equal texts
-    count once, and rows with a null text or language don't count. Without labelled documents there
-    are no profiles.
+    Learns from about TRAINING_DOCUMENTS whole documents of each language, or all if there are fewer;
+    equal texts count once, and rows with a null text or language don't count. Without labelled
+    documents there are no profiles.
     """
     labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    share = min(1_000_000, 1_000_000 * TRAINING_DOCUMENTS // max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    chosen = F.pmod(F.xxhash64("text"), F.col("size")) < TRAINING_DOCUMENTS
+    sample = labelled.join(sizes, "lang").where(chosen).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,6 +27,9 @@ KINDS = (*BASE_KINDS, "secret")
 #: Most pieces in a span, and the stretches of text that the field learns from.
 SPAN_PIECES, TRAINING_STRETCHES = 12, 3000
 
+#: Characters after which a stretch ends at the next white space.
+STRETCH = 2000
+
 #: How many of those stretches hold a marked credential, if there are as many: they may be very rare.
 SECRET_STRETCHES = 500
 
@@ -47,6 +50,7 @@ _SECRET_WORDS = ("password", "passwd", "pwd", "token", "secret", "apikey", "api_
 _DIGIT_TOKENS = re.compile(r"[0-9]\S*(?:\s\S*[0-9]\S*)*")
 _DIGIT = re.compile("[0-9]")
 _TOKENS_BEFORE = re.compile(r"(?:\S+\s+){0,3}\S*\Z")
+_GAP = re.compile(r"\s")
 _PIECE = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 
 Span = tuple[str, int, int]
@@ -72,7 +76,7 @@ def pattern_spans(text: str) -> list[Span]:
         if start < match.start():
             found.append(("email", start, match.end()))
             last = match.end()
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part) < 4 and int(part or 0) <= 255 for part in (digits.lstrip("0") for digits in m[0].split(".")))]
     for match in _CARD.finditer(text):
         digits = _digits(match[0])
         if 13 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -196,15 +200,22 @@ def _best_spans(text: str, model: SpanModel) -> list[Span]:
 
 
 def _stretches(text: str) -> Iterator[tuple[int, str]]:
-    """Parts of a text that may hold a span the patterns don't know, with their place. Very long ones
-    are read in parts, so that no stretch is lost. A credential without a digit may be in two stretches."""
+    """Parts of a text that may hold a span the patterns don't know, with their place. They never cut a
+    value without white space, however long it is. The ends of a part may be read again as the context of
+    the next one."""
     last = 0
     for match in _DIGIT_TOKENS.finditer(text):
-        before = max(last, match.start() - 100)
-        first = before + _TOKENS_BEFORE.search(text[before : match.start()]).start()
-        last = match.end()
-        for start in range(first, match.end(), 2000):
-            yield start, text[start : min(match.end(), start + 2000)]
+        start, end = match.span()
+        while start > last and not text[start - 1].isspace():
+            start -= 1
+        while start < end:
+            before = max(last, start - 100)
+            first = before + _TOKENS_BEFORE.search(text[before:start]).start()
+            gap = _GAP.search(text, start + STRETCH, end)
+            stop = gap.start() if gap else end
+            yield first, text[first:stop]
+            start, last = stop + 1, first
+        last = end
     lower = text.lower()  # most texts have no credential word, and plain searches tell so quickly
     for match in _SECRET.finditer(text) if any(word in lower for word in _SECRET_WORDS) else ():
         if not _DIGIT.search(match[1]):

@@ -18,7 +18,7 @@ from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
 from biograph.llm.lexical_search import search_documents
 from biograph.llm.piece_pairs import decode_pieces, encode_pieces
-from biograph.llm.private_spans import find_spans, learn_spans, mask_spans, pattern_spans
+from biograph.llm.private_spans import _stretches, find_spans, learn_spans, mask_spans, pattern_spans
 from biograph.llm.repeated_passages import remove_repeats
 from biograph.llm.token_alignment import align_tokens
 from tests.conftest import data_dir
@@ -224,6 +224,32 @@ def test_language_of_held_out_documents(spark, nothing):
     assert identify_language(odd, "text", {}).where("lang_pred = 'und' and score = 0").count() == 4
 
 
+def test_letters_and_rare_languages(spark):
+    # Invented words; one language has few documents among many.
+    rng = random.Random(17)
+    text = lambda signs: " ".join("".join(rng.choices(signs, k=5)) for _ in range(30))
+    rows = [(i, text("abcdef"), 0, "many") for i in range(300)] + [(i, text("uvwxyz"), 0, "few") for i in range(2)]
+    profiles = learn_profiles(spark.createDataFrame(rows, SCHEMA), "text", "id")
+    assert sorted(profiles) == ["few", "many"]
+    odd = spark.createDataFrame([(0, "\u0130", 0, ""), (1, "\u0301", 0, ""), (2, "vwx zyx", 0, "")], SCHEMA)
+    found = [row.lang_pred for row in identify_language(odd, "text", profiles).orderBy("doc_id").collect()]
+    assert found[0] in profiles and found[1:] == ["und", "few"]
+
+
+def test_cards_and_phones_equal_plain_searches():
+    luhn = lambda digits: sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, digits[::-1]))) % 10 == 0
+    count = lambda text: re.sub("[^0-9]", "", text)
+    rng = random.Random(6)
+    for _ in range(20_000):  # made-up digit salad
+        text = "".join(rng.choice("0123456789012345678901234567890123456789-- +().x") for _ in range(60))
+        cards = re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+        phones = re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+        expected = [("card", *m.span()) for m in cards if 13 <= len(count(m[0])) <= 19 and luhn(count(m[0]))]
+        expected += [("phone", *m.span()) for m in phones if 9 <= len(count(m[0])) <= 15]
+        assert [span for span in pattern_spans(text) if span[0] in ("card", "phone")] == expected
+    assert pattern_spans(f"{'0' * 5000}1.2.3.4 {'9' * 5000}.2.3.4") == [("ip", 0, 5007)]
+
+
 def test_pattern_spans_equal_plain_searches():
     rng = random.Random(5)
     for _ in range(20_000):  # made-up character salad
@@ -247,6 +273,13 @@ def test_the_field_finds_credentials_it_has_not_seen(spark, nothing):
     found = odd.withColumn("spans", find_spans("text", model)).withColumn("masked", mask_spans("text", "spans")).orderBy("doc_id").collect()
     assert found[0].masked == "write to [email] or log in with password=[secret] on 3 May"
     assert [row.masked for row in found[1:3]] == [None, ""] and not found[1].spans and not found[2].spans
+    # A credential stays whole at any place of a long line of numbers, and with a long start without digits.
+    for fill in range(1960, 2010):
+        line = f"{'12 ' * (fill // 3)}{'1' * (fill % 3)} password={value} and 3 more"
+        spans = [span for _, part in _stretches(line) for span in [part.find(value)] if span >= 0]
+        assert spans, fill
+    long = "a" * 300 + value
+    assert [text for _, text in _stretches(f"so password={long} is it")] == [f"so password={long}"]
     empty = learn_spans(nothing, "text")
     assert odd.select(F.size(find_spans("text", empty)).alias("n")).orderBy(F.desc("n")).first().n == 1
 
