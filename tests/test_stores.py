@@ -4,6 +4,8 @@ incremental loader's commit log, and profile upserts."""
 from __future__ import annotations
 
 import datetime
+import os
+import random
 
 import duckdb
 
@@ -40,6 +42,36 @@ def test_tsv_round_trip_by_header_and_position(spark):
         tsv.edge_file_rows(edges).collect())
 
 
+def test_one_tsv_file_is_read_by_many_tasks(spark):
+    # Made-up names with quoted line breaks, tabs, doubled and stray quotes, so that byte ranges begin
+    # inside and outside quotes.
+    rng = random.Random(4)
+    parts = ["a", "bc", '"', '""', "\n", "\n\n", "\t", " ", "é", '"\t"', "\r\n"]
+    rows = [(f"Gene::{i}", "".join(rng.choices(parts, k=rng.randrange(9))), rng.choice(["", "Gene"])) for i in range(400)]
+    text = "id\tname\tkind\n" + "".join(
+        "\t".join(f'"{value.replace(chr(34), chr(34) * 2)}"' for value in row) + "\n" for row in rows)
+    text += 'Gene::x\t5" long\tGene\n\nGene::y\tshort\nGene::z\tlong\t\tmore\n'
+    rows += [("Gene::x", '5" long', "Gene"), ("Gene::y", "short", None), ("Gene::z", "long", None)]
+    folder = new_work_path(spark, "large-tsv")
+    os.makedirs(folder.removeprefix("file:"))
+    with open(f"{folder.removeprefix('file:')}/nodes.tsv", "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    kept = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for size in ("97b", "1000b", "1m"):
+            for name in sizes:
+                spark.conf.set(name, size)
+            found = tsv.read_tsv_by_position(spark, folder, tsv.NODE_FILE)
+            assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str), size
+            assert size == "1m" or spark.read.text(folder).rdd.getNumPartitions() > 5
+            named = tsv.read_tsv_by_header(spark, folder, ["kind", "id"])
+            assert sorted(map(tuple, named.collect()), key=str) == sorted(((kind, key) for key, _, kind in rows), key=str)
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_graph_store_reads_back_and_resets(spark):
     nodes = [(0, "Gene::1", "a", "Gene"), (0, "Gene::2", "b", ""), (0, "X::3", "c", "Gene")]
     edges = [(100, "Gene::1", "Gr>G", "Gene::3"), (100, "Gene::1", "", "Gene::3")]
