@@ -1,4 +1,4 @@
-"""Approximate summaries for fast overviews at scale, built on Spark's sketches.
+"""Approximate summaries for fast overviews at scale, built on Spark's sketches and bitmaps.
 
 Each answer carries the error bound its sketch gives; none materialises the
 pairs or per-key lists that the exact answer would need.
@@ -6,7 +6,7 @@ pairs or per-key lists that the exact answer would need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biograph.graph import Graph
@@ -16,9 +16,6 @@ from biograph.schema import ANATOMY, COMPOUND, DISEASE, GENE
 # HyperLogLog++ relative standard deviation for neighbour counts; small
 # cardinalities are counted almost exactly by its linear-counting range.
 NEIGHBOR_RSD = 0.01
-# log2 of HLL sketch buckets for candidate counts (about 0.4% error); sketches
-# stay exact lists while small.
-SKETCH_LG_K = 16
 
 
 def approx_neighbor_counts(graph: Graph, rsd: float = NEIGHBOR_RSD) -> DataFrame:
@@ -62,32 +59,37 @@ def frequent_endpoints(raw_edges: DataFrame, min_share: float = 0.01) -> DataFra
             .select("endpoint", "rows_est", (F.col("rows_est") / F.lit(float(total))).alias("share")))
 
 
-def approx_candidate_counts(graph: Graph, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Per disease with a candidate, the estimated number of candidates, without
-    materialising the candidate pairs.
+def compact_numbers(ids: DataFrame, key: str, groups: int = 1024) -> DataFrame:
+    """(key, number): a number from 1 on for each distinct key, without gaps. Keys are numbered inside
+    groups by hash, so only the groups' sizes meet in one task."""
+    grouped = ids.select(key, F.pmod(F.xxhash64(key), F.lit(groups)).alias("_group")).distinct()
+    sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(key))
+    return (grouped.withColumn("_place", place).join(sizes.withColumn("_before", F.coalesce(before, F.lit(0))), "_group")
+            .select(key, (F.col("_before") + F.col("_place")).alias("number")))
 
-    Each (gene, sign) gets a HyperLogLog sketch of its opposing compounds; a
-    disease's sketches are unioned over its regulated genes, which estimates its
-    opposing compounds. Known treatments that also oppose it are few (they are
-    edges), so they are counted exactly and subtracted."""
-    compounds = (compound_gene_signs(graph).groupBy("gene_id", "sign")
-                 .agg(F.hll_sketch_agg("compound_id", lg_k).alias("sketch")))
-    opposing = (disease_gene_signs(graph).join(compounds, ["gene_id", "sign"])
-                .groupBy("disease_id")
-                .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("opposing")))
-    treated = (treats(graph).distinct()
-               .join(opposing_pairs_for_known(graph), ["disease_id", "compound_id"], "left_semi")
-               .groupBy("disease_id").agg(F.count(F.lit(1)).alias("treated")))
-    return (opposing.join(treated, "disease_id", "left")
-            .select("disease_id",
-                    (F.col("opposing") - F.coalesce(F.col("treated"), F.lit(0))).cast("long").alias("candidates"))
-            .where(F.col("candidates") > 0))
 
+def approx_candidate_counts(graph: Graph) -> DataFrame:
+    """Per disease with a candidate, the number of its candidates, without
+    materialising the candidate pairs.
 
-def opposing_pairs_for_known(graph: Graph) -> DataFrame:
-    """Opposing (disease, compound) pairs restricted to known treatments: the
-    treats edges drive the joins, so only their genes are examined."""
-    known = treats(graph).distinct()
-    triples = known.join(compound_gene_signs(graph), "compound_id")
-    return (triples.join(disease_gene_signs(graph), ["disease_id", "gene_id", "sign"], "left_semi")
-            .select("disease_id", "compound_id").distinct())
+    Each (gene, sign) gets a bitmap of its opposing compounds, and a disease's
+    bitmaps are united over its genes. Its known treatments join that union and
+    their number is taken off, which leaves the candidates. So the counts are exact."""
+    signs, known = compound_gene_signs(graph), treats(graph).distinct()
+    numbers = compact_numbers(signs.select("compound_id").unionByName(known.select("compound_id")), "compound_id")
+
+    def bitmaps(rows: DataFrame, *keys: str) -> DataFrame:
+        return (rows.join(numbers, "compound_id")
+                .groupBy(*keys, F.bitmap_bucket_number("number").alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")))
+
+    opposing = disease_gene_signs(graph).join(bitmaps(signs, "gene_id", "sign"), ["gene_id", "sign"])
+    united = (opposing.select("disease_id", "bucket", "bits").unionByName(bitmaps(known, "disease_id"))
+              .groupBy("disease_id", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+              .groupBy("disease_id").agg(F.sum("n").alias("n")))
+    treated = known.groupBy("disease_id").agg(F.count(F.lit(1)).alias("treated"))
+    return (united.join(treated, "disease_id", "left")
+            .select("disease_id", (F.col("n") - F.coalesce("treated", F.lit(0))).cast("long").alias("candidates"))
+            .where(F.col("candidates") > 0))

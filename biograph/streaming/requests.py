@@ -5,9 +5,9 @@
   request_id, whose state keeps every id seen, so a copy is dropped however
   late it comes; the exactly-once Parquet sink records what was written.
 * Hourly counts: distinct requests per UTC hour of request time and action.
-  Deduplication state is bounded by a watermark on request time, which keeps
-  requests up to the allowed lateness; the per-hour counts are small and kept
-  whole, and each micro-batch publishes the full table.
+  A request counts however late it comes, so deduplication keeps every id seen
+  here too (in RocksDB, on disk); the per-hour counts are small and kept whole,
+  and each micro-batch publishes the full table.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from biograph.functions.lists import split_names
 from biograph.operators.profiles import PROFILE_FIELDS
 from biograph.schema import LOOKUP_REQUESTS
 
-# Requests may arrive up to 48 hours late; the watermark allows two hours more
-# because rows arrive only roughly in order.
-DEFAULT_LATENESS = "50 hours"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -70,18 +67,16 @@ def answer_requests(spark: SparkSession, landing_dir: str, dump: DataFrame, outp
     return spark.read.parquet(output_path)
 
 
-def hourly_counts(requests: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct requests per (hour of requested_at, action), late rows within
-    ``lateness`` included and redeliveries counted once."""
-    return (requests.withWatermark("requested_at", lateness)
-            .dropDuplicates(["request_id", "requested_at"])
+def hourly_counts(requests: DataFrame) -> DataFrame:
+    """Distinct requests per (hour of requested_at, action), late rows included and
+    redeliveries counted once."""
+    return (requests.dropDuplicates(["request_id"])
             .groupBy(F.window("requested_at", "1 hour"), "action")
             .agg(F.count(F.lit(1)).alias("requests"))
             .select(F.col("window.start").alias("window_start"), "action", "requests"))
 
 
-def count_requests(spark: SparkSession, landing_dir: str, output_path: str, checkpoint_path: str,
-                   lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def count_requests(spark: SparkSession, landing_dir: str, output_path: str, checkpoint_path: str) -> DataFrame:
     """Maintains hourly request counts over the landing folder and returns the
     latest published table."""
     use_rocksdb_state(spark)
@@ -91,7 +86,7 @@ def count_requests(spark: SparkSession, landing_dir: str, output_path: str, chec
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(output_path))
 
-    query = (hourly_counts(request_stream(spark, landing_dir), lateness).writeStream
+    query = (hourly_counts(request_stream(spark, landing_dir)).writeStream
              .outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())

@@ -12,6 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from biograph.graph import Graph
 from biograph.operators import approx, network
@@ -153,13 +154,25 @@ def test_approx_neighbor_counts_within_ten_percent(sf01_graph):
             assert (r[c] == 0) if e == 0 else abs(r[c] - e) <= 0.1 * e
 
 
-def test_approx_candidate_counts_within_ten_percent(sf01_graph):
+def test_candidate_counts_without_known_treatments(spark):
+    # 40,000 compounds oppose the disease, and all but 50 of them are known to treat it.
+    compounds = spark.range(40_000).select(F.format_string("C%d", "id").alias("src_id"))
+    edge = lambda frame, src_kind, metaedge, dst_kind, dst_id: frame.select(
+        F.lit(src_kind).alias("src_kind"), "src_id", F.lit(metaedge).alias("metaedge"), F.lit(dst_kind).alias("dst_kind"), F.lit(dst_id).alias("dst_id"))
+    edges = (edge(compounds, "Compound", "CdG", "Gene", "1")
+             .unionByName(edge(compounds.where("substring(src_id, 2) >= 50"), "Compound", "CtD", "Disease", "D1"))
+             .unionByName(edge(compounds.limit(1), "Compound", "CtD", "Disease", "D2"))
+             .unionByName(spark.createDataFrame([("Disease", "D1", "DuG", "Gene", "1")], EDGE_SCHEMA)))
+    nodes = spark.createDataFrame([], "kind string, id string, name string")
+    assert approx.approx_candidate_counts(Graph(nodes, edges)).collect() == [("D1", 50)]
+
+
+def test_candidate_counts_equal_the_pairs(sf01_graph):
     exact = defaultdict(int)
     for r in C.candidate_pairs(sf01_graph).collect():
         exact[r["disease_id"]] += 1
     got = {r["disease_id"]: r["candidates"] for r in approx.approx_candidate_counts(sf01_graph).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[d] - exact[d]) <= 0.1 * exact[d] for d in exact)
+    assert got == exact
 
 
 def test_degree_quantiles_within_rank_error(sf01_graph):

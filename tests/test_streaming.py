@@ -118,3 +118,7 @@ def test_request_streams_answer_once_and_count_late_rows(spark):
     assert normalized(counts.collect()) == normalized([
         (hour, "profile", 3), (hour + datetime.timedelta(hours=1), "candidates", 1),
         (hour + datetime.timedelta(hours=1), "profile", 1), (hour + datetime.timedelta(hours=50), "diseases", 1)])
+    # One that comes ten days late, after a restart, still counts, and a redelivery doesn't.
+    landing.land([_request(7, 20, 10 * 24 * 60, "profile", "D1"), _request(6, 3000, 1, "diseases", None)], LOOKUP_REQUESTS)
+    counts = count_requests(spark, landing.folder, f"{root}/counts", f"{root}/c-ckpt")
+    assert {tuple(row)[1:] for row in counts.collect()} == {("profile", 4), ("candidates", 1), ("profile", 1), ("diseases", 1)}
