@@ -77,7 +77,8 @@ def learn_profiles(documents: DataFrame, text: str, lang: str) -> dict[str, np.n
     labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     chosen = F.pmod(F.xxhash64("text"), F.col("size")) < TRAINING_DOCUMENTS
-    sample = labelled.join(sizes, "lang").where(chosen).select("lang", "text").distinct()
+    # One row for each language; every task gets the much larger profiles too.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

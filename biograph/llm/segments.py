@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 from biograph.llm.words import slices, text_bytes
 
 #: Encoded segments that a worker remembers, and the characters of the longest one it keeps: at most
-#: about 60 MB for each vocabulary.
-REMEMBERED, LONGEST_REMEMBERED = 250_000, 32
+#: about 50 MB for each vocabulary.
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 32
+
+#: Bytes of text that are cut into segments at a time, unless one text is longer.
+SLICE_BYTES = 2 << 20
 
 Encode = Callable[[str], bytes]
 Ends = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -69,7 +72,7 @@ def encode_batch(texts: pa.Array, ends: Ends, encode: Encode) -> tuple[np.ndarra
     :param encode: returns the ids of one segment as the bytes of 32-bit integers.
     """
     parts, firsts, total = [], [np.zeros(1, np.int64)], 0
-    for start, end in slices(texts):
+    for start, end in slices(texts, SLICE_BYTES):
         segments, codes, first = distinct_segments(texts[start:end], ends)
         encoded = [encode(segment) for segment in segments.to_pylist()]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
