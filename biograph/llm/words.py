@@ -7,6 +7,7 @@ so the cost per word is a few vector operations and no Python object is made per
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,8 +33,18 @@ class Words(NamedTuple):
     first: np.ndarray  # index of each text's first word, and the number of words
 
 
+def release_memory() -> None:
+    """Give the memory of finished batches back to the system. Python workers are reused by later
+    stages, and what they hold on to adds up on a machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of a string column that hold at most this many bytes each, or one longer text."""
+    """Row ranges of a string column that hold at most this many bytes each, or one longer text.
+    After the last one, unused memory is released."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     row, total = 0, len(column)
     while row < total:
@@ -41,6 +52,7 @@ def slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 4 << 20) -> Ite
         after = max(row + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
         yield row, after
         row = after
+    release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
