@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.graph import Graph
-from biograph.operators.skew import salted_join
+from biograph.operators.skew import lookup_join, salted_join
 from biograph.schema import ANATOMY, COMPOUND, DISEASE, GENE
 from biograph.session import checkpointed
 
@@ -41,8 +41,8 @@ def _weighted_links(graph: Graph, damping: float) -> DataFrame:
     def degrees(end: str) -> DataFrame:
         return links.groupBy("type", end).agg(F.count(F.lit(1)).alias(f"_{end}"))
 
-    return (links.join(degrees("a"), ["type", "a"]).join(degrees("b"), ["type", "b"])
-            .select("type", "a", "b", (F.pow("_a", F.lit(-damping)) * F.pow("_b", F.lit(-damping))).alias("weight")))
+    sized = lookup_join(lookup_join(links, degrees("a"), ["type", "a"]), degrees("b"), ["type", "b"])
+    return (sized.select("type", "a", "b", (F.pow("_a", F.lit(-damping)) * F.pow("_b", F.lit(-damping))).alias("weight")))
 
 
 def compound_disease_paths(graph: Graph, damping: float = 0.4) -> DataFrame:

@@ -21,6 +21,7 @@ from biograph.functions.ids import clean_ref
 from biograph.functions.lists import (empty_names, join_names, name_set, single_name_set, sorted_set_of,
                                      split_names)
 from biograph.graph import Graph, with_ids
+from biograph.operators.skew import lookup_join
 from biograph.schema import ANATOMY, COMPOUND, CORE_TYPES, DISEASE, DISEASE_EDGE_ROLES, GENE
 
 PROFILE_FIELDS = ("drugs", "genes", "locations")
@@ -95,7 +96,7 @@ def typed_profiles(raw_nodes: DataFrame, raw_edges: DataFrame) -> DataFrame:
     names = latest_names(raw_nodes)
     roles = disease_edge_roles(raw_edges)
     other_names = names.withColumnsRenamed({"qualified_id": "other", "name": "other_name"})
-    lists = (roles.join(other_names, "other", "left")
+    lists = (lookup_join(roles, other_names, ["other"], "left")
              .groupBy("id")
              .agg(*[sorted_set_of(F.when(F.col("role") == f, F.col("other_name"))).alias(f)
                     for f in PROFILE_FIELDS]))

@@ -7,6 +7,10 @@ side holding more of the key's rows is spread over as many salt values as the
 work needs; the other side's rows are copied once per value. All other rows
 have a single salt value, so both sides are read and joined once. The result
 equals the plain inner join.
+
+``lookup_join`` is for tables with at most one row for each key, such as names or
+counts that were aggregated on it. Spark can't split such a join's hot keys by
+itself, because the aggregated side is already dealt out by key.
 """
 
 from __future__ import annotations
@@ -58,3 +62,26 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], share: float =
                 .drop("_parts", "_spread_left"))
 
     return salted(left, True).join(salted(right, False), [*on, "_salt"]).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", share: float = SHARE,
+                least_rows: int = LEAST_WORK) -> DataFrame:
+    """Inner or left join of ``rows`` with a ``table`` that has at most one row for each key.
+
+    A key with more than ``share`` of all rows (and more than ``least_rows``) has its rows
+    spread over as many salt values as it needs, and its one row in ``table`` copied to each.
+    Rows with a null key meet nothing, as in a plain join."""
+    counts = rows.dropna(subset=on).groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")).persist()
+    part = max(share * (counts.agg(F.sum("_rows")).first()[0] or 0), least_rows)
+    found = counts.where(F.col("_rows") > part).select(*on, F.ceil(F.col("_rows") / part).cast("int").alias("_parts"))
+    hot = found.collect()  # at most 1 / share keys
+    counts.unpersist()
+    if not hot:
+        return rows.join(table, on, how)
+    keys = F.broadcast(rows.sparkSession.createDataFrame(hot, found.schema))
+    others = [F.col(c) for c in rows.columns if c not in on] or [F.lit(0)]
+    salt = F.coalesce(F.pmod(F.xxhash64(*others), F.col("_parts")).cast("int"), F.lit(0))
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)
+    spread = rows.join(keys, on, "left").withColumn("_salt", salt).drop("_parts")
+    copied = table.join(keys, on, "left").withColumn("_salt", F.explode(salts)).drop("_parts")
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from biograph.operators import candidates as C
-from biograph.operators.skew import salted_join, split_keys
+from biograph.operators.skew import lookup_join, salted_join, split_keys
 from biograph.plans.common import stored_graph
 from tests.conftest import data_dir, normalized
 
@@ -46,3 +46,15 @@ def test_splitting_busy_genes_changes_no_pair(spark):
     plain = normalized(diseases.join(compounds, on).select(*cols).collect())
     assert len(plain) > 1000
     assert normalized(salted_join(diseases, compounds, on, 0.002, 1).select(*cols).collect()) == plain
+
+
+def test_lookups_spread_hot_keys_and_keep_rows_without_a_match(spark):
+    # Key 0 holds most rows; keys 7 and null have no entry in the table.
+    rows = spark.createDataFrame([(0, i) for i in range(300)] + [(i % 9, i) for i in range(60)] + [(None, 1), (None, 1)], "k int, x int")
+    table = spark.createDataFrame([(i, f"n{i}") for i in range(7)], "k int, name string")
+    for how in ("inner", "left"):
+        plain = normalized(rows.join(table, ["k"], how).select("k", "x", "name").collect())
+        for least in (20, 1000):
+            assert normalized(lookup_join(rows, table, ["k"], how, 0.0, least).select("k", "x", "name").collect()) == plain
+    plan = lookup_join(rows, table, ["k"], "left", 0.0, 20)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
