@@ -244,6 +244,29 @@ def learn_spans(documents: DataFrame, text: str) -> SpanModel:
     return _learn([(part, [*pattern_spans(part), *(("secret", *m.span(1)) for m in _SECRET.finditer(part))]) for part, _ in sample])
 
 
+def _spans_of(value: str, model: SpanModel) -> list[Span]:
+    """All spans of a text, by kind and start."""
+    spans = pattern_spans(value)
+    taken, added = [(start, end) for _, start, end in spans], []
+    for place, part in _stretches(value):
+        for kind, start, end in _best_spans(part, model):
+            start, end = start + place, end + place
+            if kind not in BASE_KINDS and all(end <= a or b <= start for a, b in taken):
+                added.append((kind, start, end))
+                taken.append((start, end))
+    return spans + sorted(added)
+
+
+def _masked(value: str, spans: list[Span]) -> str:
+    """The text with each span replaced by its kind in brackets; of overlapping spans, the first one's."""
+    parts, last = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= last:
+            parts += [value[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join(parts) + value[last:]
+
+
 def find_spans(text: Column | str, model: SpanModel) -> Column:
     """All spans of a text as an array of (kind, start, end), by kind in the order of KINDS, then start.
 
@@ -252,35 +275,28 @@ def find_spans(text: Column | str, model: SpanModel) -> Column:
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts.to_pylist():
-            spans = pattern_spans(value) if value else []
-            taken, added = [(start, end) for _, start, end in spans], []
-            for place, part in _stretches(value or ""):
-                for kind, start, end in _best_spans(part, model):
-                    start, end = start + place, end + place
-                    if kind not in BASE_KINDS and all(end <= a or b <= start for a, b in taken):
-                        added.append((kind, start, end))
-                        taken.append((start, end))
-            spans += sorted(added)
-            rows.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])
-        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+        rows = [_spans_of(value, model) if value else [] for value in texts.to_pylist()]
+        named = [[{"kind": kind, "start": start, "end": end} for kind, start, end in spans] for spans in rows]
+        return pa.array(named, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return F.arrow_udf(find, "array<struct<kind: string, start: int, end: int>>")(text)
 
 
 def mask_spans(text: str, spans: str) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans, the first one's."""
+    """The text with each of the found spans replaced by its kind in brackets; of overlapping spans, the
+    first one's. A null text stays null, and null spans are none."""
 
     def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        masked = []
-        for value, own in zip(texts.to_pylist(), found.to_pylist()):
-            parts, last = [], 0
-            for span in sorted(own or [], key=lambda s: (s["start"], -s["end"])):
-                if span["start"] >= last:
-                    parts += [value[last : span["start"]], f"[{span['kind']}]"]
-                last = max(last, span["end"])
-            masked.append(value if value is None or not parts else "".join(parts) + value[last:])
-        return pa.array(masked, pa.string())
+        rows = zip(texts.to_pylist(), found.to_pylist())
+        return pa.array([value and _masked(value, [(s["kind"], s["start"], s["end"]) for s in own or []]) for value, own in rows], pa.string())
 
     return F.arrow_udf(mask, "string")(text, spans)
+
+
+def mask_private(text: str, model: SpanModel) -> Column:
+    """The text with all its spans masked, found and replaced in one step."""
+
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([value and _masked(value, _spans_of(value, model)) for value in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(mask, "string")(text)
