@@ -144,15 +144,6 @@ def requested_profile_ids(requests: DataFrame) -> DataFrame:
             .distinct())
 
 
-def upsert_profiles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Ids in ``fresh`` are replaced whole, even by empty or null values; all other
-    stored ids survive unchanged. Lists become sorted sets."""
-    cols = ["id", "name", *PROFILE_FIELDS]
-    kept = stored.join(fresh.select("id"), "id", "left_anti").select(*cols)
-    merged = kept.unionByName(fresh.select(*cols))
-    return merged.select("id", "name", *[name_set(F.col(f)).alias(f) for f in PROFILE_FIELDS])
-
-
 def field_differences(left: DataFrame, right: DataFrame, left_label: str, right_label: str,
                       fields=("name", "drugs", "locations", "genes"), status: bool = False) -> DataFrame:
     """Per id in either table and per field whose value differs as a set of

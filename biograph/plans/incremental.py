@@ -2,23 +2,21 @@
 
 The store keeps three tables under one folder:
 
-* ``nodes/`` and ``edges/``, partitioned by the ``batch_no`` of the file that
-  added the rows (and by kind or metaedge), and
+* ``nodes/`` keyed by kind and id, and ``edges/`` keyed by all their columns. Both
+  are spread over hash buckets, so adding rows reads only the buckets that the new
+  keys fall into, and a row already stored is never written again.
 * ``commits/``, one row per processed file: its position in the run order,
-  status and reason. A file counts as applied only once its commit row exists.
+  status and reason.
 
-Each file's rows are written into its own ``batch_no`` partition with dynamic
-overwrite before the commit row is appended, and readers only see partitions
-of committed files. A run stopped at any point therefore leaves no visible half
-file; the next run redoes the first uncommitted file from scratch and then
-continues, and a file already committed is never applied again.
+A file's rows appear together, published under the file's batch number. A run
+stopped before that leaves nothing visible, and the next run redoes the file. One
+stopped after it, but before the commit row, left a finished file behind: the next
+run adds the missing commit row and goes on. No file is applied twice.
 
 A node file is rejected whole if a row is malformed, or a key repeats inside it
 or equals a key already stored. An edge file with a malformed row is rejected
 whole; otherwise its edges whose two endpoints are nodes stored at that moment
-are added. An edge that several files hold is written with each of them and
-counts once: readers remove the repeats, so adding a file never reads the edges
-stored before it.
+are added.
 """
 
 from __future__ import annotations
@@ -31,7 +29,9 @@ from pyspark.sql import types as T
 
 from biograph.operators import load as load_ops
 from biograph.operators.load import resolve_endpoints
+from biograph.plans.keyed import KeyedTable
 from biograph.schema import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES
+from biograph.session import checkpointed
 from biograph.sources.tables import read_if_written
 
 COMMITS = T.StructType([
@@ -43,72 +43,75 @@ COMMITS = T.StructType([
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 
-_STORED_NODES = T.StructType(NODES.fields + [T.StructField("batch_no", T.LongType(), False)])
-_STORED_EDGES = T.StructType(EDGES.fields + [T.StructField("batch_no", T.LongType(), False)])
-
 
 class IncrementalGraphStore:
     """A graph store that takes landed files one commit at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.node_table = KeyedTable(spark, f"{self.path}/nodes", NODES, ["kind", "id"], buckets)
+        self.edge_table = KeyedTable(spark, f"{self.path}/edges", EDGES, EDGE_COLUMNS, buckets)
 
     # --- reading -----------------------------------------------------------
     def commits(self) -> DataFrame:
         """Processed files, with their order, status and reason."""
         return read_if_written(self.spark, f"{self.path}/commits", COMMITS)
 
-    def _read(self, name: str, schema: T.StructType, cols: list[str]) -> DataFrame:
-        df = read_if_written(self.spark, f"{self.path}/{name}", schema)
-        return df.join(load_ops.accepted_files(self.commits()), "batch_no", "left_semi").select(*cols)
-
     def nodes(self) -> DataFrame:
-        """Nodes of committed, accepted files: (kind, id, name)."""
-        df = self._read("nodes", _STORED_NODES, NODE_COLUMNS + ["batch_no"])
-        return df.select(F.coalesce(F.col("kind"), F.lit("")).alias("kind"), "id", "name")
+        """The stored nodes: (kind, id, name)."""
+        return self.node_table.read()
 
     def edges(self) -> DataFrame:
-        """Edges added by committed, accepted files, each once."""
-        df = self._read("edges", _STORED_EDGES, EDGE_COLUMNS + ["batch_no"])
-        return df.select("src_kind", "src_id", F.coalesce(F.col("metaedge"), F.lit("")).alias("metaedge"),
-                         "dst_kind", "dst_id").distinct()
+        """The stored edges, each once."""
+        return self.edge_table.read()
 
     def rejected_files(self) -> DataFrame:
         return self.commits().where(F.col("status") == load_ops.REJECTED)
 
     # --- writing -----------------------------------------------------------
+    def append_nodes(self, new_nodes: DataFrame, label: str | None = None) -> DataFrame:
+        """Appends a batch of nodes (kind, id, name). A key already stored, or
+        repeated inside the batch, refuses the whole batch: the clashing keys are
+        returned and nothing is written. Returns an empty frame on success."""
+        batch = new_nodes.select(*NODE_COLUMNS).persist()
+        repeated = batch.groupBy("kind", "id").count().where(F.col("count") > 1).select("kind", "id")
+        stored = batch.select("kind", "id").join(self.node_table.read_near(batch), ["kind", "id"], "left_semi")
+        clashes = checkpointed(repeated.unionByName(stored).distinct())
+        if clashes.isEmpty():
+            self.node_table.insert(batch, label)
+        batch.unpersist()
+        return clashes
+
+    def merge_edges(self, new_edges: DataFrame, label: str | None = None) -> int:
+        """Adds edges whose endpoints are stored nodes and which are not stored
+        yet, so merging the same edges twice changes nothing. Returns how many
+        edges were added."""
+        return self.edge_table.insert(resolve_endpoints(new_edges, self.nodes()).select(*EDGE_COLUMNS), label)
+
+    def compact(self) -> None:
+        """Joins the files that many small additions have left in a bucket."""
+        self.node_table.compact()
+        self.edge_table.compact()
+
     def _commit(self, batch_no: int, seq: int, file_kind: str, status: str, reason: str | None) -> None:
         row = [(int(batch_no), int(seq), file_kind, status, reason, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def _apply_node_file(self, rows: DataFrame, batch_no: int) -> tuple[str, str | None]:
         keyed = load_ops.keyed_node_rows(rows)
-        facts = keyed.agg(
-            F.count(F.col("reason")).alias("malformed"),
-            (F.count(F.lit(1)) - F.count(F.col("reason"))).alias("good"),
-        ).first()
-        if facts["malformed"] > 0:
+        if not keyed.where(F.col("reason").isNotNull()).isEmpty():
             return load_ops.REJECTED, load_ops.MALFORMED
-        keys = keyed.select("kind", "id")
-        if keys.distinct().count() != facts["good"]:
-            return load_ops.REJECTED, load_ops.DUPLICATE_KEY
-        if not keys.join(self.nodes().select("kind", "id"), ["kind", "id"], "left_semi").isEmpty():
+        nodes = keyed.select("kind", "id", F.coalesce(F.col("name"), F.lit("")).alias("name"))
+        if not self.append_nodes(nodes, str(batch_no)).isEmpty():
             return load_ops.REJECTED, load_ops.DUPLICATE_KEY
-        (keyed.select("kind", "id", F.coalesce(F.col("name"), F.lit("")).alias("name"),
-                      F.lit(batch_no).cast("long").alias("batch_no"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_no", "kind").parquet(f"{self.path}/nodes"))
         return load_ops.ACCEPTED, None
 
     def _apply_edge_file(self, rows: DataFrame, batch_no: int) -> tuple[str, str | None]:
         parsed = load_ops.parsed_edge_rows(rows)
         if not parsed.where(F.col("reason").isNotNull()).isEmpty():
             return load_ops.REJECTED, load_ops.MALFORMED
-        edges = resolve_endpoints(parsed, self.nodes()).select(*EDGE_COLUMNS).distinct()
-        (edges.withColumn("batch_no", F.lit(batch_no).cast("long")).hint("rebalance", F.col("metaedge"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_no", "metaedge").parquet(f"{self.path}/edges"))
+        self.merge_edges(parsed, str(batch_no))
         return load_ops.ACCEPTED, None
 
     def run(self, raw_nodes: DataFrame, raw_edges: DataFrame, load_batches: DataFrame,
@@ -123,12 +126,15 @@ class IncrementalGraphStore:
         pending = (load_batches.join(done.select("batch_no"), "batch_no", "left_anti")
                    .orderBy("landed_at", "batch_no").select("batch_no", "file_kind").toLocalIterator())
         seq = done.count()
+        published = self.node_table.labels() | self.edge_table.labels()
         report = []
         for row in pending:
             if max_files is not None and len(report) >= max_files:
                 break
             b, kind = row["batch_no"], row["file_kind"]
-            if kind == "nodes":
+            if str(b) in published:  # a stopped run finished this file but for its commit
+                status, reason = load_ops.ACCEPTED, None
+            elif kind == "nodes":
                 status, reason = self._apply_node_file(raw_nodes.where(F.col("batch_no") == b), b)
             else:
                 status, reason = self._apply_edge_file(raw_edges.where(F.col("batch_no") == b), b)

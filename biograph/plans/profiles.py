@@ -181,11 +181,12 @@ WHERE id NOT IN (SELECT id FROM typed_profile)
 def upsert_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges freshly built typed profiles into the existing profile store: ids in
     the new build are replaced whole, all other stored ids survive. The merged
-    store is written to a new location and read back."""
+    store lies in a new location, so the old dump stays as it was."""
     old = ops.read_dump(tables.profile_dump(spark, base_dir), drop_empty=True)
     fresh = ops.typed_profiles(tables.raw_nodes(spark, base_dir), tables.raw_edges(spark, base_dir))
-    merged = ops.upsert_profiles(old, fresh)
-    return ProfileStore(spark, new_work_path(spark, "profiles-merged")).write(merged).read()
+    store = ProfileStore(spark, new_work_path(spark, "profiles-merged")).write(old)
+    store.upsert(fresh)
+    return store.read()
 
 
 def _diff_sql(left: str, right: str, left_label: str, right_label: str, status: bool) -> str:

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biograph.functions.lists import name_set
 from biograph.graph import Graph
-from biograph.operators.load import LoadResult, resolve_endpoints
-from biograph.schema import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES, PROFILE_COLUMNS, PROFILES
-from biograph.session import checkpoint_root
+from biograph.operators.load import LoadResult
+from biograph.operators.profiles import PROFILE_FIELDS
+from biograph.plans.keyed import KeyedTable
+from biograph.schema import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES, PROFILES
 
 
 class GraphStore:
@@ -75,33 +77,6 @@ class GraphStore:
     def graph(self) -> Graph:
         return Graph(self.nodes(), self.edges())
 
-    def append_nodes(self, new_nodes: DataFrame) -> DataFrame:
-        """Appends a batch of nodes (kind, id, name). A key already stored, or
-        repeated inside the batch, refuses the whole batch: the clashing keys are
-        returned and nothing is written. Returns an empty frame on success."""
-        batch = new_nodes.select(*NODE_COLUMNS)
-        repeated = batch.groupBy("kind", "id").count().where(F.col("count") > 1).select("kind", "id")
-        stored = batch.select("kind", "id").join(self.nodes().select("kind", "id"), ["kind", "id"], "left_semi")
-        checkpoint_root(self.spark)
-        clashes = repeated.unionByName(stored).distinct().checkpoint()
-        if clashes.isEmpty():
-            batch.write.mode("append").partitionBy("kind").parquet(self.nodes_path)
-        return clashes
-
-    def merge_edges(self, new_edges: DataFrame) -> int:
-        """Adds edges whose endpoints are stored nodes and which are not stored
-        yet, so merging the same edges twice changes nothing. Returns how many
-        edges were added."""
-        # The new edges are checkpointed before the append, so the write never
-        # recomputes them from the table it is adding to.
-        checkpoint_root(self.spark)
-        fresh = (resolve_endpoints(new_edges.select(*EDGE_COLUMNS), self.nodes()).distinct()
-                 .join(self.edges(), EDGE_COLUMNS, "left_anti")).checkpoint()
-        added = fresh.count()
-        if added:
-            fresh.write.mode("append").partitionBy("metaedge").parquet(self.edges_path)
-        return added
-
     def reset(self) -> "GraphStore":
         """Empties the node and edge tables, keeping their schemas."""
         empty_nodes = self.spark.createDataFrame([], NODES)
@@ -114,21 +89,32 @@ class GraphStore:
 
 
 class ProfileStore:
-    """Typed disease profiles keyed by id, lists stored as arrays."""
+    """Typed disease profiles keyed by id. Lists are stored as sorted sets."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+        self.table = KeyedTable(spark, path, PROFILES, ["id"], buckets)
 
-    def write(self, profiles: DataFrame, mode: str = "overwrite") -> "ProfileStore":
-        # Sorting by id inside files lets Parquet statistics skip row groups on
-        # point lookups.
-        (profiles.select(*PROFILE_COLUMNS).repartitionByRange("id").sortWithinPartitions("id")
-         .write.mode(mode).parquet(self.path))
+    @staticmethod
+    def _sorted(profiles: DataFrame) -> DataFrame:
+        return profiles.select("id", "name", *[name_set(F.col(f)).alias(f) for f in PROFILE_FIELDS])
+
+    def write(self, profiles: DataFrame) -> "ProfileStore":
+        """Makes ``profiles`` the whole store."""
+        self.table.replace_all(self._sorted(profiles))
         return self
 
+    def upsert(self, profiles: DataFrame) -> int:
+        """Replaces the profiles of the ids in ``profiles`` whole, even by empty or null
+        values, and leaves all others. Only profiles that differ from what is stored are
+        written; returns how many."""
+        return self.table.upsert(self._sorted(profiles))
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(PROFILES).parquet(self.path)
+        return self.table.read()
+
+    def lookup(self, ids: DataFrame) -> DataFrame:
+        """The stored profiles of the given ids (column ``id``), read from their buckets only."""
+        return self.table.read_near(ids).join(ids.select("id"), "id", "left_semi")
 
 
 def new_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -11,11 +11,10 @@ import duckdb
 
 from biograph.graph import Graph
 from biograph.operators import load as L
-from biograph.operators import profiles as P
 from biograph.plans.common import _input_signature
 from biograph.plans.graph_admin import INCREMENTAL_GRAPH_LOAD_SQL
 from biograph.plans.incremental import IncrementalGraphStore
-from biograph.plans.store import GraphStore
+from biograph.plans.store import GraphStore, ProfileStore
 from biograph.plans.tsv import export_tsv
 from biograph.schema import LOAD_BATCHES, NODES, PROFILES
 from biograph.session import new_work_path
@@ -128,7 +127,9 @@ def test_upsert_replaces_whole_ids_and_keeps_others(spark):
     stored = spark.createDataFrame([("D1", "old", ["x"], ["g"], []), ("D2", "keep", ["b", "a"], [], ["l"])],
                                    PROFILES)
     fresh = spark.createDataFrame([("D1", None, [], ["h"], [])], PROFILES)
-    got = {r["id"]: r.asDict() for r in P.upsert_profiles(stored, fresh).collect()}
+    store = ProfileStore(spark, new_work_path(spark, "upsert-test")).write(stored)
+    assert store.upsert(fresh) == 1
+    got = {r["id"]: r.asDict() for r in store.read().collect()}
     assert got["D1"] == {"id": "D1", "name": None, "drugs": [], "genes": ["h"], "locations": []}
     assert got["D2"]["drugs"] == ["a", "b"] and got["D2"]["name"] == "keep"
 
@@ -142,9 +143,9 @@ def test_graph_built_from_store_equals_load(spark):
 
 
 def test_append_nodes_refuses_repeated_keys_and_merge_is_idempotent(spark):
-    nodes = [(0, "Gene::1", "a", "Gene"), (0, "Gene::2", "b", "Gene")]
-    result = L.load_graph(*raw_frames(spark, nodes, []))
-    store = GraphStore(spark, new_work_path(spark, "append-test")).write(result)
+    store = IncrementalGraphStore(spark, new_work_path(spark, "append-test"))
+    first = spark.createDataFrame([("Gene", "1", "a"), ("Gene", "2", "b")], NODES)
+    assert store.append_nodes(first).isEmpty()
     clash = spark.createDataFrame([("Gene", "2", "again"), ("Gene", "3", "c")], NODES)
     assert normalized(store.append_nodes(clash).collect()) == [("Gene", "2")]
     assert store.nodes().count() == 2
