@@ -68,7 +68,7 @@ WHERE EXISTS (SELECT 1 FROM nodes n WHERE n.kind = g.src_kind AND n.id = g.src_i
 
 def incremental_graph_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adds the landed node and edge files to a new incremental store in landing
-    order, each file once with its own commit, and returns the stored edges.
+    order, each file once with its own verdict, and returns the stored edges.
     Rejected files are listed in the store's commit log."""
     store = IncrementalGraphStore(spark, new_work_path(spark, "incremental-graph"))
     store.run(tables.raw_nodes(spark, base_dir), tables.raw_edges(spark, base_dir),

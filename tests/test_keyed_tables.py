@@ -102,3 +102,19 @@ def test_a_load_stopped_between_a_file_and_its_commit_finishes_that_file(spark,
     assert store.run(*case) == report[done:]
     assert normalized(store.edges().collect()) == normalized(whole.edges().collect())
     assert normalized(store.nodes().collect()) == normalized(whole.nodes().collect())
+
+
+def test_waiting_files_are_written_together_and_a_pass_stopped_midway_is_finished(spark, monkeypatch):
+    case = _incremental_case(spark)
+    whole = IncrementalGraphStore(spark, new_work_path(spark, "whole"))
+    report = whole.run(*case)
+    assert len(whole.node_table.labels()) == len(whole.edge_table.labels()) == 1
+    store = IncrementalGraphStore(spark, new_work_path(spark, "stopped"))
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "merge_edges", lambda *_: pytest.fail("stopped"))
+        with pytest.raises(pytest.fail.Exception):
+            store.run(*case)
+    assert store.nodes().count() == 3 and store.commits().isEmpty()
+    assert store.run(*case) == report and store.run(*case) == []
+    assert normalized(store.edges().collect()) == normalized(whole.edges().collect())
+    assert normalized(store.nodes().collect()) == normalized(whole.nodes().collect())
