@@ -97,12 +97,13 @@ def learn_profiles(documents: DataFrame, text: str, lang: str) -> dict[str, np.n
     return {name: np.array(grams, dtype=np.int64) for name, grams in profiles.items()}
 
 
-def identify_language(documents: DataFrame, text: str, profiles: dict[str, np.ndarray]) -> DataFrame:
+def identify_language(documents: DataFrame, text: str, profiles: dict[str, np.ndarray], label: str | None = None) -> DataFrame:
     """Add `lang_pred` and `score` to documents, from their whole texts alone.
 
     The score is 1 minus the distance to the nearest profile as a share of the largest possible one.
     Ties go to the language first in order. A text that is null or has no letter, and every text if
-    there are no profiles, is UNKNOWN with score 0. Columns of these names are replaced.
+    there are no profiles, is UNKNOWN with score 0. With a `label` column, `label_score` is added: the score of the
+    language it names, or null if that has no profile. Columns of these names are replaced.
     """
     names = sorted(profiles)
     known = np.unique(np.concatenate([profiles[name] for name in names])) if names else np.zeros(0, np.int64)
@@ -110,10 +111,11 @@ def identify_language(documents: DataFrame, text: str, profiles: dict[str, np.nd
     for language, name in enumerate(names):
         ranks[np.searchsorted(known, profiles[name]), language] = np.arange(len(profiles[name]))
 
-    @F.arrow_udf("struct<lang: string, score: double>")
-    def predict(column: pa.Array) -> pa.Array:
-        langs, scores = [], []
-        for found in _counted(column):
+    @F.arrow_udf("struct<lang: string, score: double, label_score: double>")
+    def predict(column: pa.Array, labels: pa.Array) -> pa.Array:
+        langs, scores, label_scores = [], [], []
+        for found, named in zip(_counted(column), labels.to_pylist()):
+            label_scores.append(None)
             if found is None or not names:
                 langs.append(UNKNOWN)
                 scores.append(0.0)
@@ -125,9 +127,18 @@ def identify_language(documents: DataFrame, text: str, profiles: dict[str, np.nd
             apart = np.where(there < 0, PROFILE_SIZE, np.abs(there - np.arange(len(grams))[:, None])).sum(axis=0)
             nearest = int(np.argmin(apart))
             langs.append(names[nearest])
-            scores.append(1 - float(apart[nearest]) / (PROFILE_SIZE * len(grams)))
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
-
-    own = [name for name in documents.columns if name not in ("lang_pred", "score")]
-    return documents.select(*own, predict(text).alias("_found")).select(
-        *own, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
+            each = 1 - apart / (PROFILE_SIZE * len(grams))
+            scores.append(float(each[nearest]))
+            if named in profiles:
+                label_scores[-1] = float(each[names.index(named)])
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(label_scores, pa.float64())],
+            ["lang", "score", "label_score"])
+
+    added = {"lang_pred": "lang", "score": "score"} | ({"label_score": "label_score"} if label else {})
+    own = [name for name in documents.columns if name not in added]
+    labels = F.col(label) if label else F.lit(None).cast("string")
+    # Spark would run a deterministic function again for each filter on what it found.
+    found = predict.asNondeterministic()(text, labels).alias("_found")
+    return documents.select(*own, found).select(
+        *own, *(F.col("_found")[field].alias(name) for name, field in added.items()))

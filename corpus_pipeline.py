@@ -22,17 +22,24 @@ from biograph.llm.shared import keep, table, use_small_batches
 #: Most keys of near copies that are sent to every executor; more are joined by a shuffle.
 SENT_IDS = 1_000_000
 
+#: A text's score for its label, as a share of that for the nearest language, below which the label is wrong.
+#: Short texts, mixed ones and labels for much the same language (`en` and `en-GB`) score higher.
+LIKE_LABEL = 0.85
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a letter (null and empty texts among them), and fill in missing languages
-    if any document has one to learn from. Repeated rows are treated alike."""
+    """Keep documents whose text is in the language they are labelled with, and fill in missing languages
+    if any document has one to learn from. Documents without a letter (null and empty texts among them)
+    are dropped, and so are those whose whole text clearly reads as another language than their label:
+    they would pass for examples of it. Repeated rows are treated alike."""
     use_small_batches(spark)
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     # The whole row travels as one column, so that none of its own columns can clash.
-    rows = lettered.select(F.struct("*").alias("row"), F.when(F.col("lang").isNull(), F.col("text")).alias("unlabelled"))
-    found = identify_language(rows, "unlabelled", learn_profiles(docs, "text", "lang"))
+    rows = lettered.select(F.struct("*").alias("row"), "text", "lang")
+    found = identify_language(rows, "text", learn_profiles(docs, "text", "lang"), "lang")
+    kept = found.where(F.coalesce(F.col("label_score") >= LIKE_LABEL * F.col("score"), F.lit(True)))
     filled = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
-    return found.select(*(filled if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))
+    return kept.select(*(filled if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_only_texts_without_letters_are_dropped_as_unknown(spark, lang):
     assert sorted((row.doc_id, row.lang) for row in kept) == [(i, lang) for i in range(3)]
 
 
+def test_texts_in_another_language_than_their_label_are_dropped(spark):
+    # Texts made up for the test.
+    english = "the cat and the dog went with the other animals through the woods and then they slept"
+    french = "le chat et le chien sont partis avec les autres animaux dans les bois et puis ils ont dormi"
+    rows = [(i, f"{text} {i}", lang, "a", 0) for i, (text, lang) in enumerate([(english, "en"), (french, "fr")] * 10)]
+    odd = [(20, english, "fr", "a", 0), (21, french, None, "a", 0), (22, "animal", "fr", "a", 0)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows + odd, SCHEMA), "").collect()
+    assert sorted((row.doc_id, row.lang) for row in kept) == [(i, "en" if i % 2 == 0 else "fr") for i in range(20)] + [
+        (21, "fr"), (22, "fr")]
+
+
 def test_stages_keep_the_columns_of_the_corpus(spark):
     # Columns with the names that the operators use for their own results.
     names = ["score", "lang_pred", "size", "source_size", "target", "pass", "words", "shard", "position", "row_id", "key", "row"]
