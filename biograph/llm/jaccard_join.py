@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from biograph.llm.components import link_components
 from biograph.llm.shared import keep
-from biograph.llm.words import cut_words, hash_runs, hash_words, mix, slices
+from biograph.llm.words import cut_words, hash_runs, hash_words, mix, release_memory, slices
 
 #: Words in a shingle, and the similarity of linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -106,11 +106,16 @@ def _shared_shingles(texts: DataFrame, count: int) -> DataFrame:
         holders = np.minimum(holders[places], 1 << 30).astype(np.int32)
         cuts = np.cumsum([0] + [len(value) // 4 for value in table["docs"].to_pylist()])
         kept = [np.flatnonzero(holders[low:high] > 1) + low for low, high in zip(cuts, cuts[1:])]
-        binary = lambda values: pa.array([values[at].tobytes() for at in kept], pa.binary())
-        return pa.table({"chunk": table["chunk"], "slice": table["slice"], "docs": binary(docs), "shingles": binary(flat),
-                         "holders": binary(holders), "sizes": table["sizes"], "hashes": table["hashes"],
-                         "entries": pa.array([len(at) for at in kept], pa.int64()),
-                         "lists": pa.array([float((1 / holders[at]).sum()) for at in kept], pa.float64())})
+        counted = pa.table({
+            "chunk": table["chunk"], "slice": table["slice"],
+            **{name: pa.array([values[at].tobytes() for at in kept], pa.binary())
+               for name, values in (("docs", docs), ("shingles", flat), ("holders", holders))},
+            "sizes": table["sizes"], "hashes": table["hashes"],
+            "entries": pa.array([len(at) for at in kept], pa.int64()),
+            "lists": pa.array([float((1 / holders[at]).sum()) for at in kept], pa.float64())})
+        del docs, flat, holders, places, kept
+        release_memory()
+        return counted
 
     fields = "chunk bigint, slice int, docs binary, shingles binary, {}sizes binary, hashes binary"
     return texts.mapInArrow(deal, fields.format("")).groupBy("slice").applyInArrow(
@@ -143,6 +148,8 @@ def _leads(shared: DataFrame, boundary: int) -> DataFrame:
                 leads += own[: rare[doc]].tolist()
             rows.append((int(hashes[doc]), n, leads, own.tobytes()))
         columns = list(zip(*rows)) or [()] * 4
+        del rows, docs, holders, parts, shingles, order
+        release_memory()
         kinds = {"hash": pa.int64(), "n": pa.int64(), "leads": pa.list_(pa.int64()), "shingles": pa.binary()}
         return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns)})
 
