@@ -6,6 +6,8 @@ pairs or per-key lists that the exact answer would need.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,21 +15,29 @@ from biograph.graph import Graph
 from biograph.operators.candidates import compound_gene_signs, disease_gene_signs, treats
 from biograph.schema import ANATOMY, COMPOUND, DISEASE, GENE
 
-# HyperLogLog++ relative standard deviation for neighbour counts; small
-# cardinalities are counted almost exactly by its linear-counting range.
+# Relative standard deviation of neighbour counts; small counts are almost exact.
 NEIGHBOR_RSD = 0.01
 
 
+def neighbor_sketches(graph: Graph, rsd: float = NEIGHBOR_RSD) -> DataFrame:
+    """(id, genes, compounds, anatomy): for each linked disease, a HyperLogLog sketch of its distinct
+    neighbours of each kind (any type, either direction).
+
+    A sketch is as long as its neighbours need, up to the length that ``rsd`` asks for, so many diseases
+    with few neighbours take little memory."""
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    kinds = {"genes": GENE, "compounds": COMPOUND, "anatomy": ANATOMY}
+    return graph.undirected().where(F.col("kind") == DISEASE).groupBy("id").agg(*[
+        F.hll_sketch_agg(F.when(F.col("other_kind") == kind, F.col("other_id")), size).alias(name)
+        for name, kind in kinds.items()])
+
+
 def approx_neighbor_counts(graph: Graph, rsd: float = NEIGHBOR_RSD) -> DataFrame:
     """Per stored disease, estimated distinct linked genes, compounds and anatomy
     (any type, either direction); an exact zero stays zero."""
-    und = graph.undirected().where(F.col("kind") == DISEASE)
-    counts = und.groupBy("id").agg(*[
-        F.approx_count_distinct(F.when(F.col("other_kind") == kind, F.col("other_id")), rsd).alias(name)
-        for kind, name in ((GENE, "genes"), (COMPOUND, "compounds"), (ANATOMY, "anatomy"))])
-    cols = ["genes", "compounds", "anatomy"]
-    return (graph.diseases().select("id").join(counts, "id", "left")
-            .select("id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]))
+    return (graph.diseases().select("id").join(neighbor_sketches(graph, rsd), "id", "left")
+            .select("id", *[F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("long").alias(c)
+                            for c in ("genes", "compounds", "anatomy")]))
 
 
 def approx_degree_quantiles(graph: Graph, accuracy: int = 10_000) -> DataFrame:

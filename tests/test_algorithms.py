@@ -154,6 +154,16 @@ def test_approx_neighbor_counts_within_ten_percent(sf01_graph):
             assert (r[c] == 0) if e == 0 else abs(r[c] - e) <= 0.1 * e
 
 
+def test_neighbor_sketches_are_short_and_exact_for_few_neighbours(spark):
+    links = spark.range(2000 * 9).selectExpr(
+        "'Disease' AS src_kind", "concat('D', id % 2000) AS src_id", "'DlA' AS metaedge", "'Anatomy' AS dst_kind",
+        "concat('A', id) AS dst_id")
+    graph = Graph(links.selectExpr("src_kind AS kind", "src_id AS id", "src_id AS name").distinct(), links)
+    counts = approx.approx_neighbor_counts(graph).select("genes", "compounds", "anatomy").distinct().collect()
+    assert [tuple(row) for row in counts] == [(0, 0, 9)]
+    assert approx.neighbor_sketches(graph).where("length(anatomy) > 200 OR length(genes) > 200").count() == 0
+
+
 def test_candidate_counts_without_known_treatments(spark):
     # 40,000 compounds oppose the disease, and all but 50 of them are known to treat it.
     compounds = spark.range(40_000).select(F.format_string("C%d", "id").alias("src_id"))
