@@ -19,8 +19,18 @@ class RoundTripError(AssertionError):
     """A TSV read-back differs from what was written."""
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def check_read_back(read: DataFrame, stored: DataFrame, name: str) -> None:
+    """Raises an error unless a file holds the stored rows, each as often, and reads alike both ways.
+
+    ``read`` has the columns of ``stored``, and ``_alike``: whether a record reads the same by position and
+    by header name. Both sides are read and shuffled once."""
+    sides = (read.select(*stored.columns, (~F.col("_alike")).alias("_differs"), F.lit(1).alias("_times"))
+             .union(stored.select("*", F.lit(False), F.lit(-1))))
+    wrong = (sides.groupBy(*stored.columns).agg(F.max("_differs").alias("_differs"), F.sum("_times").alias("_times"))
+             .where(F.col("_differs") | (F.col("_times") != 0)).first())
+    if wrong:
+        raise RoundTripError(f"{name} file reads differently by position and by header" if wrong["_differs"]
+                             else f"{name} file read-back differs from the stored {name}s")
 
 
 def export_tsv(nodes: DataFrame, edges: DataFrame, folder: str) -> tuple[str, str]:
@@ -38,18 +48,13 @@ def export_graph_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
     graph = stored_graph(spark, base_dir)
     nodes_path, edges_path = export_tsv(graph.nodes, graph.edges, new_work_path(spark, "tsv-export"))
 
-    by_header = tsv.read_tsv_by_header(spark, nodes_path, ["id", "name", "kind"])
-    by_position = tsv.read_tsv_by_position(spark, nodes_path, tsv.NODE_FILE)
-    expected_nodes = tsv.node_file_rows(graph.nodes)
-    if not (_same_rows(by_header, expected_nodes) and _same_rows(by_position, by_header)):
-        raise RoundTripError("node file read-back differs from the stored nodes")
-
-    edge_rows = tsv.read_tsv_by_header(spark, edges_path, tsv.EDGE_FILE.fieldNames())
-    if not _same_rows(tsv.read_tsv_by_position(spark, edges_path, tsv.EDGE_FILE), edge_rows):
-        raise RoundTripError("edge file reads differently by position and by header")
-    edges_back = edge_rows.select(
-        prefix(F.col("source")).alias("src_kind"), local_id(F.col("source")).alias("src_id"), "metaedge",
-        prefix(F.col("target")).alias("dst_kind"), local_id(F.col("target")).alias("dst_id"))
-    if not _same_rows(edges_back.select(*EDGE_COLUMNS), graph.edges.select(*EDGE_COLUMNS)):
-        raise RoundTripError("edge file read-back differs from the stored edges")
-    return by_header
+    alike = F.col("by_position").eqNullSafe(F.col("by_header")).alias("_alike")
+    nodes_back = tsv.read_tsv_both_ways(spark, nodes_path, tsv.NODE_FILE).select("by_header.*", alike)
+    check_read_back(nodes_back, tsv.node_file_rows(graph.nodes), "node")
+
+    source, target = F.col("by_header.source"), F.col("by_header.target")
+    edges_back = tsv.read_tsv_both_ways(spark, edges_path, tsv.EDGE_FILE).select(
+        prefix(source).alias("src_kind"), local_id(source).alias("src_id"), "by_header.metaedge",
+        prefix(target).alias("dst_kind"), local_id(target).alias("dst_id"), alike)
+    check_read_back(edges_back, graph.edges.select(*EDGE_COLUMNS), "edge")
+    return tsv.read_tsv_by_header(spark, nodes_path, tsv.NODE_FILE.fieldNames())

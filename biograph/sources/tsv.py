@@ -98,23 +98,33 @@ def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
              *(name for name in batch.schema.names if name not in ("part", "value"))])
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def _follow_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the lines that tell how a byte range begins and ends: its first one, and the last one of each batch."""
+    for batch in _follow_quotes(batches):
+        parts = batch["part"].to_numpy()
+        last = np.append(parts[1:] != parts[:-1], True)[:len(parts)]
+        yield batch.filter(pa.array(last | (batch["line"].to_numpy() == 0)))
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """The records of a TSV file or folder, each as text, with the names in its file's header line.
 
-    Returns (record, names) and the columns of ``key=value`` folders. A record may hold quoted line
-    breaks; its lines are brought together, while all other lines stay in the task that read them.
-    Empty lines are left out. A quote that opens a field and is never closed makes one record of the
-    rest of its file.
+    Returns (record, names) with the columns of ``key=value`` folders, and how many names the longest
+    header has. A record may hold quoted line breaks; its lines are brought together, while all other
+    lines stay in the task that read them. Empty lines are left out. A quote that opens a field and is
+    never closed makes one record of the rest of its file.
     """
     text = spark.read.option("lineSep", "\n").text(path)
     folders = [name for name in text.columns if name != "value"]
-    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    # A file goes by a hash of its path, as the path would be longer than most lines that it comes with.
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
     text = text.select(F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"), "value", *place, *folders)
     kinds = "".join(f", `{field.name}` {field.dataType.simpleString()}" for field in text.schema.fields[2:])
-    lines = text.mapInArrow(_follow_quotes, f"part long, value string, line long, {_CASES}{kinds}")
+    schema = f"part long, value string, line long, {_CASES}{kinds}"
+    lines = text.mapInArrow(_follow_quotes, schema)
 
     # One row for each byte range, then one for each file: a state that runs through the file's ranges.
-    ends = lines.groupBy("part").agg(
+    ends = text.mapInArrow(_follow_ends, schema).groupBy("part").agg(
         *(F.max(name).alias(name) for name in ("_file", "_start", *folders)),
         F.min_by("value", "line").alias("header"),
         *(F.struct(F.max_by(f"open{case}", "line").alias("inside"), F.max(f"opened{case}").alias("opened")).alias(f"end{case}") for case in (0, 1)))
@@ -130,16 +140,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     files.select("_file", *folders, names, F.expr("ranges[0].part").alias("first"), F.col("file.opened").alias("longer"),
                  F.explode("file.found").alias("own")).select("*", "own.*").drop("own").write.parquet(path)
     parts = spark.read.parquet(path)
+    width = parts.agg(F.max(F.size("names"))).first()[0] or 1
 
     own = lambda name: F.when(F.col("begins"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
     placed = lines.drop("_file", "_start", *folders).join(parts, "part").where((F.col("part") != F.col("first")) | (F.col("line") > 0))
     whole = placed.where(~own("inside") & ~own("open") & (F.col("value") != "")).select(F.col("value").alias("record"), "names", *folders)
     if parts.where("longer > 0").isEmpty():
-        return whole
+        return whole, width
     pieces = F.sort_array(F.collect_list(F.struct("start", "line", "value")))
     joined = (placed.where(own("inside") | own("open"))
               .groupBy("_file", (F.col("before") + own("opened")).alias("number"), "names", *folders).agg(pieces.alias("pieces")))
-    return whole.unionByName(joined.select(F.array_join("pieces.value", "\n").alias("record"), "names", *folders))
+    return whole.unionByName(joined.select(F.array_join("pieces.value", "\n").alias("record"), "names", *folders)), width
 
 
 def _fields(record: str, schema: T.StructType) -> Column:
@@ -151,7 +162,7 @@ def _fields(record: str, schema: T.StructType) -> Column:
 def read_tsv_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a TSV file or folder binding columns by position (the header line is skipped).
     Short rows are padded with null and extra fields ignored."""
-    return read_records(spark, path).select(_fields("record", schema).alias("own")).select("own.*")
+    return read_records(spark, path)[0].select(_fields("record", schema).alias("own")).select("own.*")
 
 
 def _named(records: DataFrame, columns: list[str]) -> dict[str, Column]:
@@ -160,9 +171,8 @@ def _named(records: DataFrame, columns: list[str]) -> dict[str, Column]:
     return {c: F.get("_values", F.array_position("names", F.lit(c)).cast("int") - 1) for c in columns}
 
 
-def _valued(records: DataFrame) -> DataFrame:
-    """Records with their fields as the array ``_values``, as many as the longest header has."""
-    width = records.agg(F.max(F.size("names"))).first()[0] or 1
+def _valued(records: DataFrame, width: int) -> DataFrame:
+    """Records with their first ``width`` fields as the array ``_values``."""
     schema = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
     return records.withColumn("_own", _fields("record", schema)).withColumn(
         "_values", F.array(*(F.col("_own")[name] for name in schema.names)))
@@ -171,17 +181,27 @@ def _valued(records: DataFrame) -> DataFrame:
 def read_tsv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads a TSV file or folder binding columns by header name, so column order and
     extra columns do not matter; every value stays a string."""
-    rows = _valued(read_records(spark, path))
+    rows = _valued(*read_records(spark, path))
     return rows.select(*(value.alias(c) for c, value in _named(rows, columns).items()))
 
 
+def read_tsv_both_ways(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a TSV file or folder once, binding the columns of each record by position and by header
+    name: (by_position, by_header), two structs of strings."""
+    records, width = read_records(spark, path)
+    rows = _valued(records, max(width, len(schema)))
+    named = _named(rows, schema.names)
+    return rows.select(F.struct(*(F.get("_values", F.lit(i)).alias(c) for i, c in enumerate(schema.names))).alias("by_position"),
+                       F.struct(*(value.alias(c) for c, value in named.items())).alias("by_header"))
+
+
 def read_tsv_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads a folder of TSV files, each by the names in its own header line, so that
     files may differ in column order and extra columns. Values are strings; an empty
     field, or a column that a file lacks, is ''. Folders named ``key=value`` add a column ``key``."""
-    records = read_records(spark, path)
+    records, width = read_records(spark, path)
     folders = [name for name in records.columns if name not in ("record", "names")]
-    rows = _valued(records)
+    rows = _valued(records, width)
     return rows.select(*folders, *(F.coalesce(value, F.lit("")).alias(c) for c, value in _named(rows, columns).items()))
 
 

@@ -8,6 +8,7 @@ import os
 import random
 
 import duckdb
+import pytest
 
 from biograph.graph import Graph
 from biograph.operators import load as L
@@ -15,7 +16,7 @@ from biograph.plans.common import _input_signature
 from biograph.plans.graph_admin import INCREMENTAL_GRAPH_LOAD_SQL
 from biograph.plans.incremental import IncrementalGraphStore
 from biograph.plans.store import GraphStore, ProfileStore
-from biograph.plans.tsv import export_tsv
+from biograph.plans.tsv import RoundTripError, check_read_back, export_tsv
 from biograph.schema import LOAD_BATCHES, NODES, PROFILES
 from biograph.session import new_work_path
 from biograph.sources import tsv
@@ -41,6 +42,27 @@ def test_tsv_round_trip_by_header_and_position(spark):
         tsv.edge_file_rows(edges).collect())
 
 
+def test_read_back_is_compared_in_one_pass(spark):
+    rows = [("Gene::1", "tab\there", "Gene"), ("Gene::2", None, "Gene"), ("Gene::2", None, "Gene")]
+    schema = "id string, name string, kind string"
+    stored = spark.createDataFrame(rows, schema)
+    read = stored.selectExpr("*", "true AS _alike")
+    check_read_back(read, stored, "node")
+    for wrong in (rows[:2], [*rows, rows[0]], [rows[0], ("Gene::2", "", "Gene"), rows[2]]):
+        with pytest.raises(RoundTripError, match="differs from the stored nodes"):
+            check_read_back(read, spark.createDataFrame(wrong, schema), "node")
+    with pytest.raises(RoundTripError, match="by position and by header"):
+        check_read_back(stored.selectExpr("*", "id != 'Gene::1' AS _alike"), stored, "node")
+
+
+def test_columns_in_another_order_read_differently_by_position(spark):
+    folder = new_work_path(spark, "swapped-tsv")
+    tsv.write_tsv(spark.createDataFrame([("Gene", "Gene::1", "one")], "kind string, id string, name string"), folder)
+    row = tsv.read_tsv_both_ways(spark, folder, tsv.NODE_FILE).first()
+    assert tuple(row["by_position"]) == ("Gene", "Gene::1", "one")
+    assert tuple(row["by_header"]) == ("Gene::1", "one", "Gene")
+
+
 def test_one_tsv_file_is_read_by_many_tasks(spark):
     # Made-up names with quoted line breaks, tabs, doubled and stray quotes, so that byte ranges begin
     # inside and outside quotes.
