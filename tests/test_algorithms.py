@@ -18,6 +18,7 @@ from biograph.graph import Graph
 from biograph.operators import approx, network
 from biograph.operators import candidates as C
 from biograph.operators import stats as S
+from biograph.operators.similar_sets import jaccard_pairs
 from biograph.plans.common import stored_graph
 from biograph.sources import tables
 from tests.conftest import data_dir
@@ -259,3 +260,18 @@ def test_edge_type_mix_drift_matches_full_distributions(spark):
     for key, (n, share, others, drift) in want.items():
         assert got[key][0] == n
         assert got[key][1:] == pytest.approx((share, others, drift))
+
+
+def test_similar_sets_are_found_without_a_row_for_each_common_element(spark):
+    rng = random.Random(3)
+    sets = {f"i{i}": {"everywhere", *rng.sample("abcdefghij", rng.randint(0, 6))} for i in range(60)}
+    members = spark.createDataFrame([(item, element) for item, own in sets.items() for element in own],
+                                    "item string, element string")
+    for threshold in (0.2, 0.6, 1.0):
+        found = jaccard_pairs(members, threshold)
+        expected = {(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+                    for a in sets for b in sets if a < b}
+        rows = found.collect()
+        assert sorted(map(tuple, rows)) == sorted(row for row in expected if row[3] >= threshold)
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert jaccard_pairs(members.limit(0), 0.2).isEmpty()
