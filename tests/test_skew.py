@@ -24,6 +24,14 @@ def test_salted_join_equals_plain_join(spark):
     assert normalized(salted_join(a, b, ["k"]).select("k", "x", "y").collect()) == plain
 
 
+def test_joins_get_tasks_for_their_joined_rows(spark):
+    # 40 keys with 2 * 2 joined and 4 input rows each.
+    a = spark.createDataFrame([(i % 40, i) for i in range(80)], "k int, x int")
+    b = spark.createDataFrame([(i % 40, i) for i in range(80)], "k int, y int")
+    plan = salted_join(a, b, ["k"], 1.0, 10)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [k") == 2 and ", 32" in plan
+
+
 def test_keys_are_split_by_joined_rows_and_copy_their_smaller_side(spark):
     # Keys 0 and 1 have 220 rows and 4,000 joined rows each; key 2 has 230 rows but none on the right.
     left = [(0, i) for i in range(200)] + [(1, i) for i in range(20)] + [(2, i) for i in range(230)]
