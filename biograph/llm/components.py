@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from biograph.session import keep
 
-from biograph.llm.shared import keep
 
 
 def link_components(pairs: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from biograph.session import keep
 
-from biograph.llm.shared import keep
 
 #: Bits of the grid in each dimension.
 GRID_BITS = 6

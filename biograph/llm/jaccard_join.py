@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.llm.components import link_components
-from biograph.llm.shared import keep
 from biograph.llm.words import cut_words, hash_runs, hash_words, mix, release_memory, slices
+from biograph.session import keep
 
 #: Words in a shingle, and the similarity of linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 80

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from biograph.llm.shared import keep
 from biograph.llm.words import slices, text_bytes
+from biograph.session import keep
 
 #: A term: digits, ASCII letters and all characters outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

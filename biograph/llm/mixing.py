@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from biograph.session import keep
 
-from biograph.llm.shared import keep
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biograph.session import new_work_path
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -19,14 +18,3 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder, with all its columns."""
     use_small_batches(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def keep(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder and return it read back.
-
-    What follows starts from the written files, so a lost executor costs no earlier
-    stage, and steps with side effects or random order run exactly once.
-    """
-    path = new_work_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

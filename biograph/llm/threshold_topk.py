@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from biograph.llm.shared import keep
 from biograph.llm.vector_blocks import best, first_k, search_blocks
+from biograph.session import keep
 
 #: Score lists that the dimensions are cut into.
 LISTS = 2

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from biograph.llm.byte_pairs import load_vocabulary
 from biograph.llm.piece_pairs import load_model, with_leading_space
 from biograph.llm.segments import encode_batch, joined_bytes, plain, spread
-from biograph.llm.shared import keep
 from biograph.llm.words import slices
+from biograph.session import keep
 
 #: Bytes of text in a block, unless one text is longer.
 BLOCK_BYTES = 2 << 20

@@ -27,8 +27,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograph.llm.shared import keep
-from biograph.session import new_work_path
+from biograph.session import keep, new_work_path
 
 #: Index lines in one compressed block.
 BLOCK_LINES = 1000

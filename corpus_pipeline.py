@@ -17,7 +17,8 @@ from biograph.llm.jaccard_join import link_documents
 from biograph.llm.language_id import UNKNOWN, identify_language, learn_profiles
 from biograph.llm.mixing import mix_sources
 from biograph.llm.private_spans import learn_spans, mask_private
-from biograph.llm.shared import keep, table, use_small_batches
+from biograph.llm.shared import table, use_small_batches
+from biograph.session import keep
 
 #: Most keys of near copies that are sent to every executor; more are joined by a shuffle.
 SENT_IDS = 1_000_000
