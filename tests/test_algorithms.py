@@ -275,3 +275,11 @@ def test_similar_sets_are_found_without_a_row_for_each_common_element(spark):
         assert sorted(map(tuple, rows)) == sorted(row for row in expected if row[3] >= threshold)
         assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert jaccard_pairs(members.limit(0), 0.2).isEmpty()
+
+
+def test_persisted_links_stay_where_they_are_when_rounds_join_them(spark):
+    links = network.persisted_by(spark.range(50).selectExpr("id as a", "id + 1 as b"), "a")
+    joined = links.join(spark.range(50).withColumnRenamed("id", "a").hint("merge"), "a")
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    links.unpersist()
+    assert plan.count("Exchange hashpartitioning") <= 1
