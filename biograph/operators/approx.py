@@ -1,4 +1,4 @@
-"""Approximate summaries for fast overviews at scale, built on Spark's sketches and bitmaps.
+"""Approximate summaries for fast overviews at scale, built on Spark's sketches and on short lists.
 
 Each answer carries the error bound its sketch gives; none materialises the
 pairs or per-key lists that the exact answer would need.
@@ -76,7 +76,9 @@ def compact_numbers(ids: DataFrame, key: str, groups: int = 1024) -> DataFrame:
     sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_size"))
     before = F.sum("_size").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))
     place = F.row_number().over(Window.partitionBy("_group").orderBy(key))
-    return (grouped.withColumn("_place", place).join(sizes.withColumn("_before", F.coalesce(before, F.lit(0))), "_group")
+    # Sent to the keys, for joining them to the one task that holds the sizes would keep all that follows in it.
+    offsets = F.broadcast(sizes.withColumn("_before", F.coalesce(before, F.lit(0))))
+    return (grouped.withColumn("_place", place).join(offsets, "_group")
             .select(key, (F.col("_before") + F.col("_place")).alias("number")))
 
 
@@ -84,22 +86,19 @@ def approx_candidate_counts(graph: Graph) -> DataFrame:
     """Per disease with a candidate, the number of its candidates, without
     materialising the candidate pairs.
 
-    Each (gene, sign) gets a bitmap of its opposing compounds, and a disease's
-    bitmaps are united over its genes. Its known treatments join that union and
-    their number is taken off, which leaves the candidates. So the counts are exact."""
+    Each (gene, sign) gets the list of its opposing compounds' numbers, and a disease
+    gathers the lists of its genes. Those of its known treatments are left out, and the
+    others are counted once each. So the counts are exact, and the lists are no longer
+    than the genes need, however many compounds there are."""
     signs, known = compound_gene_signs(graph), treats(graph).distinct()
     numbers = compact_numbers(signs.select("compound_id").unionByName(known.select("compound_id")), "compound_id")
 
-    def bitmaps(rows: DataFrame, *keys: str) -> DataFrame:
-        return (rows.join(numbers, "compound_id")
-                .groupBy(*keys, F.bitmap_bucket_number("number").alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")))
-
-    opposing = disease_gene_signs(graph).join(bitmaps(signs, "gene_id", "sign"), ["gene_id", "sign"])
-    united = (opposing.select("disease_id", "bucket", "bits").unionByName(bitmaps(known, "disease_id"))
-              .groupBy("disease_id", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
-              .groupBy("disease_id").agg(F.sum("n").alias("n")))
-    treated = known.groupBy("disease_id").agg(F.count(F.lit(1)).alias("treated"))
-    return (united.join(treated, "disease_id", "left")
-            .select("disease_id", (F.col("n") - F.coalesce("treated", F.lit(0))).cast("long").alias("candidates"))
+    def lists(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.join(numbers, "compound_id").groupBy(*keys).agg(F.collect_set("number").alias(name))
+
+    opposing = (disease_gene_signs(graph).join(lists(signs, "compounds", "gene_id", "sign"), ["gene_id", "sign"])
+                .groupBy("disease_id").agg(F.flatten(F.collect_list("compounds")).alias("compounds")))
+    untreated = F.array_except("compounds", F.coalesce("treated", F.array().cast("array<bigint>")))
+    return (opposing.join(lists(known, "treated", "disease_id"), "disease_id", "left")
+            .select("disease_id", F.size(untreated).cast("long").alias("candidates"))
             .where(F.col("candidates") > 0))

@@ -283,3 +283,8 @@ def test_persisted_links_stay_where_they_are_when_rounds_join_them(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
     links.unpersist()
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_candidate_counts_need_no_bitmap_of_all_compounds(spark):
+    counts = approx.approx_candidate_counts(stored_graph(spark, data_dir("sf0.001")))
+    assert "bitmap" not in counts._jdf.queryExecution().optimizedPlan().toString()
