@@ -174,7 +174,14 @@ def encode_texts(text: Column, vocabulary: str) -> Column:
         pairs = load_vocabulary(vocabulary)
         return listed(*encode_batch(plain(texts), pairs.ends, pairs.encode))
 
-    return encode(text)
+    # Spark repeats a deterministic function for each use of its result.
+    return encode.asNondeterministic()(text)
+
+
+def decoded_texts(lists: pa.Array, vocabulary: str) -> list[str]:
+    """The text that each list of ids stands for; broken UTF-8 becomes U+FFFD."""
+    texts = joined_bytes(load_vocabulary(vocabulary).texts, *flat_lists(lists))
+    return [text.decode("utf-8", "replace") for text in texts]
 
 
 def decode_ids(ids: Column, vocabulary: str) -> Column:
@@ -183,7 +190,6 @@ def decode_ids(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        texts = joined_bytes(load_vocabulary(vocabulary).texts, *flat_lists(arrays))
-        return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+        return pa.array(decoded_texts(arrays, vocabulary), pa.string())
 
     return decode(ids)

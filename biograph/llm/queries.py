@@ -7,13 +7,15 @@ so that two runs, or another program's results, can be compared row by row.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biograph.llm.byte_pairs import decode_ids, encode_texts
+from biograph.llm.byte_pairs import decoded_texts, encode_texts, load_vocabulary
 from biograph.llm.curve_shards import curve_shards
 from biograph.llm.jaccard_join import similar_documents
 from biograph.llm.language_id import identify_language, learn_profiles
@@ -23,7 +25,7 @@ from biograph.llm.piece_pairs import decode_pieces, encode_pieces
 from biograph.llm.prefix_forest import nearest_vectors
 from biograph.llm.private_spans import BASE_KINDS, find_spans, learn_spans
 from biograph.llm.repeated_passages import remove_repeats
-from biograph.llm.segments import flat_lists
+from biograph.llm.segments import flat_lists, joined_bytes
 from biograph.llm.shared import table
 from biograph.llm.threshold_topk import top_scores
 from biograph.llm.token_alignment import align_tokens
@@ -53,11 +55,32 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     the text decoded from them. The vocabulary lies in the folder TOKENIZER_DIR."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents = table(spark, base_dir, "documents")
-    encoded = documents.select("doc_id", encode_texts("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
+    found = documents.select("doc_id", token_digests(encode_texts("text", vocabulary), vocabulary).alias("found"))
+    return found.select("doc_id", "found.*")
+
+
+@lru_cache(maxsize=1)
+def decimal_ids(count: int) -> pa.Array:
+    """Each id in decimal digits, after a comma."""
+    return pa.array([b",%d" % i for i in range(count)], pa.large_binary())
+
+
+def token_digests(ids: Column, vocabulary: str) -> Column:
+    """The number of ids in each list, with SHA-256 digests of the ids and of the text decoded from them.
+    All are found where the texts are encoded, so that no ids are sent on."""
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(lists: pa.Array) -> pa.Array:
+        numbers, firsts = flat_lists(lists)
+        listed = joined_bytes(decimal_ids(len(load_vocabulary(vocabulary).texts)), numbers, firsts)
+        return pa.StructArray.from_arrays([
+            pa.array(np.diff(firsts), pa.int64()),
+            pa.array([sha256(digits[1:]).hexdigest() for digits in listed], pa.string()),
+            pa.array([sha256(text.encode()).hexdigest() for text in decoded_texts(lists, vocabulary)], pa.string()),
+        ], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    # Spark repeats a deterministic function for each use of its result.
+    return digest.asNondeterministic()(ids)
 
 
 def ids_digest(ids: Column | str) -> Column:

@@ -79,6 +79,13 @@ def character_salad(count):
     return ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(count)]
 
 
+def test_texts_are_encoded_once_for_all_uses_of_their_ids(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = documents.select(encode_texts("text", path).alias("ids"))
+    plan = ids.select(F.size("ids"), decode_ids("ids", path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encode(text") == 1
+
+
 def test_ids_of_character_salad_equal_the_tokenizers(spark):
     texts = character_salad(5000) + [None, "", "ab" * 20_000]
     tokenizer, processor = Tokenizer.from_file(VOCABULARY), SentencePieceProcessor(model_file=PIECE_MODEL)
